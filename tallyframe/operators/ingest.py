@@ -115,8 +115,9 @@ def header_total_check(headers: DataFrame) -> DataFrame:
         F.struct(F.lit(None).cast("decimal(38,8)").alias("s")),
         lambda acc, it: F.struct(F.when(
             it["qty"].isNotNull() & it["price"].isNotNull(),
-            F.coalesce(acc["s"], F.lit(0).cast("decimal(38,8)"))
-            + (it["qty"] * it["price"]).cast("decimal(38,8)")).otherwise(acc["s"]).alias("s")),
+            (F.coalesce(acc["s"], F.lit(0).cast("decimal(38,8)"))
+             + (it["qty"] * it["price"]).cast("decimal(38,8)")).cast("decimal(38,8)"))
+            .otherwise(acc["s"]).alias("s")),
         lambda acc: acc["s"])
     out = inv.select("doc_type", "id", "total", amounts.cast("decimal(38,4)").alias("lines_amount"))
     diff = (F.col("total").cast("decimal(38,4)") - F.col("lines_amount")).cast("decimal(38,4)")

@@ -49,3 +49,31 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
     parent = fallback_parent or os.path.join(os.getcwd(), "tallyframe-checkpoints")
     spark.sparkContext.setCheckpointDir(os.path.join(parent, uuid.uuid4().hex))
     return spark.sparkContext.getCheckpointDir()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Pandas UDFs and the reconciliation scan run in Python workers; on a cluster
+    the package is normally passed with ``--py-files``.  This zips the installed
+    package into the checkpoint folder and adds it with ``addPyFile``.
+    """
+    import zipfile
+
+    marker = "tallyframe.shipped"
+    if spark.conf.get(marker, "false") == "true":
+        return
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(root, exist_ok=True)
+    target = os.path.join(root, f"tallyframe-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(marker, "true")

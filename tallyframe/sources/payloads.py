@@ -45,9 +45,13 @@ def decode(extractions: DataFrame) -> DataFrame:
     df = df.withColumn("_w", P.single_value(F.col("_text")))
     v = F.try_variant_get(F.col("_w"), "$[0]", "variant")
     df = df.withColumn("_v", F.when(P.first_char(F.col("_text")) == F.lit("{"), v))
-    fld = {name: F.try_variant_get(F.col("_v"), "$." + name, "variant")
-           for name in ("id", "type", "vendor_name", "client_name", "date",
-                        "total", "confidence_score", "items")}
+    names = ("id", "type", "vendor_name", "client_name", "date", "total",
+             "confidence_score", "items")
+    # Read each known field once into its own column; the checks below reuse them.
+    df = df.select("seq", "source", "processed_at", "payload", "_text", "_w", "_v",
+                   *[F.try_variant_get(F.col("_v"), "$." + n, "variant").alias("_f_" + n)
+                     for n in names])
+    fld = {n: F.col("_f_" + n) for n in names}
     kinds_ok = (P.string_kind_ok(fld["id"]) & P.string_kind_ok(fld["type"])
                 & P.string_kind_ok(fld["vendor_name"]) & P.string_kind_ok(fld["client_name"])
                 & P.string_kind_ok(fld["date"])
