@@ -82,9 +82,12 @@ def _rate_text(rate):
 
 def price_fairness(log: DataFrame, rates: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Every repeat price per (vendor, item) judged against twice the inflation rate of its time."""
-    lines = received_price_lines(log)
-    rep = previous_price(lines, bucket_width)
-    rep = rate_at(rep, rates)
+    return judge(previous_price(received_price_lines(log), bucket_width), rates)
+
+
+def judge(repeats: DataFrame, rates: DataFrame) -> DataFrame:
+    """Verdict for lines carrying ``last_price`` and ``price``, at the rate of their time."""
+    rep = rate_at(repeats, rates)
     last, new, infl = F.col("last_price"), F.col("price"), F.col("inflation")
     ok = last.isNotNull() & new.isNotNull() & (last != F.lit(0))
     # pct > m * inflation  <=>  (new - last) * (100 / m) > inflation * last  (for last > 0),

@@ -89,13 +89,13 @@ def _scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                "status_after")}
         cols = (pdf["side"].tolist(), pdf["item_name"].tolist(), pdf["kind"].tolist(),
                 pdf["seq"].tolist(), pdf["line_no"].tolist(), pdf["parent_id"].tolist(),
-                pdf["qty_scaled"].tolist())
-        for side, item, kind, seq, line_no, parent, qty in zip(*cols):
+                pdf["qty_scaled"].tolist(), pdf["filled_scaled"].tolist())
+        for side, item, kind, seq, line_no, parent, qty, filled in zip(*cols):
             if (side, item) != key:
                 key = (side, item)
                 queue = LineQueue()
             if kind == 0:
-                queue.open_line(seq, line_no, parent, qty)
+                queue.open_line(seq, line_no, parent, qty, filled)
                 continue
             hit = queue.receive(qty)
             out["side"].append(side)
@@ -126,19 +126,23 @@ def _scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def match_receipts(invoice_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """Match receipt lines to invoice lines; both sides in one pass.
 
-    ``invoice_lines``: side, seq, line_no, parent_id, item_name, qty.
+    ``invoice_lines``: side, seq, line_no, parent_id, item_name, qty, and
+    optionally ``filled`` (quantity already received by a still-open line, as
+    carried by a stream between micro-batches; 0 when absent).
     ``receipt_lines``: side, receipt_seq, receipt_line_no, receipt_id, item_name,
     qty_received, unit_price.  Returns one row per receipt line with the
     reconciliation columns plus ``side``.
     """
+    filled = (_scaled(F.col("filled")) if "filled" in invoice_lines.columns
+              else F.lit(0).cast("bigint"))
     lines = invoice_lines.filter(F.col("item_name").isNotNull() & F.col("qty").isNotNull()) \
         .select("side", "item_name", F.lit(0).alias("kind"), "seq", "line_no", "parent_id",
-                _scaled(F.col("qty")).alias("qty_scaled"))
+                _scaled(F.col("qty")).alias("qty_scaled"), filled.alias("filled_scaled"))
     scannable = F.col("item_name").isNotNull() & F.col("qty_received").isNotNull()
     receipts = receipt_lines.filter(scannable).select(
         "side", "item_name", F.lit(1).alias("kind"), F.col("receipt_seq").alias("seq"),
         F.col("receipt_line_no").alias("line_no"), F.lit(None).cast("string").alias("parent_id"),
-        _scaled(F.col("qty_received")).alias("qty_scaled"))
+        _scaled(F.col("qty_received")).alias("qty_scaled"), F.lit(0).cast("bigint").alias("filled_scaled"))
     events = lines.unionByName(receipts)
     scanned = (events.repartition("side", "item_name")
                .sortWithinPartitions("side", "item_name", "seq", "line_no")

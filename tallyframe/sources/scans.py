@@ -58,7 +58,7 @@ def document_scan(spark: SparkSession, folder: str, archive_dir: str, checkpoint
     in place.  File contents are not read; only path, size and time are kept.
     Returns the listing written to ``output_dir``.
     """
-    stream = (spark.readStream.format("binaryFile")
+    stream = (spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
               .option("pathGlobFilter", ACCEPTED_GLOB)
               .option("recursiveFileLookup", "true")
               .option("cleanSource", "archive")

@@ -30,3 +30,43 @@ def fifo(invoice_lines, receipt_lines):
         head[5] = "Completed" if head[4] >= head[3] else "Partial"
         out[(side, seq, ln)] = (head[0], head[1], head[2], head[4], head[5])
     return out
+
+
+def streaks(scans):
+    """scans: iterable of (seq, entity_name, is_error) -> {seq: streak}."""
+    cur = {}
+    out = {}
+    for seq, name, err in sorted(scans):
+        cur[name] = cur.get(name, 0) + 1 if err else 0
+        out[seq] = cur[name]
+    return out
+
+
+def penalty(streak):
+    return -{1: 1, 2: 2, 3: 2, 4: 3}.get(streak, 5)
+
+
+def fairness(lines, rates, default=None):
+    """lines: (seq, line_no, vendor, item, price, processed_at); rates: (seq, fetched_at, rate).
+    Returns {(seq, line_no): (last, new, inflation, is_fair)} for repeat prices."""
+    from decimal import Decimal
+    default = Decimal("4.0") if default is None else default
+    rates = sorted(rates, key=lambda r: (r[1], r[0]))
+    prev = {}
+    out = {}
+    for seq, ln, vendor, item, price, at in sorted(lines, key=lambda x: (x[0], x[1])):
+        key = (vendor, item)
+        if key in prev:
+            last = prev[key]
+            infl = default
+            for rs, rf, rr in rates:
+                if rf <= at:
+                    infl = rr
+            if last is None or price is None or last == 0:
+                fair = None
+            else:
+                pct = (price - last) / last * 100
+                fair = not (pct > 2 * infl)
+            out[(seq, ln)] = (last, price, infl, fair)
+        prev[key] = price
+    return out
