@@ -234,3 +234,12 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         df.write.mode("overwrite").parquet(path)
         written.append((name, spark.read.schema(df.schema).parquet(path)))
     return _counts(spark, written, "report")
+
+
+def ledger_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset and persist the eleven ledger tables in a fresh location; return row counts.
+
+    Each table is written with its declared schema and defaults, read back with
+    that schema and registered as a view.
+    """
+    return ledger_build(spark, folder)

@@ -161,6 +161,11 @@ def targeted_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.targeted_settlement(_dues(spark, folder), _payments(spark, folder))
 
 
+def unmatched_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments whose (inv_id, item_name) names no due: they change nothing and are reported."""
+    return settlement.unmatched_payments(_dues(spark, folder), _payments(spark, folder))
+
+
 def invoice_settlement_status(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.invoice_settlement_status(
         settlement.targeted_settlement(_dues(spark, folder), _payments(spark, folder)))
@@ -296,3 +301,59 @@ def exposure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_items(spark: SparkSession, folder: str) -> DataFrame:
     return reports.heavy_items(_ledger(spark, folder).open_lines)
+
+
+# building blocks of the ingest and merit branches ------------------------------------------
+
+def ingest_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct response: whether it parsed, was empty or was malformed."""
+    return _ledger(spark, folder).log.select("seq", "source", "processed_at", "outcome")
+
+
+def document_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parsed response: the header table its type routes to and, for invoices, the line bucket."""
+    log = _ledger(spark, folder).log.filter(F.col("outcome") == F.lit(policy.PARSED))
+    bucket = (F.when(F.col("doc_type") == F.lit(policy.INVOICE_RECEIVED), F.lit(policy.BUCKET_PAYABLE_INVOICE))
+              .when(F.col("doc_type") == F.lit(policy.INVOICE_SENT), F.lit(policy.BUCKET_RECEIVABLE_INVOICE)))
+    return log.select("seq", "type", "doc_type", bucket.alias("bucket"), "stored")
+
+
+def entity_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parsed response: the counterparty name chosen from vendor and client names."""
+    log = _ledger(spark, folder).log.filter(F.col("outcome") == F.lit(policy.PARSED))
+    return log.select("seq", "vendor_name", "client_name", "entity_name")
+
+
+def confidence_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parsed response: its confidence and whether it counts as an administrative error."""
+    log = _ledger(spark, folder).log.filter(F.col("outcome") == F.lit(policy.PARSED))
+    return log.select("seq", "confidence_score", "is_error")
+
+
+def document_reward(spark: SparkSession, folder: str) -> DataFrame:
+    """The +1 merit event earned by every parsed response."""
+    return merit.reward_events(_ledger(spark, folder).log)
+
+
+def entity_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parsed response with the id of its counterparty (exact name match)."""
+    led = _ledger(spark, folder)
+    docs = led.log.filter(F.col("outcome") == F.lit(policy.PARSED)).select(
+        "seq", "doc_type", "doc_id", "entity_name")
+    ids = led.registry.select(F.col("name").alias("entity_name"), F.col("id").alias("entity_id"))
+    return docs.join(ids, "entity_name", "inner").select("seq", "doc_type", "doc_id", "entity_name", "entity_id")
+
+
+def merit_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's score table: name, merit and current streak."""
+    return _ledger(spark, folder).scores.select("name", "merit", "streak")
+
+
+def merit_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity: 100 plus the sum of its merit changes, with no floor or cap."""
+    return _ledger(spark, folder).scores.select("entity_id", "name", "merit")
+
+
+def invoice_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll-up status of every stored invoice after matching."""
+    return _ledger(spark, folder).invoice_status

@@ -28,7 +28,21 @@ PARSED_COLUMNS = ["seq", "outcome", "id", "type", "vendor_name", "client_name",
 
 def read_extractions(spark: SparkSession, path: str) -> DataFrame:
     """Read extractor responses with their declared schema (no inference)."""
-    return spark.read.schema(EXTRACTIONS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(EXTRACTIONS_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the session can run at once.
+
+    Decoding is CPU-bound and narrow, so its parallelism is the number of input
+    splits.  A few large unsplittable files (one row group each) would decode on
+    a few cores; they are hash-spread by ``seq`` first (deterministic on retry).  Inputs of many files already
+    have enough splits and are left as they are, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, "seq")
+    return df
 
 
 def decode(extractions: DataFrame) -> DataFrame:
