@@ -41,7 +41,7 @@ def unmatched_payments(due_items: DataFrame, settlements: DataFrame) -> DataFram
     """Payments whose (inv_id, item_name) names no due: they change nothing and are reported."""
     keys = due_items.filter(F.col("inv_id").isNotNull() & F.col("item").isNotNull()) \
         .select("inv_id", F.col("item").alias("item_name")).distinct()
-    return settlements.join(keys, ["inv_id", "item_name"], "left_anti")
+    return settlements.join(keys, ["inv_id", "item_name"], "left_anti").select(*settlements.columns)
 
 
 def invoice_settlement_status(settled: DataFrame) -> DataFrame:
@@ -52,3 +52,37 @@ def invoice_settlement_status(settled: DataFrame) -> DataFrame:
         F.bool_and(F.coalesce(F.col("settled"), F.lit(False))).alias("fully_settled"),
         F.sum("qty_due").cast(DEC38).alias("qty_due"),
         F.sum("qty_paid_after").cast(DEC38).alias("qty_paid_after"))
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names), used by tests.
+TARGETED_SETTLEMENT_SQL = """
+WITH dues AS (
+  SELECT inv_id, item, SUM(qty_due) AS qty_due, SUM(qty_paid) AS qty_paid
+  FROM due_items WHERE inv_id IS NOT NULL AND item IS NOT NULL GROUP BY inv_id, item),
+paid AS (
+  SELECT inv_id, item_name AS item, SUM(qty_received) AS received
+  FROM settlements WHERE qty_received IS NOT NULL GROUP BY inv_id, item_name)
+SELECT d.inv_id, d.item, CAST(d.qty_due AS DECIMAL(38,4)) AS qty_due,
+       CAST(d.qty_paid AS DECIMAL(38,4)) AS qty_paid,
+       CAST(COALESCE(d.qty_paid, 0) + COALESCE(p.received, 0) AS DECIMAL(38,4)) AS qty_paid_after,
+       CASE WHEN d.qty_due IS NULL THEN NULL
+            ELSE COALESCE(d.qty_paid, 0) + COALESCE(p.received, 0) >= d.qty_due END AS settled
+FROM dues d LEFT JOIN paid p ON p.inv_id = d.inv_id AND p.item = d.item
+"""
+
+INVOICE_SETTLEMENT_STATUS_SQL = """
+WITH s AS (""" + TARGETED_SETTLEMENT_SQL + """)
+SELECT inv_id, COUNT(*) AS items,
+       COUNT(*) FILTER (WHERE settled) AS settled_items,
+       COUNT(*) FILTER (WHERE settled IS NULL) AS unknown_items,
+       BOOL_AND(COALESCE(settled, FALSE)) AS fully_settled,
+       CAST(SUM(qty_due) AS DECIMAL(38,4)) AS qty_due,
+       CAST(SUM(qty_paid_after) AS DECIMAL(38,4)) AS qty_paid_after
+FROM s GROUP BY inv_id
+"""
+
+UNMATCHED_PAYMENTS_SQL = """
+SELECT s.* FROM settlements s
+WHERE NOT EXISTS (SELECT 1 FROM due_items d
+                  WHERE d.item IS NOT NULL AND d.inv_id = s.inv_id AND d.item = s.item_name)
+"""

@@ -1,3 +1,14 @@
-"""Reference SQL collected from the operator modules, keyed by query name."""
+"""Reference SQL statements kept beside their operators, keyed by query name."""
 
-QUERIES: dict[str, str] = {}
+from tallyframe.operators.settlement import (INVOICE_SETTLEMENT_STATUS_SQL, TARGETED_SETTLEMENT_SQL,
+                                             UNMATCHED_PAYMENTS_SQL)
+from tallyframe.sources.inflation import INFLATION_RATE_SQL
+from tallyframe.sources.scans import SCAN_EXTRACTION_GAPS_SQL
+
+QUERIES: dict[str, str] = {
+    "targeted_settlement": TARGETED_SETTLEMENT_SQL,
+    "invoice_settlement_status": INVOICE_SETTLEMENT_STATUS_SQL,
+    "unmatched_payments": UNMATCHED_PAYMENTS_SQL,
+    "scan_extraction_gaps": SCAN_EXTRACTION_GAPS_SQL,
+    "inflation_rate": INFLATION_RATE_SQL,
+}

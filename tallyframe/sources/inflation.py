@@ -37,3 +37,15 @@ def inflation_rate(feed: DataFrame) -> DataFrame:
         "seq", "fetched_at",
         F.coalesce(F.col("_rate"), F.lit(policy.DEFAULT_INFLATION).cast("decimal(18,4)")).alias("rate"),
         F.col("_rate").isNotNull().alias("usable"))
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names), used by tests.
+INFLATION_RATE_SQL = """
+WITH b AS (
+  SELECT seq, fetched_at, body,
+         CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(body, '$.rate') AS DECIMAL(18,4)) END AS r
+  FROM inflation_feed)
+SELECT seq, fetched_at, COALESCE(r, CAST(4.0 AS DECIMAL(18,4))) AS rate, r IS NOT NULL AS usable FROM b
+"""

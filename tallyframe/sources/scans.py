@@ -89,3 +89,19 @@ def scan_extraction_gaps(listing: DataFrame, extractions: DataFrame) -> DataFram
     no_file = responses.join(all_paths, "path", "left_anti").select(
         F.lit("no_file").alias("kind"), "path", "responses")
     return not_extracted.unionByName(no_file)
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names), used by tests.
+SCAN_EXTRACTION_GAPS_SQL = """
+WITH responses AS (
+  SELECT source AS path, COUNT(*) AS responses
+  FROM (SELECT DISTINCT seq, source FROM extractions) GROUP BY source),
+files AS (
+  SELECT path FROM scan_files
+  WHERE lower(regexp_extract(regexp_extract(path, '[^/]*$'), '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg', 'pdf'))
+SELECT 'not_extracted' AS kind, f.path, CAST(0 AS BIGINT) AS responses
+FROM files f WHERE NOT EXISTS (SELECT 1 FROM responses r WHERE r.path = f.path)
+UNION ALL
+SELECT 'no_file' AS kind, r.path, CAST(r.responses AS BIGINT) AS responses
+FROM responses r WHERE NOT EXISTS (SELECT 1 FROM scan_files s WHERE s.path = r.path)
+"""
