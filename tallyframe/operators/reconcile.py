@@ -43,6 +43,10 @@ _SCAN_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()),
     T.StructField("receipt_seq", T.LongType()),
     T.StructField("receipt_line_no", T.IntegerType()),
+    T.StructField("receipt_id", T.StringType()),
+    T.StructField("item_name", T.StringType()),
+    T.StructField("qty_scaled", T.LongType()),
+    T.StructField("price_scaled", T.LongType()),
     T.StructField("invoice_seq", T.LongType()),
     T.StructField("invoice_line_no", T.IntegerType()),
     T.StructField("invoice_id", T.StringType()),
@@ -50,6 +54,9 @@ _SCAN_SCHEMA = T.StructType([
     T.StructField("status_after", T.StringType()),
 ])
 
+# Receipt attributes that ride through the scan unchanged, so its output needs no join back.
+_CARRIED = ["doc_type", "processed_at", "entity_id"]
+
 
 def _scaled(c):
     return (c * F.lit(SCALE)).cast("bigint")
@@ -84,9 +91,8 @@ def _scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     key = None
     queue = LineQueue()
     for pdf in batches:
-        out = {k: [] for k in ("side", "receipt_seq", "receipt_line_no", "invoice_seq",
-                               "invoice_line_no", "invoice_id", "fulfilled_scaled",
-                               "status_after")}
+        is_receipt = (pdf["kind"] == 1).to_numpy()
+        hits = []
         cols = (pdf["side"].tolist(), pdf["item_name"].tolist(), pdf["kind"].tolist(),
                 pdf["seq"].tolist(), pdf["line_no"].tolist(), pdf["parent_id"].tolist(),
                 pdf["qty_scaled"].tolist(), pdf["filled_scaled"].tolist())
@@ -96,30 +102,24 @@ def _scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 queue = LineQueue()
             if kind == 0:
                 queue.open_line(seq, line_no, parent, qty, filled)
-                continue
-            hit = queue.receive(qty)
-            out["side"].append(side)
-            out["receipt_seq"].append(seq)
-            out["receipt_line_no"].append(line_no)
-            if hit is None:
-                for k in ("invoice_seq", "invoice_line_no", "invoice_id", "fulfilled_scaled",
-                          "status_after"):
-                    out[k].append(None)
             else:
-                out["invoice_seq"].append(hit[0])
-                out["invoice_line_no"].append(hit[1])
-                out["invoice_id"].append(hit[2])
-                out["fulfilled_scaled"].append(hit[3])
-                out["status_after"].append(hit[4])
+                hits.append(queue.receive(qty))
+        rec = pdf.loc[is_receipt]
         yield pd.DataFrame({
-            "side": pd.Series(out["side"], dtype="object"),
-            "receipt_seq": pd.Series(out["receipt_seq"], dtype="Int64"),
-            "receipt_line_no": pd.Series(out["receipt_line_no"], dtype="Int32"),
-            "invoice_seq": pd.Series(out["invoice_seq"], dtype="Int64"),
-            "invoice_line_no": pd.Series(out["invoice_line_no"], dtype="Int32"),
-            "invoice_id": pd.Series(out["invoice_id"], dtype="object"),
-            "fulfilled_scaled": pd.Series(out["fulfilled_scaled"], dtype="Int64"),
-            "status_after": pd.Series(out["status_after"], dtype="object"),
+            "side": rec["side"].to_numpy(),
+            "receipt_seq": rec["seq"].to_numpy(),
+            "receipt_line_no": rec["line_no"].to_numpy(),
+            "receipt_id": rec["parent_id"].to_numpy(),
+            "item_name": rec["item_name"].to_numpy(),
+            "qty_scaled": rec["qty_scaled"].to_numpy(),
+            "price_scaled": pd.Series(rec["price_scaled"].to_numpy(), dtype="Int64").mask(
+                rec["price_null"].to_numpy()).array,
+            "invoice_seq": pd.array([h and h[0] for h in hits], dtype="Int64"),
+            "invoice_line_no": pd.array([h and h[1] for h in hits], dtype="Int32"),
+            "invoice_id": pd.array([h and h[2] for h in hits], dtype="object"),
+            "fulfilled_scaled": pd.array([h and h[3] for h in hits], dtype="Int64"),
+            "status_after": pd.array([h and h[4] for h in hits], dtype="object"),
+            **{c: rec[c].to_numpy() for c in _CARRIED},
         })
 
 
@@ -137,22 +137,35 @@ def match_receipts(invoice_lines: DataFrame, receipt_lines: DataFrame) -> DataFr
               else F.lit(0).cast("bigint"))
     lines = invoice_lines.filter(F.col("item_name").isNotNull() & F.col("qty").isNotNull()) \
         .select("side", "item_name", F.lit(0).alias("kind"), "seq", "line_no", "parent_id",
-                _scaled(F.col("qty")).alias("qty_scaled"), filled.alias("filled_scaled"))
+                _scaled(F.col("qty")).alias("qty_scaled"), filled.alias("filled_scaled"),
+                F.lit(0).cast("bigint").alias("price_scaled"), F.lit(True).alias("price_null"),
+                # Line rows carry placeholders: a null in a long column would reach pandas as
+                # float64 and lose digits of the receipt rows sharing the batch.
+                F.lit(None).cast("string").alias("doc_type"),
+                F.lit(None).cast(receipt_lines.schema["processed_at"].dataType).alias("processed_at"),
+                F.lit(0).cast("bigint").alias("entity_id"))
     scannable = F.col("item_name").isNotNull() & F.col("qty_received").isNotNull()
     receipts = receipt_lines.filter(scannable).select(
         "side", "item_name", F.lit(1).alias("kind"), F.col("receipt_seq").alias("seq"),
-        F.col("receipt_line_no").alias("line_no"), F.lit(None).cast("string").alias("parent_id"),
-        _scaled(F.col("qty_received")).alias("qty_scaled"), F.lit(0).cast("bigint").alias("filled_scaled"))
+        F.col("receipt_line_no").alias("line_no"), F.col("receipt_id").alias("parent_id"),
+        _scaled(F.col("qty_received")).alias("qty_scaled"), F.lit(0).cast("bigint").alias("filled_scaled"),
+        F.coalesce(_scaled(F.col("unit_price")), F.lit(0).cast("bigint")).alias("price_scaled"),
+        F.col("unit_price").isNull().alias("price_null"), "doc_type", "processed_at",
+        F.col("entity_id").cast("bigint").alias("entity_id"))
     events = lines.unionByName(receipts)
+    schema = T.StructType(_SCAN_SCHEMA.fields + [events.schema[c] for c in _CARRIED])
     scanned = (events.repartition("side", "item_name")
                .sortWithinPartitions("side", "item_name", "seq", "line_no")
-               .mapInPandas(_scan_partition, _SCAN_SCHEMA))
-    fulfilled = (F.col("fulfilled_scaled").cast("decimal(38,0)") / F.lit(SCALE)).cast(DEC38)
-    scanned = scanned.select("side", "receipt_seq", "receipt_line_no", "invoice_seq",
-                             "invoice_line_no", "invoice_id", fulfilled.alias("fulfilled_after"),
-                             "status_after")
-    matched = receipt_lines.filter(scannable).join(
-        scanned, ["side", "receipt_seq", "receipt_line_no"], "inner")
+               .mapInPandas(_scan_partition, schema))
+
+    def unscale(c, t):
+        return (F.col(c).cast("decimal(38,0)") / F.lit(SCALE)).cast(t)
+
+    matched = scanned.select(
+        "side", "receipt_seq", "receipt_line_no", *_CARRIED, "receipt_id", "item_name",
+        unscale("qty_scaled", DEC).alias("qty_received"), unscale("price_scaled", DEC).alias("unit_price"),
+        "invoice_seq", "invoice_line_no", "invoice_id",
+        unscale("fulfilled_scaled", DEC38).alias("fulfilled_after"), "status_after")
     orphans = receipt_lines.filter(~scannable).select(
         "*", *[F.lit(None).cast(t).alias(c) for c, t in (
             ("invoice_seq", "bigint"), ("invoice_line_no", "int"), ("invoice_id", "string"),
