@@ -47,32 +47,38 @@ def previous_price(lines: DataFrame, bucket_width: int | None = None) -> DataFra
 def rate_at(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """As-of lookup: the rate of the latest feed row fetched at or before each line's time.
 
-    Lines look at feed rows of their own day that are not later than them (an
-    equi-join on the day, a few feed rows per day), and otherwise at the last
-    row of the nearest earlier feed day.  That fallback comes from a table with
-    one row per calendar day, so its single ordered window stays small however
-    many lines there are.
+    Feed rows become validity intervals ``[fetched_at, next fetched_at)`` in
+    (fetched_at, seq) order; ties give empty intervals, so the larger seq wins.
+    Each interval is expanded over the hours it spans, and lines join on their
+    hour and keep the one interval containing their time.  The expanded table
+    grows with the calendar span and the feed, not with the number of lines,
+    and each line meets about one candidate, so a busy hour adds no pairs.
+    Lines before the first feed row take the default rate.
     """
-    r = rates.select("seq", "fetched_at", "rate", F.to_date("fetched_at").alias("_day"))
-    feed_days = r.groupBy("_day").agg(
-        F.max_by("rate", F.struct("fetched_at", "seq")).alias("_fl")).withColumn("_kind", F.lit(1))
-    l = lines.withColumn("_day", F.to_date("processed_at"))
-    line_days = l.select("_day").distinct().select(
-        "_day", F.lit(None).cast(DEC).alias("_fl"), F.lit(0).alias("_kind"))
-    # Per calendar day: the last rate of any strictly earlier feed day.
-    w = Window.orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = (line_days.unionByName(feed_days)
-             .withColumn("_prior", F.last("_fl", ignorenulls=True).over(w))
-             .filter(F.col("_kind") == 0).select("_day", "_prior"))
-    same_day = (l.select("seq", "line_no", "_day", "processed_at")
-                .join(r.select("_day", F.col("fetched_at").alias("_f"), F.col("seq").alias("_fs"), "rate"),
-                      "_day", "inner")
-                .filter(F.col("_f") <= F.col("processed_at"))
-                .groupBy("seq", "line_no").agg(F.max_by("rate", F.struct("_f", "_fs")).alias("_same")))
-    out = l.join(same_day, ["seq", "line_no"], "left").join(prior, "_day", "left")
-    return out.withColumn("inflation", F.coalesce(F.col("_same"), F.col("_prior"),
+    order = Window.orderBy("fetched_at", "seq")
+    # The feed is ordered once as a whole: its size follows elapsed time (one or two
+    # fetches a day), not document volume.
+    iv = rates.select("fetched_at", "seq", "rate",
+                      F.lead("fetched_at").over(order).alias("_end"))
+    horizon = lines.agg(F.max("processed_at").alias("_max"))
+    iv = iv.join(F.broadcast(horizon), F.lit(True), "inner")
+    last_hour = F.date_trunc("hour", F.greatest(
+        F.coalesce(F.col("_end"), F.col("_max")), F.col("fetched_at")))
+    hours = iv.select(
+        F.col("fetched_at").alias("_start"), "_end", "rate",
+        F.explode(F.sequence(F.date_trunc("hour", F.col("fetched_at")), last_hour,
+                             F.expr("INTERVAL 1 HOUR"))).alias("_hour"))
+    l = lines.withColumn("_hour", F.date_trunc("hour", F.col("processed_at")))
+    cand = hours.filter(F.col("_end").isNull() | (F.col("_start") < F.col("_end")))
+    matched = (l.select("seq", "line_no", "_hour", "processed_at")
+               .join(cand, "_hour", "inner")
+               .filter((F.col("_start") <= F.col("processed_at"))
+                       & (F.col("_end").isNull() | (F.col("processed_at") < F.col("_end"))))
+               .select("seq", "line_no", F.col("rate").alias("_rate")))
+    out = l.join(matched, ["seq", "line_no"], "left")
+    return out.withColumn("inflation", F.coalesce(F.col("_rate"),
                                                   F.lit(policy.DEFAULT_INFLATION).cast(DEC))) \
-        .drop("_day", "_same", "_prior")
+        .drop("_hour", "_rate")
 
 
 def _rate_text(rate):

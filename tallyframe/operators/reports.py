@@ -12,6 +12,11 @@ from tallyframe.functions import names, policy
 DEC38 = "decimal(38,4)"
 
 
+def with_total(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row (a broadcast of one row)."""
+    return df.join(F.broadcast(one_row), F.lit(True), "inner")
+
+
 def _exposure(qty_total, qty_fulfilled, unit_price):
     """Unfilled quantity times price, exact (products of 4-place decimals have 8 places)."""
     left = (qty_total - qty_fulfilled).cast("decimal(20,4)")
@@ -58,7 +63,7 @@ def debt_exposure_share(exposure_lines: DataFrame) -> DataFrame:
     """
     per_item = exposure_lines.groupBy("item_name").agg(F.sum("exposure").cast(DEC38).alias("exposure"))
     total = exposure_lines.agg(F.sum("exposure").alias("_all"))
-    return per_item.crossJoin(F.broadcast(total)).select(
+    return with_total(per_item, total).select(
         "item_name", "exposure",
         F.when(F.col("_all") != 0, F.try_divide(F.col("exposure"), F.col("_all")))
         .cast("double").alias("share"))
@@ -196,7 +201,7 @@ def heavy_items(open_lines: DataFrame, support: float = 0.01) -> DataFrame:
     lines = open_lines.filter(F.col("item_name").isNotNull())
     counts = lines.groupBy("item_name").agg(F.count(F.lit(1)).alias("approx_lines"))
     total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).filter(
+    return with_total(counts, total).filter(
         F.col("approx_lines") >= F.lit(support) * F.col("_n")).select("item_name", "approx_lines")
 
 
