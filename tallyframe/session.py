@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,7 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
 
     On a cluster this setting must point at shared storage; it is read from the
     session.  Only when it is unset (local runs and tests) is a folder under
-    ``fallback_parent`` (or the working directory) set for this session.
+    ``fallback_parent`` (or the system temporary folder) set for this session.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
-    parent = fallback_parent or os.path.join(os.getcwd(), "tallyframe-checkpoints")
+    parent = fallback_parent or os.path.join(tempfile.gettempdir(), "tallyframe-checkpoints")
     spark.sparkContext.setCheckpointDir(os.path.join(parent, uuid.uuid4().hex))
     return spark.sparkContext.getCheckpointDir()
 
