@@ -56,10 +56,15 @@ FULFILMENT = T.StructType([T.StructField("item_name", T.StringType()),
 class LedgerStream:
     """Micro-batch processor for the extraction stream; state and outputs live under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, rates: DataFrame | None = None):
+    PARTS = ("merit", "reconcile", "prices")
+
+    def __init__(self, spark: SparkSession, root: str, rates: DataFrame | None = None,
+                 parts: tuple[str, ...] = PARTS):
+        """``parts`` selects what is kept current besides ingest (prices need ``rates``)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.rates = rates
+        self.parts = set(parts)
 
     # entry point for foreachBatch
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,9 +76,11 @@ class LedgerStream:
             rows = rows.filter(F.col("seq") > F.lit(hwm))
         rows = rows.cache()
         log = self._ingest(rows, n)
-        self._merit(log, n)
-        self._reconcile(log, n)
-        if self.rates is not None:
+        if "merit" in self.parts:
+            self._merit(log, n)
+        if "reconcile" in self.parts:
+            self._reconcile(log, n)
+        if "prices" in self.parts and self.rates is not None:
             self._prices(log, n)
         new_hwm = rows.agg(F.max("seq").alias("m")).collect()[0][0]
         top = hwm if new_hwm is None else (new_hwm if hwm is None else max(hwm, new_hwm))
@@ -196,13 +203,14 @@ class LedgerStream:
 
 def start(spark: SparkSession, input_dir: str, root: str, checkpoint: str,
           rates: DataFrame | None = None, archive_dir: str | None = None,
-          files_per_batch: int = 1, available_now: bool = True):
+          files_per_batch: int = 1, available_now: bool = True,
+          parts: tuple[str, ...] = LedgerStream.PARTS):
     """Start the extraction stream over Parquet files arriving in ``input_dir``."""
     reader = (spark.readStream.schema(EXTRACTIONS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    proc = LedgerStream(spark, root, rates)
+    proc = LedgerStream(spark, root, rates, parts)
     writer = (reader.parquet(input_dir).writeStream.foreachBatch(proc.process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
