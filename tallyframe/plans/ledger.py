@@ -9,6 +9,7 @@ is cut at a reliable checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,21 +62,24 @@ class Ledger:
         _ = self.log, self.matches
         return self
 
-    def _checkpoint(self, df: DataFrame) -> DataFrame:
-        """Cut lineage at a reliable checkpoint in ``spark.checkpoint.dir``.
+    def _checkpoint(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a Parquet table in ``spark.checkpoint.dir`` and read it back.
 
-        The document log and the match results feed most reports; the cut lets
-        them be computed once, keeps the decoding expressions from being copied
-        into pushed-down filters, and lets a lost executor recover from the
-        checkpoint rather than from the raw responses.
+        The document log and the match results feed most reports.  Writing them
+        once cuts the lineage (a lost executor re-reads the table instead of
+        re-decoding raw responses), keeps the decoding expressions out of
+        pushed-down filters, and lets every later scan prune columns and push
+        filters such as ``stored`` or ``doc_type`` into the Parquet reader.
         """
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        root = checkpoint_root(self.spark).rstrip("/")
+        path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ingest
     @cached_property
     def log(self) -> DataFrame:
-        return self._checkpoint(ingest.document_log(self.extractions))
+        return self._checkpoint(ingest.document_log(self.extractions), "document_log")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -88,7 +92,7 @@ class Ledger:
     # reconciliation
     @cached_property
     def matches(self) -> DataFrame:
-        return self._checkpoint(reconcile.reconcile_both(self.log))
+        return self._checkpoint(reconcile.reconcile_both(self.log), "matches")
 
     @cached_property
     def progress(self) -> DataFrame:
