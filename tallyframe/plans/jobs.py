@@ -76,7 +76,7 @@ def document_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def merit_update_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every counterparty; write the entity master and append events to the audit trail."""
-    led = _ledger(spark, folder).materialize()
+    led = _ledger(spark, folder).materialize(merit=True)
     out = run_folder(spark, "merit")
     store.write_table(led.events, out, "merit_audit_trail", mode="append")
     scores = led.scores
@@ -188,7 +188,7 @@ def register_views(spark: SparkSession, version: str) -> dict[str, DataFrame]:
 
 def ledger_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole ledger from all responses, persist its eleven tables, return row counts."""
-    led = _ledger(spark, folder).materialize()
+    led = _ledger(spark, folder).materialize(merit=True)
     root = run_folder(spark, "ledger")
     version = persist_ledger(spark, led, root)
     tables = register_views(spark, version)
@@ -212,7 +212,7 @@ def ledger_append(spark: SparkSession, root: str, batch: DataFrame,
     else:
         history = spark.read.schema(payloads.EXTRACTIONS_SCHEMA).parquet(f"{current}/responses")
     fresh = batch.dropDuplicates(["seq"]).join(history.select("seq"), "seq", "left_anti")
-    led = Ledger(spark, history.unionByName(fresh), inflation_feed, merit_adjustments).materialize()
+    led = Ledger(spark, history.unionByName(fresh), inflation_feed, merit_adjustments).materialize(merit=True)
     version = persist_ledger(spark, led, root)
     tables = register_views(spark, version)
     return _counts(spark, list(tables.items()), "table_name")
@@ -226,7 +226,7 @@ def ledger_root(spark: SparkSession) -> str:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and persist the ten dashboard reports; return rows written per report."""
-    led = _ledger(spark, folder).materialize()
+    led = _ledger(spark, folder).materialize(merit=True)
     out = run_folder(spark, "dashboard")
     written = []
     for name, df in led.dashboard().items():

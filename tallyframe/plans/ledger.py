@@ -57,9 +57,17 @@ class Ledger:
                    spark.read.schema(ADJUSTMENT_SCHEMA).parquet(table_path(folder, "merit_adjustments")),
                    **kw)
 
-    def materialize(self) -> "Ledger":
-        """Compute the shared log and match results now (both are checkpointed)."""
+    def materialize(self, merit: bool = False) -> "Ledger":
+        """Compute the shared log and match results now (both are written once).
+
+        With ``merit``, the error streaks and the merit event log are written
+        too; jobs that produce several merit reports read them instead of
+        recomputing streaks and price judgements for each report.
+        """
         _ = self.log, self.matches
+        if merit:
+            self.__dict__["streaks"] = self._checkpoint(self.streaks, "error_streak")
+            self.__dict__["events"] = self._checkpoint(self.events, "merit_events")
         return self
 
     def _checkpoint(self, df: DataFrame, name: str) -> DataFrame:

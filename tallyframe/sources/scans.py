@@ -18,14 +18,6 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def _any_case(ext: str) -> str:
-    return "".join(f"[{c.lower()}{c.upper()}]" for c in ext)
-
-
-# Glob over accepted extensions in any letter case; Spark's glob is case-sensitive.
-ACCEPTED_GLOB = "*.{" + ",".join(_any_case(e) for e in policy.ACCEPTED_EXTENSIONS) + "}"
-
-
 def extension(path: Column) -> Column:
     """Final extension in lower case ('' when the file name has none)."""
     name = F.element_at(F.split(path, "/"), -1)
@@ -41,41 +33,60 @@ def read_scan_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _relative(folder: str) -> Column:
-    root = os.path.abspath(folder).rstrip("/") + "/"
-    p = F.regexp_replace(F.col("path"), "^file:", "")
-    return F.when(p.startswith(root), F.substring(p, len(root) + 1, 1 << 30)).otherwise(p)
+LISTING_OUT = T.StructType([T.StructField("path", T.StringType()),
+                            T.StructField("extension", T.StringType()),
+                            T.StructField("length", T.LongType()),
+                            T.StructField("modified_at", T.TimestampType())])
+
+
+def _accepted_name(name: str) -> str | None:
+    if "." not in name:
+        return None
+    ext = name.rsplit(".", 1)[-1].lower()
+    return ext if ext in policy.ACCEPTED_EXTENSIONS else None
 
 
-def document_scan(spark: SparkSession, folder: str, archive_dir: str, checkpoint_dir: str,
-                  output_dir: str) -> DataFrame:
-    """List accepted scans under ``folder`` once, archiving each handled file.
+def document_scan(spark: SparkSession, folder: str, archive_dir: str, output_dir: str) -> DataFrame:
+    """List accepted scans under ``folder`` and move each to ``archive_dir``.
 
-    Runs the binary-file stream source over the folder with ``availableNow``:
-    the checkpoint records which files were listed, so a rerun lists nothing
-    again, and ``cleanSource=archive`` moves handled files under
-    ``archive_dir``.  Files with other extensions never match the glob and stay
-    in place.  File contents are not read; only path, size and time are kept.
-    Returns the listing written to ``output_dir``.
+    Spark's file sources skip zero-length files, but an empty upload is still a
+    scan to account for, so the folder is listed through the Hadoop FileSystem
+    API (the same driver-side listing a file source performs; only names, sizes
+    and times are read, never contents).  Files whose final extension, in any
+    case, is accepted are recorded and moved under ``archive_dir`` keeping their
+    relative path, so a rerun does not list them again; other files stay in
+    place.  The run's listing is appended to ``output_dir`` and returned.
     """
-    stream = (spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-              .option("pathGlobFilter", ACCEPTED_GLOB)
-              .option("recursiveFileLookup", "true")
-              .option("cleanSource", "archive")
-              .option("sourceArchiveDir", archive_dir)
-              .load(folder))
-    listing = stream.select(
-        _relative(folder).alias("path"), extension(F.col("path")).alias("extension"),
-        F.col("length").cast("bigint").alias("length"),
-        F.col("modificationTime").alias("modified_at"))
-    q = (listing.writeStream.format("parquet").option("path", output_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
-    schema = T.StructType([T.StructField("path", T.StringType()),
-                           T.StructField("extension", T.StringType()),
-                           T.StructField("length", T.LongType()),
-                           T.StructField("modified_at", T.TimestampType())])
-    return spark.read.schema(schema).parquet(output_dir)
+    import datetime
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(folder)
+    fs = root.getFileSystem(conf)
+    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
+    archive = Path(archive_dir)
+    rows = []
+    if fs.exists(root):
+        it = fs.listFiles(root, True)
+        while it.hasNext():
+            st = it.next()
+            full = st.getPath().toString()
+            ext = _accepted_name(st.getPath().getName())
+            if ext is None or not full.startswith(prefix):
+                continue
+            rel = full[len(prefix):]
+            rows.append((rel, ext, st.getLen(),
+                         datetime.datetime.fromtimestamp(st.getModificationTime() / 1000.0,
+                                                         tz=datetime.timezone.utc)))
+    listing = spark.createDataFrame(rows, LISTING_OUT)
+    listing.write.mode("append").parquet(output_dir)
+    for rel, _ext, _len, _t in rows:
+        target = Path(archive, rel)
+        fs.mkdirs(target.getParent())
+        fs.rename(Path(prefix + rel), target)
+    return spark.read.schema(LISTING_OUT).parquet(output_dir).join(
+        listing.select("path"), "path", "left_semi")
 
 
 def scan_extraction_gaps(listing: DataFrame, extractions: DataFrame) -> DataFrame:
