@@ -47,27 +47,31 @@ class Ledger:
         self.merit_adjustments = merit_adjustments if merit_adjustments is not None else \
             spark.createDataFrame([], ADJUSTMENT_SCHEMA)
         self.bucket_width = bucket_width
+        self.fingerprint: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Ledger":
-        """Read the three inputs from ``<folder>/<table>.parquet``."""
-        return cls(spark,
-                   read_extractions(spark, table_path(folder, "extractions")),
-                   inflation.read_feed(spark, table_path(folder, "inflation_feed")),
-                   spark.read.schema(ADJUSTMENT_SCHEMA).parquet(table_path(folder, "merit_adjustments")),
-                   **kw)
+        """Read the three inputs from ``<folder>/<table>.parquet``.
 
-    def materialize(self, merit: bool = False) -> "Ledger":
-        """Compute the shared log and match results now (both are written once).
-
-        With ``merit``, the error streaks and the merit event log are written
-        too; jobs that produce several merit reports read them instead of
-        recomputing streaks and price judgements for each report.
+        The ledger is fingerprinted by its input files (paths, sizes and
+        modification times) and parameters, so the shared tables it writes are
+        reused by later jobs over the same, unchanged inputs.
         """
+        paths = [table_path(folder, t) for t in ("extractions", "inflation_feed", "merit_adjustments")]
+        led = cls(spark,
+                  read_extractions(spark, paths[0]),
+                  inflation.read_feed(spark, paths[1]),
+                  spark.read.schema(ADJUSTMENT_SCHEMA).parquet(paths[2]),
+                  **kw)
+        led.fingerprint = _fingerprint(spark, paths, repr(sorted(kw.items())))
+        return led
+
+    def materialize(self, merit: bool = False) -> "Ledger":
+        """Compute the shared tables now: the log and match results, and with
+        ``merit`` also the error streaks, price judgements and merit events."""
         _ = self.log, self.matches
         if merit:
-            self.__dict__["streaks"] = self._checkpoint(self.streaks, "error_streak")
-            self.__dict__["events"] = self._checkpoint(self.events, "merit_events")
+            _ = self.streaks, self.fairness, self.events
         return self
 
     def _checkpoint(self, df: DataFrame, name: str) -> DataFrame:
@@ -80,8 +84,15 @@ class Ledger:
         filters such as ``stored`` or ``doc_type`` into the Parquet reader.
         """
         root = checkpoint_root(self.spark).rstrip("/")
-        path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        if self.fingerprint is None:
+            path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+        path = f"{root}/tables/{name}-{self.fingerprint}"
+        if not _exists(self.spark, f"{path}/_SUCCESS"):
+            staging = f"{root}/tables/_staging-{name}-{uuid.uuid4().hex}"
+            df.write.parquet(staging)
+            _publish(self.spark, staging, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # ingest
@@ -132,7 +143,7 @@ class Ledger:
 
     @cached_property
     def streaks(self) -> DataFrame:
-        return merit.error_streak(self.log, self.bucket_width)
+        return self._checkpoint(merit.error_streak(self.log, self.bucket_width), "error_streak")
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -140,7 +151,8 @@ class Ledger:
 
     @cached_property
     def fairness(self) -> DataFrame:
-        return pricing.price_fairness(self.log, self.rates, self.bucket_width)
+        return self._checkpoint(pricing.price_fairness(self.log, self.rates, self.bucket_width),
+                                "price_fairness")
 
     @cached_property
     def penalties(self) -> DataFrame:
@@ -148,8 +160,9 @@ class Ledger:
 
     @cached_property
     def events(self) -> DataFrame:
-        return merit.merit_events(self.log, self.streaks, self.penalties,
-                                  self.merit_adjustments, self.registry)
+        return self._checkpoint(merit.merit_events(self.log, self.streaks, self.penalties,
+                                                   self.merit_adjustments, self.registry),
+                                "merit_events")
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -203,3 +216,39 @@ class Ledger:
             "debt_exposure_share": self.exposure_share,
             "merit_trend": self.merit_trend,
         }
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Move a completely written table into place; if another job won the race, keep theirs."""
+    src, fs = _fs(spark, staging)
+    dst, _ = _fs(spark, final)
+    if not fs.exists(dst):
+        fs.rename(src, dst)
+
+
+def _fingerprint(spark: SparkSession, paths: list[str], params: str) -> str:
+    """Hash of the input files' paths, sizes and modification times plus parameters."""
+    import hashlib
+
+    h = hashlib.sha256(params.encode())
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:absent".encode())
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            h.update(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()};".encode())
+    return h.hexdigest()[:32]
