@@ -67,9 +67,16 @@ def document_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Classify, route and deduplicate every response; persist quarantine, log, headers and lines."""
     led = _ledger(spark, folder)
     out = run_folder(spark, "ingest")
-    led.__dict__["log"] = _read_back(spark, led.log, f"{out}/responses")
-    write_ingest(led, out)
-    return ingest.document_ingest(led.log)
+    paths = write_ingest(led, out)
+    log = spark.read.parquet(paths["document_log"])
+    quarantined = spark.read.parquet(paths["quarantine"])
+    # Parsed rows come from the written log; the rest from the written quarantine.
+    parsed = ingest.document_ingest(log)
+    rest = quarantined.select(
+        "seq", "outcome", *[F.lit(None).cast(parsed.schema[c].dataType).alias(c)
+                            for c in ("doc_type", "doc_id", "entity_name", "entity_id", "is_error")],
+        F.lit(False).alias("stored"), F.lit(0).alias("line_count"))
+    return parsed.unionByName(rest)
 
 
 # merit and pricing ------------------------------------------------------------------------
