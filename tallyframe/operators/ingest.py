@@ -147,3 +147,108 @@ def quarantine(log: DataFrame) -> DataFrame:
     """Empty and malformed responses with their outcome, for the quarantine table."""
     return log.filter(F.col("outcome") != F.lit(policy.PARSED)).select(
         "seq", "source", "processed_at", "outcome")
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names), used by tests.
+# The common prefix decodes every distinct response into the document log ``d``.
+DOCUMENT_LOG_SQL = r"""
+WITH x AS (SELECT DISTINCT seq, source, processed_at, payload FROM extractions),
+t AS (SELECT *, replace(replace(regexp_replace(payload, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '```json', ''), '```', '') AS txt FROM x),
+k AS (
+  SELECT *,
+    payload IS NOT NULL AND json_valid(txt) AND regexp_matches(txt, '^[ \t\r\n]*[\[{"0-9tfn-]') AS ok_json
+  FROM t),
+c AS (
+  SELECT *,
+    CASE WHEN payload IS NULL THEN 'empty'
+         WHEN NOT ok_json THEN 'malformed'
+         WHEN regexp_full_match(txt, '[ \t\r\n]*(\{[ \t\r\n]*\}|\[[ \t\r\n]*\]|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?)[ \t\r\n]*') THEN 'empty'
+         WHEN json_type(txt) <> 'OBJECT' THEN 'malformed'
+         WHEN coalesce(json_type(txt, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(txt, '$.type'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(txt, '$.vendor_name'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(txt, '$.client_name'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(txt, '$.date'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(txt, '$.total'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+           OR coalesce(json_type(txt, '$.confidence_score'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+           OR (json_type(txt, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+               AND TRY_CAST(json_extract_string(txt, '$.total') AS DECIMAL(18,4)) IS NULL)
+           OR coalesce(json_type(txt, '$.items'), 'NULL') NOT IN ('ARRAY', 'NULL')
+           OR (json_type(txt, '$.items') = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(
+                 json_extract(txt, '$.items[*]'),
+                 lambda e: json_type(e) = 'OBJECT'
+                      AND coalesce(json_type(e, '$.name'), 'NULL') IN ('VARCHAR', 'NULL')
+                      AND coalesce(json_type(e, '$.qty'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+                      AND coalesce(json_type(e, '$.price'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+                      AND (json_type(e, '$.qty') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                           OR TRY_CAST(json_extract_string(e, '$.qty') AS DECIMAL(18,4)) IS NOT NULL)
+                      AND (json_type(e, '$.price') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                           OR TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(18,4)) IS NOT NULL))), TRUE))
+           THEN 'malformed'
+         ELSE 'parsed' END AS outcome
+  FROM k),
+p AS (
+  SELECT seq, source, processed_at, payload, outcome,
+         CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.id') END AS id,
+         CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.type') END AS type,
+         CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.vendor_name') END AS vendor_name,
+         CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.client_name') END AS client_name,
+         CASE WHEN outcome = 'parsed' AND regexp_full_match(json_extract_string(txt, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(json_extract_string(txt, '$.date'), '%Y-%m-%d') AS DATE) END AS doc_date,
+         CASE WHEN outcome = 'parsed' THEN TRY_CAST(json_extract_string(txt, '$.total') AS DECIMAL(18,4)) END AS total,
+         CASE WHEN outcome = 'parsed' THEN TRY_CAST(json_extract_string(txt, '$.confidence_score') AS DOUBLE) END AS confidence_score,
+         CASE WHEN outcome = 'parsed' AND json_type(txt, '$.items') = 'ARRAY' THEN json_array_length(txt, '$.items') END AS n_items
+  FROM c),
+r AS (
+  SELECT *,
+         CASE WHEN outcome = 'parsed' AND type IN ('inv_rec', 'inv_sent', 'rec_rec', 'rec_sent') THEN type END AS doc_type,
+         CASE WHEN outcome = 'parsed' THEN coalesce(id, sha256(source || chr(10) || payload)) END AS doc_id,
+         CASE WHEN outcome = 'parsed' THEN coalesce(nullif(vendor_name, ''), nullif(client_name, ''), 'Unknown Entity') END AS entity_name,
+         CASE WHEN outcome = 'parsed' THEN coalesce(confidence_score, 100) < 90 END AS is_error
+  FROM p),
+d AS (
+  SELECT r.*,
+         CASE WHEN outcome = 'parsed' THEN min(seq) OVER (PARTITION BY entity_name) END AS entity_id,
+         coalesce(doc_type IS NOT NULL
+                  AND seq = min(seq) OVER (PARTITION BY doc_type, doc_id), FALSE) AS stored
+  FROM r)
+"""
+
+DOCUMENT_INGEST_SQL = DOCUMENT_LOG_SQL + """
+SELECT seq, outcome, doc_type, doc_id, entity_name, CAST(entity_id AS BIGINT) AS entity_id, is_error, stored,
+       CAST(CASE WHEN stored THEN coalesce(n_items, 0) ELSE 0 END AS INTEGER) AS line_count
+FROM d
+"""
+
+QUARANTINE_SUMMARY_SQL = DOCUMENT_LOG_SQL + """
+SELECT CAST(processed_at AS DATE) AS day, outcome, CAST(count(*) AS BIGINT) AS responses,
+       CAST(count(DISTINCT source) AS BIGINT) AS sources
+FROM d WHERE outcome IN ('empty', 'malformed') GROUP BY 1, 2
+"""
+
+DUPLICATE_DOCUMENTS_SQL = DOCUMENT_LOG_SQL + """
+SELECT doc_type, doc_id, CAST(count(*) AS BIGINT) AS copies, CAST(min(seq) AS BIGINT) AS first_seq,
+       CAST(max(seq) AS BIGINT) AS last_seq, arg_min(entity_name, seq) AS first_entity,
+       arg_max(entity_name, seq) AS last_entity, count(DISTINCT entity_name) = 1 AS same_entity
+FROM d WHERE outcome = 'parsed' AND doc_type IS NOT NULL
+GROUP BY doc_type, doc_id HAVING count(*) >= 2
+"""
+
+DAILY_INTAKE_SQL = DOCUMENT_LOG_SQL + """
+SELECT CAST(processed_at AS DATE) AS day, doc_type, CAST(count(*) AS BIGINT) AS parsed,
+       CAST(count(*) FILTER (WHERE stored) AS BIGINT) AS stored,
+       CAST(sum(CASE WHEN stored THEN coalesce(n_items, 0) ELSE 0 END) AS BIGINT) AS line_count,
+       CAST(sum(CASE WHEN stored THEN total END) AS DECIMAL(38,4)) AS stored_total,
+       CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS errors
+FROM d WHERE outcome = 'parsed' AND doc_type IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_DOCUMENTS_SQL = DOCUMENT_LOG_SQL + """
+, h AS (
+  SELECT doc_type, doc_id AS id, CAST(entity_id AS BIGINT) AS entity_id, doc_date AS date,
+         CAST(processed_at AS DATE) AS processed_on,
+         CAST(date_diff('day', doc_date, CAST(processed_at AS DATE)) AS INTEGER) AS lag_days
+  FROM d WHERE stored AND doc_date IS NOT NULL)
+SELECT *, CASE WHEN lag_days > 90 THEN 'back_dated' ELSE 'future_dated' END AS kind
+FROM h WHERE lag_days > 90 OR lag_days < 0
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
 from tallyframe.functions.running import running_sum, reset_streak, seq_bucket, time_bucket
+from tallyframe.operators.ingest import DOCUMENT_LOG_SQL
 
 EVENT_COLUMNS = ["seq", "step", "line_no", "entity_id", "entity_name", "change", "reason", "timestamp"]
 
@@ -174,3 +175,44 @@ def merit_leaderboard(scores: DataFrame, size: int = 10) -> DataFrame:
             .unionByName(bottom.select(F.lit("bottom").alias("board"),
                                        F.row_number().over(wb).alias("rank"),
                                        "entity_id", "name", "merit")))
+
+
+# Reference SQL (DuckDB dialect), built on the document log of the ingest reference SQL.
+ENTITY_REGISTRY_SQL = DOCUMENT_LOG_SQL + """
+SELECT CAST(min(seq) AS BIGINT) AS id, entity_name AS name, arg_min(processed_at, seq) AS first_seen_at,
+       CAST(100 AS BIGINT) AS merit, CAST(0 AS BIGINT) AS streak
+FROM d WHERE outcome = 'parsed' GROUP BY entity_name
+"""
+
+_STREAKS_SQL = DOCUMENT_LOG_SQL + """
+, s AS (
+  SELECT seq, entity_id, entity_name, is_error, processed_at,
+         sum(CASE WHEN is_error THEN 0 ELSE 1 END) OVER (PARTITION BY entity_name ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM d WHERE outcome = 'parsed'),
+es AS (
+  SELECT seq, CAST(entity_id AS BIGINT) AS entity_id, entity_name, is_error, processed_at,
+         CAST(CASE WHEN is_error THEN sum(CASE WHEN is_error THEN 1 ELSE 0 END) OVER (
+             PARTITION BY entity_name, run ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              ELSE 0 END AS BIGINT) AS streak
+  FROM s)
+"""
+
+ERROR_STREAK_SQL = _STREAKS_SQL + """
+SELECT seq, entity_id, entity_name, is_error, streak FROM es
+"""
+
+STREAK_PENALTY_SQL = _STREAKS_SQL + """
+SELECT seq, entity_id, streak,
+       CAST(CASE streak WHEN 1 THEN -1 WHEN 2 THEN -2 WHEN 3 THEN -2 WHEN 4 THEN -3 ELSE -5 END AS BIGINT) AS change,
+       'Administrative error (Streak ' || CAST(streak AS VARCHAR) || ')' AS reason, processed_at AS timestamp
+FROM es WHERE is_error
+"""
+
+ENTITY_ERROR_PROFILE_SQL = _STREAKS_SQL + """
+SELECT entity_id, entity_name, CAST(count(*) AS BIGINT) AS scans,
+       CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS errors,
+       CAST(count(*) FILTER (WHERE is_error) AS DOUBLE) / count(*) AS error_rate,
+       CAST(max(streak) AS BIGINT) AS longest_streak, CAST(arg_max(streak, seq) AS BIGINT) AS current_streak
+FROM es GROUP BY entity_id, entity_name
+"""

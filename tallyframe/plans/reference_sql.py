@@ -1,5 +1,6 @@
 """Reference SQL statements kept beside their operators, keyed by query name."""
 
+from tallyframe.operators import ingest, merit
 from tallyframe.operators.settlement import (INVOICE_SETTLEMENT_STATUS_SQL, TARGETED_SETTLEMENT_SQL,
                                              UNMATCHED_PAYMENTS_SQL)
 from tallyframe.sources.inflation import INFLATION_RATE_SQL
@@ -11,4 +12,13 @@ QUERIES: dict[str, str] = {
     "unmatched_payments": UNMATCHED_PAYMENTS_SQL,
     "scan_extraction_gaps": SCAN_EXTRACTION_GAPS_SQL,
     "inflation_rate": INFLATION_RATE_SQL,
+    "document_ingest": ingest.DOCUMENT_INGEST_SQL,
+    "quarantine_summary": ingest.QUARANTINE_SUMMARY_SQL,
+    "duplicate_documents": ingest.DUPLICATE_DOCUMENTS_SQL,
+    "daily_intake": ingest.DAILY_INTAKE_SQL,
+    "late_documents": ingest.LATE_DOCUMENTS_SQL,
+    "entity_registry": merit.ENTITY_REGISTRY_SQL,
+    "error_streak": merit.ERROR_STREAK_SQL,
+    "streak_penalty": merit.STREAK_PENALTY_SQL,
+    "entity_error_profile": merit.ENTITY_ERROR_PROFILE_SQL,
 }
