@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
+from tallyframe.functions.money import mean_half_up
 from tallyframe.functions.running import seq_bucket
 from tallyframe.operators.ingest import document_lines
 
@@ -139,14 +140,15 @@ def market_index(log: DataFrame) -> DataFrame:
     """Per item on received invoices: unweighted mean unit price and latest invoice date."""
     lines = received_price_lines(log)
     return lines.groupBy("item_name").agg(
-        F.avg("price").alias("_avg"), F.max("doc_date").alias("last_updated")).select(
-        "item_name", F.round(F.col("_avg"), 4).cast(DEC).alias("avg_price"), "last_updated")
+        F.sum("price").alias("_sum"), F.count("price").alias("_n"),
+        F.max("doc_date").alias("last_updated")).select(
+        "item_name", mean_half_up(F.col("_sum"), F.col("_n")).alias("avg_price"), "last_updated")
 
 
 def market_index_monthly(log: DataFrame) -> DataFrame:
     lines = received_price_lines(log)
     return lines.groupBy("item_name", F.trunc("processed_at", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"), F.avg("price").alias("_avg"),
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("_sum"), F.count("price").alias("_n"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price")).select(
-        "item_name", "month", "lines", F.round(F.col("_avg"), 4).cast(DEC).alias("avg_price"),
+        "item_name", "month", "lines", mean_half_up(F.col("_sum"), F.col("_n")).alias("avg_price"),
         "min_price", "max_price")

@@ -240,3 +240,21 @@ def test_audit_sample_is_reproducible(spark):
     a = {r["id"] for r in reports.audit_sample(led.headers, 0.1, 7).collect()}
     b = {r["id"] for r in reports.audit_sample(led.headers.repartition(5), 0.1, 7).collect()}
     assert a == b and 10 <= len(a) <= 70
+
+
+def test_mean_half_up_is_exact(spark):
+    from decimal import ROUND_HALF_UP
+    from pyspark.sql import functions as F
+    from tallyframe.functions.money import mean_half_up
+    # Each group's exact mean sits just below or exactly on a rounding midpoint.
+    groups = {"a": ["1.0000", "1.0001"], "b": ["-1.0000", "-1.0001"], "c": ["0.0001"] * 3 + ["0.0000"],
+              "d": ["2.5000"], "e": ["0.0001", "0.0000", "0.0000"]}
+    rows = [(g, Decimal(v)) for g, vs in groups.items() for v in vs]
+    rows += [("f", Decimal("0.0001"))] * 10000 + [("f", Decimal("0.0000"))] * 10001
+    df = spark.createDataFrame(rows, "g string, v decimal(18,4)")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(
+        mean_half_up(F.sum("v"), F.count("v")).alias("m")).collect()}
+    for g in got:
+        vals = [v for k, v in rows if k == g]
+        exact = (sum(vals) / len(vals)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        assert got[g] == exact, g
