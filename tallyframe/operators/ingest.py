@@ -188,7 +188,7 @@ c AS (
          ELSE 'parsed' END AS outcome
   FROM k),
 p AS (
-  SELECT seq, source, processed_at, payload, outcome,
+  SELECT seq, source, processed_at, payload, outcome, txt,
          CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.id') END AS id,
          CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.type') END AS type,
          CASE WHEN outcome = 'parsed' THEN json_extract_string(txt, '$.vendor_name') END AS vendor_name,
@@ -252,3 +252,51 @@ LATE_DOCUMENTS_SQL = DOCUMENT_LOG_SQL + """
 SELECT *, CASE WHEN lag_days > 90 THEN 'back_dated' ELSE 'future_dated' END AS kind
 FROM h WHERE lag_days > 90 OR lag_days < 0
 """
+
+# Item lines of stored invoices, numbered from 0 in list order.
+INVOICE_LINES_SQL = DOCUMENT_LOG_SQL + """
+, li AS (
+  SELECT seq, doc_type, doc_id, processed_at, doc_date, entity_id, entity_name,
+         unnest(json_extract(txt, '$.items[*]')) AS e,
+         unnest(range(CAST(json_array_length(txt, '$.items') AS BIGINT))) AS line_no
+  FROM d WHERE stored AND doc_type IN ('inv_rec', 'inv_sent') AND n_items > 0),
+lines AS (
+  SELECT seq, CAST(line_no AS INTEGER) AS line_no, doc_type, doc_id, processed_at, doc_date, entity_id,
+         entity_name, json_extract_string(e, '$.name') AS item_name,
+         TRY_CAST(json_extract_string(e, '$.qty') AS DECIMAL(18,4)) AS qty,
+         TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(18,4)) AS price
+  FROM li)
+"""
+
+OPEN_BUCKETS_SQL = INVOICE_LINES_SQL + """
+SELECT CASE doc_type WHEN 'inv_rec' THEN 'payment_to_be_sent_inv' ELSE 'payment_to_be_received_inv' END AS bucket,
+       seq, line_no, doc_id AS parent_id, item_name, qty AS qty_total,
+       CAST(0 AS DECIMAL(18,4)) AS qty_fulfilled, price AS unit_price, 'Incomplete' AS status
+FROM lines
+"""
+
+HEADER_TOTAL_CHECK_SQL = INVOICE_LINES_SQL + """
+, amounts AS (
+  SELECT seq, CAST(sum(qty * price) AS DECIMAL(38,4)) AS lines_amount FROM lines GROUP BY seq)
+SELECT d.doc_type, d.doc_id AS id, d.total, a.lines_amount,
+       CAST(d.total - a.lines_amount AS DECIMAL(38,4)) AS difference,
+       d.total - a.lines_amount = 0 AS matches
+FROM d LEFT JOIN amounts a ON a.seq = d.seq
+WHERE d.stored AND d.doc_type IN ('inv_rec', 'inv_sent')
+"""
+
+# Exact mean of 4-place prices rounded half up: integer arithmetic on the sum in 1e-4 units.
+_MEAN_SQL = """CASE WHEN count(price) > 0 THEN CAST(
+    sign(sum(price * 10000)) * ((2 * abs(CAST(sum(price * 10000) AS HUGEINT)) + count(price)) // (2 * count(price)))
+    / 10000 AS DECIMAL(18,4)) END"""
+
+MARKET_INDEX_SQL = INVOICE_LINES_SQL + """
+SELECT item_name, """ + _MEAN_SQL + """ AS avg_price, max(doc_date) AS last_updated
+FROM lines WHERE doc_type = 'inv_rec' AND item_name IS NOT NULL GROUP BY item_name
+"""
+
+MARKET_INDEX_MONTHLY_SQL = INVOICE_LINES_SQL + """
+SELECT item_name, CAST(date_trunc('month', processed_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS lines,
+       """ + _MEAN_SQL + """ AS avg_price, min(price) AS min_price, max(price) AS max_price
+FROM lines WHERE doc_type = 'inv_rec' AND item_name IS NOT NULL GROUP BY 1, 2
+"""

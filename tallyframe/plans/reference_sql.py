@@ -17,6 +17,10 @@ QUERIES: dict[str, str] = {
     "duplicate_documents": ingest.DUPLICATE_DOCUMENTS_SQL,
     "daily_intake": ingest.DAILY_INTAKE_SQL,
     "late_documents": ingest.LATE_DOCUMENTS_SQL,
+    "open_buckets": ingest.OPEN_BUCKETS_SQL,
+    "header_total_check": ingest.HEADER_TOTAL_CHECK_SQL,
+    "market_index": ingest.MARKET_INDEX_SQL,
+    "market_index_monthly": ingest.MARKET_INDEX_MONTHLY_SQL,
     "entity_registry": merit.ENTITY_REGISTRY_SQL,
     "error_streak": merit.ERROR_STREAK_SQL,
     "streak_penalty": merit.STREAK_PENALTY_SQL,
