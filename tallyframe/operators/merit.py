@@ -9,9 +9,6 @@ from tallyframe.functions import policy
 from tallyframe.functions.running import running_sum, reset_streak, seq_bucket, time_bucket
 from tallyframe.operators.ingest import DOCUMENT_LOG_SQL
 
-EVENT_COLUMNS = ["seq", "step", "line_no", "entity_id", "entity_name", "change", "reason", "timestamp"]
-
-
 def scans(log: DataFrame) -> DataFrame:
     """Every parsed response, repeated documents included: the unit that merit counts."""
     return log.filter(F.col("outcome") == F.lit(policy.PARSED)).select(

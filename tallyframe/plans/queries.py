@@ -128,11 +128,6 @@ def oldest_open_line(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.oldest_open_line(_ledger(spark, folder).progress)
 
 
-def reconcile_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every stored invoice after matching both sides (no tables written)."""
-    return _ledger(spark, folder).invoice_status
-
-
 def receipt_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.receipt_coverage(_ledger(spark, folder).matches)
 

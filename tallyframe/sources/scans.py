@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def accepted(path: Column) -> Column:
 
 def read_scan_listing(spark: SparkSession, path: str) -> DataFrame:
     """A stored binary-file listing (path, modificationTime, length, content)."""
-    return spark.read.parquet(path)
+    return spark.read.schema(LISTING_SCHEMA).parquet(path)
 
 
 LISTING_OUT = T.StructType([T.StructField("path", T.StringType()),

@@ -9,10 +9,9 @@ import datetime
 import json
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import ingest, merit, pricing, reconcile, reports, settlement
+from tallyframe.operators import merit, pricing, reconcile, reports, settlement
 from tallyframe.plans.ledger import Ledger
 from tallyframe.sources import inflation
 from tallyframe.sources.payloads import EXTRACTIONS_SCHEMA, payload_parse
