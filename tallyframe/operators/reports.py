@@ -65,8 +65,9 @@ def debt_exposure_share(exposure_lines: DataFrame) -> DataFrame:
     total = exposure_lines.agg(F.sum("exposure").alias("_all"))
     return with_total(per_item, total).select(
         "item_name", "exposure",
-        F.when(F.col("_all") != 0, F.try_divide(F.col("exposure"), F.col("_all")))
-        .cast("double").alias("share"))
+        # Divide as doubles: a DECIMAL(38,4) quotient keeps only 6 decimal places.
+        F.when(F.col("_all") != 0, F.col("exposure").cast("double") / F.col("_all").cast("double"))
+        .alias("share"))
 
 
 def top_exposure_items(share: DataFrame, size: int = 10) -> DataFrame:
