@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions import policy
 from tallyframe.functions.fifo import SCALE, LineQueue
-from tallyframe.operators.ingest import document_lines
+from tallyframe.operators.ingest import DOCUMENT_LOG_SQL, document_lines
 
 DEC = "decimal(18,4)"
 DEC38 = "decimal(38,4)"
@@ -272,3 +272,113 @@ def invoice_status(log: DataFrame, progress_all: DataFrame) -> DataFrame:
     return j.select("doc_type", "id", F.coalesce(F.col("_lines"), F.lit(0)).cast("int").alias("line_count"),
                     F.coalesce(F.col("_open"), F.lit(0)).cast("int").alias("open_lines"),
                     status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect), built on the document log of the ingest reference SQL.
+# A recursive walk consumes one receipt line per step for every (side, item) at once,
+# carrying the head line number and what it has received; ``fifo`` holds every receipt line.
+RECONCILE_SQL = DOCUMENT_LOG_SQL.replace("WITH x AS", "WITH RECURSIVE x AS", 1) + """
+, dl AS (
+  SELECT seq, doc_type, doc_id, processed_at, entity_id, entity_name,
+         unnest(json_extract(txt, '$.items[*]')) AS e,
+         unnest(range(CAST(json_array_length(txt, '$.items') AS BIGINT))) AS line_no
+  FROM d WHERE stored AND n_items > 0),
+al AS (
+  SELECT seq, CAST(line_no AS INTEGER) AS line_no, doc_type, doc_id, processed_at, entity_id, entity_name,
+         CASE WHEN doc_type IN ('inv_sent', 'rec_sent') THEN 'receivable' ELSE 'payable' END AS side,
+         doc_type IN ('inv_rec', 'inv_sent') AS is_invoice,
+         json_extract_string(e, '$.name') AS item_name,
+         TRY_CAST(json_extract_string(e, '$.qty') AS DECIMAL(18,4)) AS qty,
+         TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(18,4)) AS price
+  FROM dl),
+inv AS (
+  SELECT side, item_name, seq, line_no, doc_id, qty,
+         row_number() OVER (PARTITION BY side, item_name ORDER BY seq, line_no) AS k
+  FROM al WHERE is_invoice AND item_name IS NOT NULL AND qty IS NOT NULL),
+rec AS (
+  SELECT side, item_name, seq, line_no, qty,
+         row_number() OVER (PARTITION BY side, item_name ORDER BY seq, line_no) AS j
+  FROM al WHERE NOT is_invoice AND item_name IS NOT NULL AND qty IS NOT NULL),
+walk AS (
+  SELECT DISTINCT side, item_name, CAST(0 AS BIGINT) AS j, CAST(1 AS BIGINT) AS head,
+         CAST(0 AS DECIMAL(38,4)) AS filled, CAST(NULL AS BIGINT) AS inv_seq,
+         CAST(NULL AS INTEGER) AS inv_line_no, CAST(NULL AS VARCHAR) AS inv_id,
+         CAST(NULL AS DECIMAL(38,4)) AS fulfilled_after, CAST(NULL AS VARCHAR) AS status_after
+  FROM rec
+  UNION ALL
+  SELECT w.side, w.item_name, w.j + 1,
+         CASE WHEN i.k IS NOT NULL AND w.filled + r.qty >= i.qty THEN w.head + 1 ELSE w.head END,
+         CAST(CASE WHEN i.k IS NULL THEN w.filled WHEN w.filled + r.qty >= i.qty THEN 0
+                   ELSE w.filled + r.qty END AS DECIMAL(38,4)),
+         i.seq, i.line_no, i.doc_id,
+         CAST(CASE WHEN i.k IS NOT NULL THEN w.filled + r.qty END AS DECIMAL(38,4)),
+         CASE WHEN i.k IS NULL THEN NULL WHEN w.filled + r.qty >= i.qty THEN 'Completed' ELSE 'Partial' END
+  FROM walk w
+  JOIN rec r ON r.side = w.side AND r.item_name = w.item_name AND r.j = w.j + 1
+  LEFT JOIN inv i ON i.side = w.side AND i.item_name = w.item_name AND i.k = w.head AND i.seq < r.seq),
+m AS (
+  SELECT r.side, r.seq, r.line_no, w.inv_seq, w.inv_line_no, w.inv_id, w.fulfilled_after, w.status_after
+  FROM rec r JOIN walk w ON w.side = r.side AND w.item_name = r.item_name AND w.j = r.j),
+fifo AS (
+  SELECT a.side, a.seq AS receipt_seq, a.line_no AS receipt_line_no, a.doc_id AS receipt_id, a.item_name,
+         a.qty AS qty_received, a.price AS unit_price, m.inv_seq AS invoice_seq,
+         m.inv_line_no AS invoice_line_no, m.inv_id AS invoice_id, m.fulfilled_after, m.status_after,
+         a.doc_type, a.processed_at, a.entity_id
+  FROM al a LEFT JOIN m ON m.side = a.side AND m.seq = a.seq AND m.line_no = a.line_no
+  WHERE NOT a.is_invoice),
+got AS (
+  SELECT invoice_seq, invoice_line_no, sum(qty_received) AS got, count(*) AS n
+  FROM fifo WHERE invoice_seq IS NOT NULL GROUP BY 1, 2),
+progress AS (
+  SELECT a.side, a.seq, a.line_no, a.doc_id AS parent_id, a.item_name, a.qty AS qty_total,
+         CAST(coalesce(g.got, 0) AS DECIMAL(38,4)) AS qty_fulfilled, a.price AS unit_price,
+         CASE WHEN g.n IS NULL THEN 'Incomplete' WHEN g.got >= a.qty THEN 'Completed' ELSE 'Partial' END AS status,
+         a.entity_id, a.entity_name
+  FROM al a LEFT JOIN got g ON g.invoice_seq = a.seq AND g.invoice_line_no = a.line_no
+  WHERE a.is_invoice)
+"""
+
+_MATCH_COLUMNS_SQL = """receipt_seq, receipt_line_no, receipt_id, item_name, qty_received, unit_price,
+       invoice_seq, invoice_line_no, invoice_id, fulfilled_after, status_after"""
+
+FIFO_RECONCILE_SQL = RECONCILE_SQL + "SELECT " + _MATCH_COLUMNS_SQL + " FROM fifo WHERE side = 'receivable'\n"
+
+PAYABLES_RECONCILE_SQL = RECONCILE_SQL + "SELECT " + _MATCH_COLUMNS_SQL + " FROM fifo WHERE side = 'payable'\n"
+
+ORPHAN_RECEIPTS_SQL = RECONCILE_SQL + """
+SELECT side, receipt_seq, receipt_line_no, receipt_id, item_name, qty_received, unit_price
+FROM fifo WHERE invoice_seq IS NULL
+"""
+
+RECEIPT_LINES_SQL = RECONCILE_SQL + """
+SELECT CASE side WHEN 'receivable' THEN 'payment_received_rec' ELSE 'payment_to_be_done_rec' END AS bucket,
+       receipt_seq AS seq, receipt_line_no AS line_no, receipt_id AS parent_id, item_name,
+       qty_received AS qty_total, qty_received AS qty_fulfilled, unit_price, 'Completed' AS status
+FROM fifo WHERE invoice_seq IS NOT NULL
+"""
+
+BUCKET_PROGRESS_SQL = RECONCILE_SQL + """
+SELECT seq, line_no, parent_id, item_name, qty_total, qty_fulfilled, unit_price, status
+FROM progress WHERE side = 'receivable'
+"""
+
+OLDEST_OPEN_LINE_SQL = RECONCILE_SQL + """
+SELECT item_name, arg_min(seq, (seq, line_no)) AS seq, arg_min(line_no, (seq, line_no)) AS line_no,
+       arg_min(parent_id, (seq, line_no)) AS parent_id, arg_min(qty_total, (seq, line_no)) AS qty_total,
+       arg_min(qty_fulfilled, (seq, line_no)) AS qty_fulfilled, arg_min(status, (seq, line_no)) AS status
+FROM progress
+WHERE side = 'receivable' AND item_name IS NOT NULL AND qty_total IS NOT NULL AND status <> 'Completed'
+GROUP BY item_name
+"""
+
+RECEIPT_HEADERS_SQL = RECONCILE_SQL + """
+, firsts AS (
+  SELECT doc_type, receipt_id, invoice_id, qty_received * unit_price AS amount,
+         row_number() OVER (PARTITION BY doc_type, receipt_id ORDER BY receipt_line_no) AS rn
+  FROM fifo WHERE invoice_seq IS NOT NULL)
+SELECT f.doc_type, f.receipt_id AS id, first(t.invoice_id) AS inv_id,
+       CAST(min(f.processed_at) AS DATE) AS date, CAST(first(t.amount) AS DECIMAL(38,4)) AS amount,
+       CAST(sum(f.qty_received * f.unit_price) AS DECIMAL(38,4)) AS matched_amount, 'Completed' AS status
+FROM fifo f JOIN firsts t ON t.doc_type = f.doc_type AND t.receipt_id = f.receipt_id AND t.rn = 1
+WHERE f.invoice_seq IS NOT NULL GROUP BY f.doc_type, f.receipt_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import names, policy
+from tallyframe.operators.reconcile import RECONCILE_SQL
 
 DEC38 = "decimal(38,4)"
 
@@ -238,3 +239,50 @@ def item_name_variants(open_lines: DataFrame, matches: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("_orph"), F.lit(0))).cast("bigint").alias("orphan_lines"))
     return v.join(agg, "folded_name", "inner").select(
         "folded_name", "variants", "names", "invoice_lines", "orphan_lines")
+
+
+# Reference SQL (DuckDB dialect), built on the reconciliation reference SQL.
+ITEM_FULFILLMENT_SQL = RECONCILE_SQL + """
+SELECT item_name, CAST(sum(qty_total) AS DECIMAL(38,4)) AS total, CAST(sum(qty_fulfilled) AS DECIMAL(38,4)) AS got
+FROM progress WHERE side = 'receivable' GROUP BY item_name
+"""
+
+_EXPOSURE_LINES_SQL = """
+, el AS (
+  SELECT seq, line_no, parent_id, item_name,
+         CAST(CAST(qty_total - qty_fulfilled AS DECIMAL(20,4)) * unit_price AS DECIMAL(38,4)) AS exposure
+  FROM progress WHERE side = 'receivable' AND status <> 'Completed')
+"""
+
+DEBT_EXPOSURE_LINES_SQL = RECONCILE_SQL + _EXPOSURE_LINES_SQL + "SELECT * FROM el\n"
+
+DEBT_EXPOSURE_SHARE_SQL = RECONCILE_SQL + _EXPOSURE_LINES_SQL + """
+, per AS (SELECT item_name, CAST(sum(exposure) AS DECIMAL(38,4)) AS exposure FROM el GROUP BY item_name),
+tot AS (SELECT sum(exposure) AS t FROM el)
+SELECT item_name, exposure,
+       CASE WHEN t <> 0 THEN CAST(exposure AS DOUBLE) / CAST(t AS DOUBLE) END AS share
+FROM per, tot
+"""
+
+RECEIPT_COVERAGE_SQL = RECONCILE_SQL + """
+SELECT doc_type, receipt_id AS id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE invoice_seq IS NOT NULL) AS BIGINT) AS matched_lines,
+       CAST(count(*) FILTER (WHERE invoice_seq IS NULL) AS BIGINT) AS orphan_lines,
+       CAST(coalesce(sum(qty_received), 0) AS DECIMAL(38,4)) AS qty_received,
+       CAST(coalesce(sum(qty_received) FILTER (WHERE invoice_seq IS NOT NULL), 0) AS DECIMAL(38,4)) AS qty_matched,
+       CAST(coalesce(sum(qty_received) FILTER (WHERE invoice_seq IS NULL), 0) AS DECIMAL(38,4)) AS qty_orphan
+FROM fifo GROUP BY doc_type, receipt_id
+"""
+
+INVOICE_STATUS_SQL = RECONCILE_SQL + """
+, per AS (
+  SELECT seq, count(*) AS n, count(*) FILTER (WHERE status <> 'Completed') AS open_lines,
+         count(*) FILTER (WHERE status <> 'Incomplete') AS touched
+  FROM progress GROUP BY seq)
+SELECT d.doc_type, d.doc_id AS id, CAST(coalesce(p.n, 0) AS INTEGER) AS line_count,
+       CAST(coalesce(p.open_lines, 0) AS INTEGER) AS open_lines,
+       CASE WHEN coalesce(p.touched, 0) = 0 THEN 'Incomplete' WHEN p.open_lines = 0 THEN 'Completed'
+            ELSE 'Partial' END AS status
+FROM d LEFT JOIN per p ON p.seq = d.seq
+WHERE d.stored AND d.doc_type IN ('inv_rec', 'inv_sent')
+"""
