@@ -34,6 +34,10 @@ def error_streak(log: DataFrame, bucket_width: int | None = None) -> DataFrame:
     return out.select("seq", "entity_id", "entity_name", "is_error", "streak", "processed_at")
 
 
+# Penalty by position in an error streak (1, 2, 3, 4, then 5 or more), as positive points.
+STREAK_PENALTY_BY_POSITION = policy.STREAK_PENALTIES
+
+
 def penalty_for(streak):
     """Penalty ladder by position in the error streak."""
     p = policy.STREAK_PENALTIES
