@@ -238,17 +238,21 @@ def _publish(spark: SparkSession, staging: str, final: str) -> None:
 
 
 def _fingerprint(spark: SparkSession, paths: list[str], params: str) -> str:
-    """Hash of the input files' paths, sizes and modification times plus parameters."""
+    """Hash of each input's size, file count and modification time plus parameters.
+
+    One content summary and one status call per table, however many files it
+    holds, so fingerprinting stays cheap on inputs of many files.
+    """
     import hashlib
 
     h = hashlib.sha256(params.encode())
     for path in paths:
         p, fs = _fs(spark, path)
         if not fs.exists(p):
-            h.update(f"{path}:absent".encode())
+            h.update(f"{path}:absent;".encode())
             continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            h.update(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()};".encode())
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        h.update(f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{summary.getFileCount()}:"
+                 f"{summary.getDirectoryCount()}:{status.getModificationTime()};".encode())
     return h.hexdigest()[:32]
