@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -33,48 +35,46 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage; it is read from the
-    session.  Only when it is unset (local runs and tests) is a folder under
-    ``fallback_parent`` (or the system temporary folder) set for this session.
+    On a cluster this setting must point at storage that every executor sees; it is
+    read from the session, and a cluster session without it raises ValueError.  Only
+    a local master gets a folder under the system temporary folder instead.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    parent = fallback_parent or os.path.join(tempfile.gettempdir(), "tallyframe-checkpoints")
-    spark.sparkContext.setCheckpointDir(os.path.join(parent, uuid.uuid4().hex))
-    return spark.sparkContext.getCheckpointDir()
+    if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^-]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder; executors of {master} "
+                             "do not see this machine's temporary folder")
+        configured = os.path.join(tempfile.gettempdir(), "tallyframe-checkpoints", uuid.uuid4().hex)
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir() or configured
 
 
-def ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> str | None:
     """Make this package importable by Python workers (once per session).
 
-    Pandas UDFs and the reconciliation scan run in Python workers; on a cluster
-    the package is normally passed with ``--py-files``.  This zips the installed
-    package into the checkpoint folder and adds it with ``addPyFile``.
+    Pandas UDFs and the matching scan run in Python workers; on a cluster the
+    package is normally passed with ``--py-files``.  This zips the installed package
+    into a local temporary folder and hands the zip to ``addPyFile``, which copies it
+    to every executor.  Returns the zip's path, or None if it was shipped before.
     """
-    import zipfile
-
     marker = "tallyframe.shipped"
     if spark.conf.get(marker, "false") == "true":
-        return
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(root, exist_ok=True)
-    target = os.path.join(root, f"tallyframe-{uuid.uuid4().hex}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
+        return None
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tallyframe-package-"), "tallyframe-package.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for base, _folders, files in os.walk(package):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(target)
     spark.conf.set(marker, "true")
+    return target
