@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tallyframe.llm.rows import with_text_columns
@@ -101,8 +101,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document, found through a new ledger: counts per kind, a digest and all spans."""
     rows = scan_versions(table(spark, folder, "documents").select("doc_id", "text"), new_folder(spark, "secret-ledger"))
 
-    def listed(spans):
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
-    return rows.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return rows.select("doc_id", *counts, F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+                       listed(F.col("secrets")).alias("spans"))

@@ -1,5 +1,6 @@
 """Secret scans: spans, what a second scan reads, and redaction.  All credentials here are made up for the tests."""
 
+import hashlib
 import re
 
 from tallyframe.llm import secret_scan as ss
@@ -43,3 +44,14 @@ def test_redaction_and_empty_table(spark):
     rows = ss.redacted(ss.scan_versions(docs, new_folder(spark, "ledger"))).orderBy("path").collect()
     assert [r.text for r in rows] == ["a [assign] z", None]
     assert ss.scan_versions(docs.limit(0), new_folder(spark, "ledger")).collect() == []
+
+
+def test_report_over_documents(spark, data_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    rows = ss.document_secrets(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == len(texts) and any(r.n_assign for r in rows)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id])
+        joined = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(k == kind for k, _, _ in spans) for kind in ss.BASE_KINDS)
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
