@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 SPACES = b" \t\n\x0b\x0c\r"
+#: Ends a text; what looks back two bytes sees no other text.
+GAP = b"\n\n"
 #: Bytes hashed at once.
 SLICE = 1 << 21
 
@@ -44,7 +46,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def joined(texts: Sequence[str | None], most_bytes: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first, last, data, text_starts)`` for runs of texts of about ``most_bytes`` together.
 
-    ``data`` holds texts ``first..last-1`` as UTF-8, each followed by a newline; a null
+    ``data`` holds texts ``first..last-1`` as UTF-8, each followed by two newlines; a null
     text is empty.  A text longer than ``most_bytes`` comes alone.
     """
     first, parts, size = 0, [], 0
@@ -54,15 +56,15 @@ def joined(texts: Sequence[str | None], most_bytes: int = 1 << 22) -> Iterator[t
             yield first, i, *_laid_out(parts)
             first, parts, size = i, [], 0
         parts.append(raw)
-        size += len(raw) + 1
+        size += len(raw) + len(GAP)
     if parts:
         yield first, first + len(parts), *_laid_out(parts)
 
 
 def _laid_out(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.zeros(len(parts) + 1, np.int64)
-    np.cumsum([len(p) + 1 for p in parts], out=starts[1:])
-    return np.frombuffer(b"\n".join(parts) + b"\n", np.uint8), starts
+    np.cumsum([len(p) + len(GAP) for p in parts], out=starts[1:])
+    return np.frombuffer(GAP.join(parts) + GAP, np.uint8), starts
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -47,9 +47,9 @@ def test_redaction_and_empty_table(spark):
 
 
 def test_report_over_documents(spark, data_dir):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
-    rows = ss.document_secrets(spark, f"{data_dir}/sf0.001").collect()
-    assert len(rows) == len(texts) and any(r.n_assign for r in rows)
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()}
+    rows = ss.document_secrets(spark, f"{data_dir}/sf0.01").collect()
+    assert len(rows) == len(texts) and any(r.spans for r in rows)
     for r in rows:
         spans = plain_spans(texts[r.doc_id])
         joined = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
