@@ -25,6 +25,8 @@ from tallyframe.session import ship_package
 WORD_BITS, PAIR_BITS = 16, 20
 #: Weight of a seen bigram against its word's overall share, in observations of the word before.
 BACKOFF = 5.0
+#: Occurrences in the background that make a word or bigram known.
+LEAST_SEEN = 20
 
 
 class MatchedCounts(NamedTuple):
@@ -34,10 +36,17 @@ class MatchedCounts(NamedTuple):
 
 
 def matched(target: tuple[np.ndarray, np.ndarray], background: tuple[np.ndarray, np.ndarray]) -> MatchedCounts:
-    """Scale the larger side down, as a sample of the smaller's size would count; else size alone would tell them apart."""
+    """Share the vocabulary and the size between both models.
+
+    What the background holds fewer than ``LEAST_SEEN`` times is unknown to both: a document
+    would otherwise be recognised by the rare words it brought in itself.  The larger side
+    is then scaled down, as a sample of the smaller's size would count.
+    """
+    known = [counts >= LEAST_SEEN for counts in background]
     sizes = np.maximum([target[0].sum(), background[0].sum()], 1)
-    own, other = sizes.min() / sizes
-    return MatchedCounts((target[0] * own, target[1] * own), (background[0] * other, background[1] * other))
+    scaled = [tuple(counts * k * scale for counts, k in zip(side, known))
+              for side, scale in zip((target, background), sizes.min() / sizes)]
+    return MatchedCounts(*scaled)
 
 
 def _entries(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:

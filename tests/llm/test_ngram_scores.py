@@ -28,7 +28,8 @@ def plain_score(text, target, background):
     return sum(loss(*model(target), a, b) - loss(*model(background), a, b) for a, b in zip([None, *own], own)) / len(own)
 
 
-def test_scores_equal_a_plain_model(spark):
+def test_scores_equal_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(ns, "LEAST_SEEN", 0)
     target = ["the cat sat on the mat", "the cat ran", "a cat sat", None, ""]
     background = [*target, "stocks fell on the day", "the market fell", "stocks ran up"]
     texts = [None, "", "the cat sat", "stocks fell", "unseen words only", "the market  fell\non the mat"]
@@ -41,3 +42,10 @@ def test_scores_equal_a_plain_model(spark):
     assert rows[2].loss_difference < rows[3].loss_difference
     nothing = frame([])
     assert ns.cross_entropy_difference(nothing, nothing, nothing).collect() == []
+
+
+def test_rare_entries_are_unknown_to_both():
+    words, pairs = [30., 5., 0.], [25., 19.]
+    model = ns.matched(tuple(map(ns.np.array, ([10., 5., 0.], [9., 9.]))), tuple(map(ns.np.array, (words, pairs))))
+    assert [list(x) for x in model.target] == [[10, 0, 0], [9, 0]]
+    assert model.background[0][0] == pytest.approx(30 * 15 / 35) and not model.background[0][1:].any()
