@@ -19,14 +19,14 @@ SYMBOLS = "[#*$%&|<>]"
 #: Consecutive words that count as repeated when they occur again; four pairs.
 WINDOW = 8
 
-#: Rule names by bit, with the condition that fails a document.
-RULES: dict[str, str] = {
-    "few_words": "n_words < 20",
-    "repeated_words": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "short_words": "word_chars < 2 * n_words",
-    "long_words": "word_chars > 20 * n_words",
+#: Rule names by bit, with what fails a document of measurements ``m``.
+RULES: dict[str, Callable] = {
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "short_words": lambda m: m["word_chars"] < 2 * m["n_words"],
+    "long_words": lambda m: m["word_chars"] > 20 * m["n_words"],
 }
 #: Rules that reject, by policy version.
 POLICIES: dict[str, tuple[str, ...]] = {
@@ -65,37 +65,46 @@ def _repeated_words(windows: Column, size: int) -> Column:
                        lambda seen: seen["words"].cast("long"))
 
 
+def _windows(words: Column) -> Column:
+    """A name for each run of ``WINDOW`` words, from the names of pairs."""
+
+    def of_pairs(pairs: Column) -> Column:
+        return F.transform(pairs, lambda p, i: F.xxhash64(p, F.get(pairs, i + 2), F.get(pairs, i + 4), F.get(pairs, i + 6)))
+
+    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    return F.slice(_let(pairs, of_pairs), F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
+
+
+def _measures(text: Column) -> Column:
+    """All ``MEASURES`` of a text as one value."""
+    words = F.filter(F.split(text, f"{SPACES}+"), lambda w: w != "")
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"(?s)[^{SPACES[1:]}"))
+    repeats = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("words"), _let(_windows(w), lambda windows: F.when(
+        F.size(F.array_distinct(windows)) < F.size(windows), _repeated_words(windows, WINDOW)).otherwise(F.lit(0))).alias("repeated")))
+    line_counts = _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("all"), F.size(F.array_distinct(x)).alias("different")))
+    return _let(F.struct(repeats.alias("words"), line_counts.alias("lines")), lambda found: F.struct(
+        found["words"]["words"].alias("n_words"), (F.length(text) - _count(text, SPACES)).alias("word_chars"),
+        _count(text, SYMBOLS).alias("n_symbols"), found["lines"]["all"].alias("n_lines"),
+        (found["lines"]["all"] - found["lines"]["different"]).alias("n_dup_lines"), found["words"]["repeated"].alias("n_repeat_words")))
+
+
 def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the measurements ``MEASURES`` and ``failures``, one bit per rule of ``RULES``.
 
     Words are runs of characters outside ASCII white space.  A null text counts as empty:
     every measurement is zero and ``few_words`` fails.  All rows and other columns stay;
     columns named like a measurement are replaced.
+
+    Everything is one expression that computes each part once, so a filter on the result can
+    move down to the scan without measuring a text again for each rule.
     """
-    made = {*MEASURES, "failures"}
-    kept = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in made]
-    text = F.coalesce(F.col("`measured text`"), F.lit(""))
-    rows = docs.select(*kept, docs[f"`{text_col}`"].alias("measured text"))
-    rows = rows.withColumn("measured words", F.filter(F.split(text, f"{SPACES}+"), lambda w: w != ""))
-    rows = rows.withColumn("measured lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(f"(?s)[^{SPACES[1:]}")))
-    words, pairs = F.col("`measured words`"), F.col("`word pairs`")
-    rows = rows.withColumn("word pairs", F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
-    rows = rows.withColumn("measured windows", F.slice(
-        F.transform(pairs, lambda p, i: F.xxhash64(p, F.get(pairs, i + 2), F.get(pairs, i + 4), F.get(pairs, i + 6))),
-        F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))))
-    windows = F.col("`measured windows`")
-    rows = rows.withColumns({
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(text) - _count(text, SPACES),
-        "n_symbols": _count(text, SYMBOLS),
-        "n_lines": F.size("`measured lines`").cast("long"),
-        "n_dup_lines": (F.size("`measured lines`") - F.size(F.array_distinct("`measured lines`"))).cast("long"),
-        "n_repeat_words": F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long"))
-                           .otherwise(_repeated_words(windows, WINDOW)),
-    })
-    bits = [F.when(F.expr(fails), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]
-    rows = rows.withColumn("failures", reduce(Column.bitwiseOR, bits).cast("long"))
-    return rows.drop("measured text", "measured words", "measured lines", "word pairs", "measured windows")
+    def failures(m: Column) -> Column:
+        bits = [F.when(fails(m), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]
+        return F.struct(*[m[name].alias(name) for name in MEASURES], reduce(Column.bitwiseOR, bits).cast("long").alias("failures"))
+
+    kept = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in {*MEASURES, "failures"}]
+    measured = _let(_measures(F.coalesce(docs[f"`{text_col}`"], F.lit(""))), failures)
+    return docs.select(*kept, measured.alias("measured text")).select(*kept, "`measured text`.*")
 
 
 def passes(policy: str) -> Column:

@@ -39,7 +39,7 @@ def test_measures_policies_and_ablation(spark):
     for i, text in enumerate(texts):
         measured = dict(zip(MEASURES, plain_measures(text)))
         assert {m: rows[i][m] for m in MEASURES} == measured, repr(text)[:80]
-        fails = [name for name, rule in RULES.items() if eval(rule, {}, measured)]  # the rules are valid Python too
+        fails = [name for name, rule in RULES.items() if rule(measured)]
         assert rows[i].failures == sum(1 << list(RULES).index(f) for f in fails)
         assert rows[i].kept == (not fails)
         failing.update(fails)
