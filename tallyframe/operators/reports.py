@@ -20,7 +20,7 @@ def with_total(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def _exposure(qty_total, qty_fulfilled, unit_price):
     """Unfilled quantity times price, exact (products of 4-place decimals have 8 places)."""
-    left = (qty_total - qty_fulfilled).cast("decimal(20,4)")
+    left = (qty_total - qty_fulfilled).cast("decimal(19,4)")
     return (left * unit_price).cast(DEC38)
 
 

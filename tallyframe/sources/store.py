@@ -7,9 +7,11 @@ version readers should use.
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 DEC = T.DecimalType(18, 4)
@@ -72,14 +74,20 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 
 def write_current(spark: SparkSession, root: str, version: str) -> None:
-    """Point readers at ``version`` (a one-row table written after the version is complete)."""
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{root.rstrip('/')}/current")
+    """Point readers at ``version`` once it is complete.
+
+    Pointers are only added and the latest counts, so a crash here leaves the ledger before it.
+    """
+    spark.createDataFrame([(version, time.time_ns())], "version string, written_at long").coalesce(1) \
+        .write.mode("append").parquet(f"{root.rstrip('/')}/current")
 
 
 def read_current(spark: SparkSession, root: str) -> str | None:
+    """The current version, or None if no ledger was ever written; an unreadable pointer raises."""
     try:
-        rows = spark.read.parquet(f"{root.rstrip('/')}/current").collect()
-    except Exception:
+        pointers = spark.read.parquet(f"{root.rstrip('/')}/current")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0][0] if rows else None
+    return pointers.agg(F.max_by("version", "written_at")).first()[0]

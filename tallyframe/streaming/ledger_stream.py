@@ -85,6 +85,7 @@ class LedgerStream:
         new_hwm = rows.agg(F.max("seq").alias("m")).collect()[0][0]
         top = hwm if new_hwm is None else (new_hwm if hwm is None else max(hwm, new_hwm))
         S.write_state(spark.createDataFrame([(top,)], PROGRESS), root, "progress", n)
+        log.unpersist()
         rows.unpersist()
 
     # ingest ------------------------------------------------------------------------------
@@ -159,7 +160,8 @@ class LedgerStream:
         still_open = (lines.filter(F.col("item_name").isNotNull() & F.col("qty").isNotNull())
                       .join(got, ["side", "seq", "line_no"], "left")
                       .withColumn("filled", (F.col("filled") + F.coalesce(F.col("_got"), F.lit(0))).cast(DEC38))
-                      .filter(F.col("filled") < F.col("qty")).drop("_got"))
+                      # only a match completes a line: one of zero or negative quantity stays open until then
+                      .filter(F.col("_got").isNull() | (F.col("filled") < F.col("qty"))).drop("_got"))
         S.write_state(still_open.select(*OPEN_LINES.fieldNames()), root, "open_lines", n)
         # Item fulfilment report: totals of receivable lines and quantity received against them.
         prev = S.read_state(spark, root, "fulfilment", FULFILMENT, n)

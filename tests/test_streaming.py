@@ -80,3 +80,17 @@ def test_keyed_merit_state_across_restart(spark, tmp_path):
     got = {r["name"]: (r["entity_id"], r["merit"], r["streak"]) for r in merit_state.result(spark, out).collect()}
     # Acme: scans 1 (80), 2 (70), 3, 4 (50), 5 (40): +5 rewards, streak 1, 2, 0, 1, 2 -> -1 -2 -1 -2.
     assert got == {"Acme": (1, 100 + 5 - 6, 2), "Other": (7, 101, 0), "Vendor": (8, 102, 0)}
+
+
+def test_untouched_lines_of_no_or_negative_quantity_stay_open(spark, tmp_path):
+    inp, root, ckpt = str(tmp_path / "in"), str(tmp_path / "ledger"), str(tmp_path / "ck")
+    batches = [
+        [_row(1, "INV-1", "inv_sent", [("bolt", 0, 2.0), ("nut", -3, 1.0)]), _row(2, "INV-2", "inv_sent", [("bolt", 4, 2.0), ("nut", 4, 1.0)])],
+        [_row(3, "REC-1", "rec_sent", [("bolt", 1, 2.0), ("nut", 1, 1.0)])],
+        [_row(4, "REC-2", "rec_sent", [("bolt", 1, 2.0), ("nut", 5, 1.0)])],
+    ]
+    _deliver(spark, inp, list(enumerate(batches)))
+    ledger_stream.start(spark, inp, root, ckpt, parts=("reconcile",)).awaitTermination()
+    rows = spark.createDataFrame([r for b in batches for r in b], EXTRACTIONS_SCHEMA)
+    got = ledger_stream.reconcile_result(spark, root)
+    assert _sorted(got) == _sorted(Ledger(spark, rows).matches.select(*got.columns))
