@@ -73,9 +73,9 @@ def _rarest(docs: DataFrame, text_col: str, items: Items) -> Items:
         yield pd.DataFrame({"seed": used, "n": found[used]})
 
     counts = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "seed long, n long")
-              .groupBy("seed").agg(F.sum("n").alias("n")).toPandas())  # at most the items' trigrams
+              .groupBy("seed").agg(F.sum("n").alias("n")).toArrow())  # at most the items' trigrams
     often = np.zeros(len(different), np.int64)
-    often[counts["seed"]] = counts["n"]
+    often[counts["seed"].to_numpy()] = counts["n"].to_numpy()
     often = often[np.searchsorted(different, items.seeds)]
     order = np.lexsort([items.place, often, items.place // STRETCH, items.item])
     stretch = np.stack([items.item[order], items.place[order] // STRETCH])

@@ -95,7 +95,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
                 yield pd.DataFrame({"lang": [lang], "bucket": [-1], "share": [0.0], "texts": [len(texts)]})
 
     sums = (rows.mapInPandas(shares, "lang string, bucket int, share double, texts long")
-            .groupBy("lang", "bucket").agg(F.sum("share").alias("share"), F.sum("texts").alias("texts")).toPandas())
+            .groupBy("lang", "bucket").agg(F.sum("share").alias("share"), F.sum("texts").alias("texts")).toArrow().to_pandas())
     texts = sums[sums["bucket"] < 0].set_index("lang")["texts"].sort_index()
     languages = list(texts.index)
     seen = np.zeros((len(languages), 1 << BUCKET_BITS))

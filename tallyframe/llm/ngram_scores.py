@@ -80,9 +80,9 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, n
         yield pd.DataFrame({"entry": used, "n": both[used]})
 
     sums = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "entry int, n long")
-            .groupBy("entry").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("entry").agg(F.sum("n").alias("n")).toArrow())
     both = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS))
-    both[sums["entry"]] = sums["n"]
+    both[sums["entry"].to_numpy()] = sums["n"].to_numpy()
     return both[:1 << WORD_BITS], both[1 << WORD_BITS:]
 
 

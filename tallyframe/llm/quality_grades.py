@@ -99,13 +99,14 @@ def fit(rated: DataFrame, text_col: str = "text", grade_col: str = "grade") -> G
                 yield pd.DataFrame({"grade": grades[first + text[cuts]], "features": np.split(feature.astype(np.int32), cuts[1:]) if len(cuts) else []})
 
     rows = rated.select(F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).dropna(subset=["grade"])
-    seen = rows.mapInPandas(features, "grade int, features array<int>").toPandas()
+    seen = rows.mapInPandas(features, "grade int, features array<int>").toArrow()
     weights = np.zeros(1 << FEATURE_BITS)
-    if seen.empty:
+    if not len(seen):
         return GradeModel(weights, np.empty(0))
     grades = seen["grade"].to_numpy()
-    sizes = seen["features"].map(len).to_numpy()
-    text, feature = np.repeat(np.arange(len(seen)), sizes), np.concatenate(list(seen["features"]))
+    found = seen["features"].combine_chunks()
+    sizes = found.value_lengths().to_numpy()
+    text, feature = np.repeat(np.arange(len(seen)), sizes), found.flatten().to_numpy()
     share = np.cumsum(np.bincount(grades, minlength=grades.max() + 1))[:-1] / len(grades)
     first_thresholds = np.log(np.maximum(share, 1e-6) / np.maximum(1 - share, 1e-6))
     thresholds = np.maximum.accumulate(first_thresholds)
