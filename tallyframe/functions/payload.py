@@ -7,7 +7,7 @@ parsed once into a VARIANT and every field is read from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Marker appended after the payload to prove that it holds exactly one JSON value:
@@ -29,6 +29,11 @@ def clean_text(payload: Column) -> Column:
     return F.replace(F.replace(stripped, F.lit("```json"), F.lit("")), F.lit("```"), F.lit(""))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let an object that names a key twice count as JSON; its last value holds."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def single_value(text: Column) -> Column:
     """Parse ``text`` as one JSON value; the result is a VARIANT array ``[value, marker]``
     or NULL when the text is not exactly one JSON value."""

@@ -13,12 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket width on ``seq``-like orderings: 2**40 ordering units.
-DEFAULT_WIDTH = 1 << 40
+#: Rows of the whole table per bucket, about; a key's share of a bucket is never more.
+BUCKET_ROWS = 100_000
 
 
-def seq_bucket(c: Column, width: int = DEFAULT_WIDTH) -> Column:
-    return F.floor(c / F.lit(width)).cast("bigint")
+def bucket_width(rows: DataFrame, order_col: str = "seq", bucket_rows: int = BUCKET_ROWS) -> int:
+    """The width of ranges of ``order_col`` that hold about ``bucket_rows`` rows each."""
+    low, high, n = rows.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    return max(1, (high - low + 1) * bucket_rows // n) if n else 1
+
+
+def seq_bucket(c: Column, width: int) -> Column:
+    """The range of ``width`` that a value is in; integer division, exact for any long."""
+    size = F.lit(width).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, size), size)
 
 
 def time_bucket(ts: Column, unit: str = "hour") -> Column:

@@ -14,19 +14,18 @@ INGEST_COLUMNS = ["seq", "outcome", "doc_type", "doc_id", "entity_name", "entity
                   "is_error", "stored", "line_count"]
 
 
-def document_log(extractions: DataFrame) -> DataFrame:
+def documents(extractions: DataFrame) -> DataFrame:
     """Every distinct extractor response, decoded, classified and routed.
 
     One row per ``seq``.  Parsed rows get ``doc_type`` (one of the four stored
     types, exact), ``doc_id`` (the extracted id, or a SHA-256 of source and
-    payload when absent), ``entity_name``, ``entity_id`` (the first ``seq`` that
-    carried the name), ``is_error`` (confidence below the threshold) and
-    ``stored`` (first response per type and id).
+    payload when absent), ``entity_name``, ``is_error`` (confidence below the
+    threshold) and ``stored`` (first response per type and id).  Only responses that
+    could not be parsed keep their ``payload``.
 
     Plan: decoding is narrow.  One shuffle keyed by document (or by ``seq`` for
     rows with no document key) both removes re-delivered copies, which share all
     values and therefore the key, and finds the first version of each document.
-    The entity id comes from a partially aggregated registry joined back by name.
     """
     parsed = F.col("outcome") == F.lit(policy.PARSED)
     dec = decode(extractions)
@@ -39,6 +38,7 @@ def document_log(extractions: DataFrame) -> DataFrame:
         F.when(parsed, names.entity_name(F.col("vendor_name"), F.col("client_name"))).alias("entity_name"),
         F.when(parsed, F.coalesce(F.col("confidence_score"), F.lit(float(policy.ABSENT_CONFIDENCE)))
                < F.lit(float(policy.CONFIDENCE_THRESHOLD))).alias("is_error"),
+        F.when(~parsed, F.col("payload")).alias("payload"),
     )
     # Rows without a storable type are keyed by their own seq so they spread evenly.
     lone = F.when(F.col("doc_type").isNull(), F.col("seq"))
@@ -49,11 +49,28 @@ def document_log(extractions: DataFrame) -> DataFrame:
     dec = dec.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("seq")))
     dec = dec.withColumn("stored", F.col("doc_type").isNotNull() & (F.col("_rank") == 1))
     dec = dec.withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
-    dec = dec.withColumn("line_count", F.when(F.col("stored"), F.coalesce(F.size("items"), F.lit(0)))
+    return dec.withColumn("line_count", F.when(F.col("stored"), F.coalesce(F.size("items"), F.lit(0)))
                          .otherwise(F.lit(0)).cast("int")).drop("_lone", "_prev", "_rank")
-    registry = (dec.filter(parsed).groupBy("entity_name")
+
+
+def with_entity_ids(docs: DataFrame) -> DataFrame:
+    """Attach ``entity_id``, the first ``seq`` that carried the name.
+
+    ``docs`` is read twice, once for two narrow columns; pass a written table, so that
+    responses are not decoded again.
+    """
+    registry = (docs.filter(F.col("outcome") == F.lit(policy.PARSED)).groupBy("entity_name")
                 .agg(F.min("seq").alias("entity_id")))
-    return dec.join(registry, "entity_name", "left")
+    return docs.join(registry, "entity_name", "left")
+
+
+def only_new(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``seq`` is not in ``known``; a document stored there stays the first version."""
+    fresh = docs.join(known.select("seq"), "seq", "left_anti")
+    taken = known.filter("stored").select("doc_type", "doc_id", F.lit(True).alias("_taken"))
+    first = F.col("stored") & F.col("_taken").isNull()
+    return fresh.join(taken, ["doc_type", "doc_id"], "left").withColumns({
+        "stored": first, "line_count": F.when(first, F.col("line_count")).otherwise(F.lit(0))}).select(docs.columns)
 
 
 def document_ingest(log: DataFrame) -> DataFrame:
@@ -144,9 +161,9 @@ def daily_intake(log: DataFrame) -> DataFrame:
 
 
 def quarantine(log: DataFrame) -> DataFrame:
-    """Empty and malformed responses with their outcome, for the quarantine table."""
+    """Empty and malformed responses with their outcome and payload, for the quarantine table."""
     return log.filter(F.col("outcome") != F.lit(policy.PARSED)).select(
-        "seq", "source", "processed_at", "outcome")
+        "seq", "source", "processed_at", "outcome", "payload")
 
 
 # Reference SQL (DuckDB dialect, over tables registered under their names), used by tests.

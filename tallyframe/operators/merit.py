@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
-from tallyframe.functions.running import running_sum, reset_streak, seq_bucket, time_bucket
+from tallyframe.functions.running import bucket_width, reset_streak, running_sum, seq_bucket, time_bucket
 from tallyframe.operators.ingest import DOCUMENT_LOG_SQL
 
 def scans(log: DataFrame) -> DataFrame:
@@ -25,11 +25,10 @@ def entity_registry(log: DataFrame) -> DataFrame:
                         F.lit(policy.START_STREAK).cast("bigint").alias("streak"))
 
 
-def error_streak(log: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def error_streak(log: DataFrame, width: int | None = None) -> DataFrame:
     """Consecutive low-confidence scans per counterparty, reset by a clean scan, in seq order."""
     s = scans(log)
-    s = s.withColumn("_b", seq_bucket(F.col("seq"), bucket_width) if bucket_width
-                     else seq_bucket(F.col("seq")))
+    s = s.withColumn("_b", seq_bucket(F.col("seq"), width or bucket_width(log)))
     out = reset_streak(s, ["entity_name"], "_b", ["seq"], "is_error", "streak")
     return out.select("seq", "entity_id", "entity_name", "is_error", "streak", "processed_at")
 

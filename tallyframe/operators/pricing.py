@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
 from tallyframe.functions.money import mean_half_up
-from tallyframe.functions.running import seq_bucket
+from tallyframe.functions.running import bucket_width, seq_bucket
 from tallyframe.operators.ingest import document_lines
 
 DEC = "decimal(18,4)"
@@ -21,7 +21,7 @@ def received_price_lines(log: DataFrame) -> DataFrame:
         "price", "processed_at", "doc_date")
 
 
-def previous_price(lines: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def previous_price(lines: DataFrame, width: int) -> DataFrame:
     """Attach the previous line's price per (vendor, item) in (seq, line_no) order.
 
     Lines are split into seq-range buckets so a dominant (vendor, item) pair is
@@ -30,8 +30,7 @@ def previous_price(lines: DataFrame, bucket_width: int | None = None) -> DataFra
     earlier bucket from a small per-bucket summary.
     """
     keys = ["vendor_name", "item_name"]
-    b = lines.withColumn("_b", seq_bucket(F.col("seq"), bucket_width) if bucket_width
-                         else seq_bucket(F.col("seq")))
+    b = lines.withColumn("_b", seq_bucket(F.col("seq"), width))
     w = Window.partitionBy(*keys, "_b").orderBy("seq", "line_no")
     b = (b.withColumn("_rn", F.row_number().over(w))
           .withColumn("_prev", F.lag("price").over(w)))
@@ -45,7 +44,7 @@ def previous_price(lines: DataFrame, bucket_width: int | None = None) -> DataFra
     return j.filter(repeat).withColumn("last_price", prev).drop("_b", "_rn", "_prev", "_carry", "_first_bucket")
 
 
-def rate_at(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def rate_at(lines: DataFrame, rates: DataFrame, log: DataFrame) -> DataFrame:
     """As-of lookup: the rate of the latest feed row fetched at or before each line's time.
 
     Feed rows become validity intervals ``[fetched_at, next fetched_at)`` in
@@ -53,7 +52,8 @@ def rate_at(lines: DataFrame, rates: DataFrame) -> DataFrame:
     Each interval is expanded over the hours it spans, and lines join on their
     hour and keep the one interval containing their time.  The expanded table
     grows with the calendar span and the feed, not with the number of lines,
-    and each line meets about one candidate, so a busy hour adds no pairs.
+    and each line meets about one candidate, so a busy hour adds no pairs.  The last
+    interval ends with the latest ``processed_at`` of ``log``.
     Lines before the first feed row take the default rate.
     """
     order = Window.orderBy("fetched_at", "seq")
@@ -61,7 +61,7 @@ def rate_at(lines: DataFrame, rates: DataFrame) -> DataFrame:
     # fetches a day), not document volume.
     iv = rates.select("fetched_at", "seq", "rate",
                       F.lead("fetched_at").over(order).alias("_end"))
-    horizon = lines.agg(F.max("processed_at").alias("_max"))
+    horizon = log.agg(F.max("processed_at").alias("_max"))
     iv = iv.join(F.broadcast(horizon), F.lit(True), "inner")
     last_hour = F.date_trunc("hour", F.greatest(
         F.coalesce(F.col("_end"), F.col("_max")), F.col("fetched_at")))
@@ -71,15 +71,13 @@ def rate_at(lines: DataFrame, rates: DataFrame) -> DataFrame:
                              F.expr("INTERVAL 1 HOUR"))).alias("_hour"))
     l = lines.withColumn("_hour", F.date_trunc("hour", F.col("processed_at")))
     cand = hours.filter(F.col("_end").isNull() | (F.col("_start") < F.col("_end")))
-    matched = (l.select("seq", "line_no", "_hour", "processed_at")
-               .join(cand, "_hour", "inner")
-               .filter((F.col("_start") <= F.col("processed_at"))
-                       & (F.col("_end").isNull() | (F.col("processed_at") < F.col("_end"))))
-               .select("seq", "line_no", F.col("rate").alias("_rate")))
-    out = l.join(matched, ["seq", "line_no"], "left")
+    # Intervals do not overlap, so a line meets one at most and the join adds no rows.
+    cand = cand.select(F.col("_hour").alias("_of"), "_start", "_end", F.col("rate").alias("_rate"))
+    out = l.join(cand, (F.col("_hour") == F.col("_of")) & (F.col("_start") <= F.col("processed_at"))
+                 & (F.col("_end").isNull() | (F.col("processed_at") < F.col("_end"))), "left")
     return out.withColumn("inflation", F.coalesce(F.col("_rate"),
                                                   F.lit(policy.DEFAULT_INFLATION).cast(DEC))) \
-        .drop("_hour", "_rate")
+        .drop("_hour", "_of", "_start", "_end", "_rate")
 
 
 def _rate_text(rate):
@@ -87,14 +85,17 @@ def _rate_text(rate):
     return F.when(s.endswith("."), F.concat(s, F.lit("0"))).otherwise(s)
 
 
-def price_fairness(log: DataFrame, rates: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def price_fairness(log: DataFrame, rates: DataFrame, width: int | None = None) -> DataFrame:
     """Every repeat price per (vendor, item) judged against twice the inflation rate of its time."""
-    return judge(previous_price(received_price_lines(log), bucket_width), rates)
+    return judge(previous_price(received_price_lines(log), width or bucket_width(log)), rates, log)
 
 
-def judge(repeats: DataFrame, rates: DataFrame) -> DataFrame:
-    """Verdict for lines carrying ``last_price`` and ``price``, at the rate of their time."""
-    rep = rate_at(repeats, rates)
+def judge(repeats: DataFrame, rates: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Verdict for lines carrying ``last_price`` and ``price``, at the rate of their time.
+
+    ``log`` is a table with the latest ``processed_at`` of the lines that is cheaper to read than they are.
+    """
+    rep = rate_at(repeats, rates, repeats if log is None else log)
     last, new, infl = F.col("last_price"), F.col("price"), F.col("inflation")
     ok = last.isNotNull() & new.isNotNull() & (last != F.lit(0))
     # pct > m * inflation  <=>  (new - last) * (100 / m) > inflation * last  (for last > 0),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import names, policy
+from tallyframe.operators.ingest import document_lines
 from tallyframe.operators.reconcile import RECONCILE_SQL
 
 DEC38 = "decimal(38,4)"
@@ -35,14 +36,19 @@ def receipt_listing(receipt_headers: DataFrame, doc_type: str) -> DataFrame:
         "id", "inv_id", "date", "amount", "status")
 
 
-def bucket_tracker(progress_all: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+def tracked_lines(progress_all: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+    """Invoice lines and matched receipt lines of all four buckets, with their prices."""
     inv = progress_all.select("bucket", "seq", "line_no", "parent_id", "item_name",
-                              F.col("qty").alias("qty_total"), "qty_fulfilled", "status")
+                              F.col("qty").alias("qty_total"), "qty_fulfilled", "status", F.col("price").alias("unit_price"))
     rec = receipt_lines.select("bucket", "seq", "line_no", "parent_id", "item_name", "qty_total",
-                               F.col("qty_fulfilled").cast(DEC38), "status")
+                               F.col("qty_fulfilled").cast(DEC38), "status", "unit_price")
     return inv.unionByName(rec)
 
 
+def bucket_tracker(progress_all: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+    return tracked_lines(progress_all, receipt_lines).drop("unit_price")
+
+
 def item_fulfillment(progress: DataFrame) -> DataFrame:
     return progress.groupBy("item_name").agg(
         F.sum("qty_total").cast(DEC38).alias("total"),
@@ -226,6 +232,46 @@ def entity_name_variants(registry: DataFrame, log: DataFrame) -> DataFrame:
     return v.join(per, "folded_name", "inner").select("folded_name", "variants", "names", "scans")
 
 
+def counterparty_name_merge(scores: DataFrame) -> DataFrame:
+    """Merit per counterparty once names that differ only in case, spacing or Unicode form are one.
+
+    The starting merit counts once; changes add up over all exact names.
+    """
+    start = F.lit(policy.START_MERIT).cast("bigint")
+    return scores.groupBy(names.folded_name(F.col("name")).alias("folded_name")).agg(
+        F.min("entity_id").alias("entity_id"), F.count(F.lit(1)).alias("variants"),
+        (start + F.sum(F.col("merit") - start)).alias("merit"))
+
+
+def stale_open_lines(exposure_lines: DataFrame, log: DataFrame, as_of: datetime.date, days: int) -> DataFrame:
+    """Open receivable lines whose invoice was processed more than ``days`` days before ``as_of``."""
+    opened = log.filter("stored").select("seq", "entity_id", "entity_name", F.to_date("processed_at").alias("opened_on"))
+    aged = exposure_lines.join(opened, "seq").withColumn("age_days", F.datediff(F.lit(as_of), "opened_on"))
+    return aged.filter(F.col("age_days") > days).select(
+        "seq", "line_no", "parent_id", "entity_id", "entity_name", "item_name", "opened_on", "age_days", "exposure")
+
+
+def double_billing(log: DataFrame) -> DataFrame:
+    """Groups of invoices that bill one party for the same items under different ids.
+
+    Party and item names are compared in folded form, items in any order; dates and stated
+    totals do not matter.  ``excess`` is what paying all of a group costs beyond one invoice.
+    """
+    lines = document_lines(log, policy.INVOICE_TYPES)
+    plain = lines.select(F.explode(F.array("entity_name", "item_name")).alias("name")).filter("name IS NOT NULL").distinct()
+    folded = plain.withColumn("folded", names.folded_name(F.col("name")))
+    parties = folded.select(F.col("name").alias("entity_name"), F.col("folded").alias("folded_name"))
+    items = folded.select(F.col("name").alias("item_name"), F.col("folded").alias("folded_item"))
+    bills = lines.join(items, "item_name", "left").groupBy("seq", "doc_type", "parent_id", "entity_name").agg(
+        F.sort_array(F.collect_list(F.struct("folded_item", "qty", "price"))).alias("items"),
+        F.sum(F.col("qty") * F.col("price")).cast("decimal(38,8)").alias("amount"))
+    return bills.join(parties, "entity_name").groupBy("doc_type", "folded_name", "items").agg(
+        F.min("seq").alias("first_seq"), F.array_sort(F.collect_list("parent_id")).alias("ids"),
+        F.count(F.lit(1)).alias("invoices"), F.max("amount").alias("amount")).filter("invoices > 1").select(
+        "first_seq", "doc_type", "folded_name", "ids", "invoices", "amount",
+        (F.col("amount") * (F.col("invoices") - 1).cast("decimal(19,0)")).cast("decimal(38,8)").alias("excess"))
+
+
 def item_name_variants(open_lines: DataFrame, matches: DataFrame) -> DataFrame:
     inv_counts = open_lines.filter(F.col("item_name").isNotNull()).groupBy("item_name").agg(
         F.count(F.lit(1)).alias("_inv"))

@@ -1,31 +1,65 @@
 """Batch jobs that persist ledger tables.
 
-Each job writes into a fresh folder under the session's checkpoint folder
-(``spark.checkpoint.dir``, shared storage on a cluster), reads its result back
-with a declared schema and returns it.  Expensive shared inputs (the document
-log and the match results) are checkpointed first, so a lost executor
-recomputes from a reliable copy instead of from the raw responses.
+The results of an input folder live in its *home*, a folder of the session's warehouse
+(``spark.sql.warehouse.dir``).  Each job has a folder there; a run writes a new version
+into it and makes that the current one when it is complete (``store.read_current`` finds
+it), so a later run replaces an earlier one and nobody reads half-written tables.  Merit
+events go to one audit trail that all jobs add to.  Expensive shared inputs (the document
+log and the match results) are checkpointed first, so a lost executor recomputes from a
+reliable copy instead of from the raw responses.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
-from tallyframe.operators import ingest, merit, pricing, settlement
+from tallyframe.operators import ingest, merit, pricing, reconcile, settlement
 from tallyframe.plans.ledger import Ledger, table_path
-from tallyframe.session import checkpoint_root, ship_package
-from tallyframe.sources import payloads, store
+from tallyframe.session import ship_package
+from tallyframe.sources import store
 
 DEC38 = "decimal(38,4)"
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def home(spark: SparkSession, folder: str) -> str:
+    """Where jobs over an input folder keep their results."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyframe/{name}"
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str, job: str) -> Iterator[str]:
+    """A folder for the tables of one run, current once the block ends without an error."""
+    root = f"{home(spark, folder)}/{job}"
+    version = store.new_version(root)
+    yield version
+    store.write_current(spark, root, version)
+
+
+def append_events(spark: SparkSession, events: DataFrame, folder: str) -> None:
+    """Add merit events to the audit trail of ``folder``; those already there are left out.
+
+    An event is known by its ``(seq, step, line_no)``, so a repeated job charges nobody twice.
+    Jobs that add to the same trail must not run at the same time.
+    """
+    root = home(spark, folder)
+    try:
+        known = store.read_table(spark, root, "merit_audit_trail").select("seq", "step", "line_no")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        same = reduce(Column.__and__, [events[c].eqNullSafe(known[c]) for c in known.columns])
+        events = events.join(known, same, "left_anti")
+    store.write_table(events, root, "merit_audit_trail", mode="append")
 
 
 def _ledger(spark: SparkSession, folder: str) -> Ledger:
@@ -66,8 +100,8 @@ def write_ingest(led: Ledger, out: str) -> dict[str, str]:
 def document_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Classify, route and deduplicate every response; persist quarantine, log, headers and lines."""
     led = _ledger(spark, folder)
-    out = run_folder(spark, "ingest")
-    paths = write_ingest(led, out)
+    with new_version(spark, folder, "ingest") as out:
+        paths = write_ingest(led, out)
     log = spark.read.parquet(paths["document_log"])
     quarantined = spark.read.parquet(paths["quarantine"])
     # Parsed rows come from the written log; the rest from the written quarantine.
@@ -84,20 +118,18 @@ def document_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def merit_update_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every counterparty; write the entity master and append events to the audit trail."""
     led = _ledger(spark, folder).materialize(merit=True)
-    out = run_folder(spark, "merit")
-    store.write_table(led.events, out, "merit_audit_trail", mode="append")
-    scores = led.scores
-    store.write_table(scores.withColumnRenamed("entity_id", "id"), out, "entity_master")
+    append_events(spark, led.events, folder)
+    with new_version(spark, folder, "merit") as out:
+        store.write_table(led.scores.withColumnRenamed("entity_id", "id"), out, "entity_master")
     return store.read_table(spark, out, "entity_master").withColumnRenamed("id", "entity_id")
 
 
 def price_fairness_job(spark: SparkSession, folder: str) -> DataFrame:
     """Judge repeat prices; append a price penalty event per unfair price to the audit trail."""
     led = _ledger(spark, folder)
-    out = run_folder(spark, "pricing")
-    fairness = _read_back(spark, led.fairness, f"{out}/price_fairness")
-    events = merit.price_events(pricing.price_penalty(fairness))
-    store.write_table(events, out, "merit_audit_trail", mode="append")
+    with new_version(spark, folder, "pricing") as out:
+        fairness = _read_back(spark, led.fairness, f"{out}/price_fairness")
+    append_events(spark, merit.price_events(pricing.price_penalty(fairness)), folder)
     return fairness.select(*pricing.FAIRNESS_COLUMNS)
 
 
@@ -108,30 +140,21 @@ def targeted_settlement_job(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     dues = spark.read.parquet(table_path(folder, "due_items"))
     pays = spark.read.parquet(table_path(folder, "settlements"))
-    out = run_folder(spark, "settlement")
-    settlement.unmatched_payments(dues, pays).write.mode("overwrite").parquet(f"{out}/unmatched_payments")
-    return _read_back(spark, settlement.targeted_settlement(dues, pays), f"{out}/due_items")
+    with new_version(spark, folder, "settlement") as out:
+        settlement.unmatched_payments(dues, pays).write.mode("overwrite").parquet(f"{out}/unmatched_payments")
+        return _read_back(spark, settlement.targeted_settlement(dues, pays), f"{out}/due_items")
 
 
 # reconciliation ---------------------------------------------------------------------------
 
 def write_reconciliation(led: Ledger, out: str) -> None:
     """Bucket tables after matching, receipt headers, orphans and invoice headers with status."""
-    tracker = led.bucket_tracker
     for bucket in (policy.BUCKET_PAYABLE_INVOICE, policy.BUCKET_RECEIVABLE_INVOICE,
                    policy.BUCKET_PAYABLE_RECEIPT, policy.BUCKET_RECEIVABLE_RECEIPT):
-        lines = tracker.filter(F.col("bucket") == F.lit(bucket))
-        if bucket in (policy.BUCKET_PAYABLE_INVOICE, policy.BUCKET_RECEIVABLE_INVOICE):
-            prices = led.open_lines.select("seq", "line_no", "unit_price")
-            lines = lines.join(prices, ["seq", "line_no"], "left")
-        else:
-            prices = led.receipt_lines.select("seq", "line_no", "unit_price", F.col("bucket").alias("_b"))
-            lines = lines.join(prices.filter(F.col("_b") == F.lit(bucket)).drop("_b"), ["seq", "line_no"], "left")
-        store.write_table(lines, out, bucket)
+        store.write_table(led.tracked_lines.filter(F.col("bucket") == F.lit(bucket)), out, bucket)
     rh = led.receipt_headers
     for t in policy.RECEIPT_TYPES:
         store.write_table(rh.filter(F.col("doc_type") == F.lit(t)), out, t)
-    from tallyframe.operators import reconcile
     reconcile.orphan_receipts(led.matches).write.mode("overwrite").parquet(f"{out}/orphan_receipts")
     status = led.invoice_status.select("doc_type", "id", "status")
     heads = _items_json(led.headers.drop("status")).join(status, ["doc_type", "id"], "inner")
@@ -142,10 +165,10 @@ def write_reconciliation(led: Ledger, out: str) -> None:
 def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     """Match all receipts on both sides, persist the results and report every invoice's status."""
     led = _ledger(spark, folder).materialize()
-    out = run_folder(spark, "reconcile")
-    status = _read_back(spark, led.invoice_status, f"{out}/invoice_status")
-    led.__dict__["invoice_status"] = status
-    write_reconciliation(led, out)
+    with new_version(spark, folder, "reconcile") as out:
+        status = _read_back(spark, led.invoice_status, f"{out}/invoice_status")
+        led.__dict__["invoice_status"] = status
+        write_reconciliation(led, out)
     return status
 
 
@@ -155,32 +178,28 @@ def build_tables(led: Ledger) -> dict[str, DataFrame]:
     """The eleven ledger tables as DataFrames."""
     status = led.invoice_status.select("doc_type", "id", "status")
     heads = _items_json(led.headers.drop("status")).join(status, ["doc_type", "id"], "inner")
-    tracker = led.bucket_tracker
-    prices = led.open_lines.select("seq", "line_no", "unit_price").unionByName(
-        led.receipt_lines.select("seq", "line_no", "unit_price"))
-    tracker = tracker.join(prices, ["seq", "line_no"], "left")
     tables = {t: heads.filter(F.col("doc_type") == F.lit(t)) for t in policy.INVOICE_TYPES}
     tables.update({t: led.receipt_headers.filter(F.col("doc_type") == F.lit(t))
                    for t in policy.RECEIPT_TYPES})
     for b in (policy.BUCKET_PAYABLE_INVOICE, policy.BUCKET_RECEIVABLE_INVOICE,
               policy.BUCKET_PAYABLE_RECEIPT, policy.BUCKET_RECEIVABLE_RECEIPT):
-        tables[b] = tracker.filter(F.col("bucket") == F.lit(b))
+        tables[b] = led.tracked_lines.filter(F.col("bucket") == F.lit(b))
     tables["entity_master"] = led.scores.withColumnRenamed("entity_id", "id")
     tables["merit_audit_trail"] = led.events
     tables["market_index"] = pricing.market_index(led.log)
     return tables
 
 
-def persist_ledger(spark: SparkSession, led: Ledger, root: str) -> str:
-    """Write a complete ledger version under ``root`` and make it current."""
-    version = store.new_version(root)
+def persist_ledger(spark: SparkSession, led: Ledger, root: str, version: str, documents: list[str]) -> DataFrame:
+    """Write a complete ledger into ``version``, make it current under ``root`` and count its rows.
+
+    ``documents`` lists the folders with the decoded responses it was made from.
+    """
     for name, df in build_tables(led).items():
         store.write_table(df, version, name)
-    ingest.quarantine(led.log).write.mode("overwrite").parquet(f"{version}/quarantine")
-    led.log.drop("items").write.mode("overwrite").parquet(f"{version}/document_log")
-    led.extractions.dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{version}/responses")
-    store.write_current(spark, root, version)
-    return version
+    ingest.quarantine(led.log).write.parquet(f"{version}/quarantine")
+    store.write_current(spark, root, version, documents)
+    return _counts(spark, list(register_views(spark, version).items()), "table_name")
 
 
 def register_views(spark: SparkSession, version: str) -> dict[str, DataFrame]:
@@ -193,40 +212,42 @@ def register_views(spark: SparkSession, version: str) -> dict[str, DataFrame]:
     return tables
 
 
-def ledger_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the whole ledger from all responses, persist its eleven tables, return row counts."""
+def ledger_root(spark: SparkSession, folder: str) -> str:
+    """Where ``ledger_build`` leaves the ledger of an input folder."""
+    return f"{home(spark, folder)}/ledger"
+
+
+def ledger_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build the whole ledger from all responses and persist it under ``root``, replacing an earlier one.
+
+    Returns the row count of each of its eleven tables, which are also registered as views.
+    """
     led = _ledger(spark, folder).materialize(merit=True)
-    root = run_folder(spark, "ledger")
-    version = persist_ledger(spark, led, root)
-    tables = register_views(spark, version)
-    return _counts(spark, list(tables.items()), "table_name")
+    root = root or ledger_root(spark, folder)
+    version = store.new_version(root)
+    led.documents.write.parquet(f"{version}/documents")
+    return persist_ledger(spark, led, root, version, [f"{version}/documents"])
 
 
 def ledger_append(spark: SparkSession, root: str, batch: DataFrame,
                   inflation_feed: DataFrame, merit_adjustments: DataFrame) -> DataFrame:
     """Merge a batch of responses into the ledger under ``root``; return row counts per table.
 
-    Responses whose ``seq`` is already in the ledger are ignored, so applying a
-    batch twice changes nothing.  Stored headers keep their first version
-    because the first-version rule runs over the whole response history.  Line
-    progress, statuses, merits and streaks are recomputed and written as a new
-    version; the previous version is read, never overwritten.
+    Only responses whose ``seq`` is new are added, so applying a batch twice changes
+    nothing, and a stored header keeps its first version.  The batch alone is decoded and
+    written beside the documents that are there.  Matches, statuses and merits follow from
+    all documents and are written as a new version; the earlier one stays as it is.
     """
     ship_package(spark)
-    current = store.read_current(spark, root)
-    if current is None:
-        history = batch.limit(0)
-    else:
-        history = spark.read.schema(payloads.EXTRACTIONS_SCHEMA).parquet(f"{current}/responses")
-    fresh = batch.dropDuplicates(["seq"]).join(history.select("seq"), "seq", "left_anti")
-    led = Ledger(spark, history.unionByName(fresh), inflation_feed, merit_adjustments).materialize(merit=True)
-    version = persist_ledger(spark, led, root)
-    tables = register_views(spark, version)
-    return _counts(spark, list(tables.items()), "table_name")
-
-
-def ledger_root(spark: SparkSession) -> str:
-    return run_folder(spark, "ledger")
+    pointer = store.read_pointer(spark, root)
+    if pointer is None:
+        raise ValueError(f"there is no ledger under {root}; build one first")
+    version = store.new_version(root)
+    known = spark.read.parquet(*pointer["documents"])
+    ingest.only_new(ingest.documents(batch), known).write.parquet(f"{version}/documents")
+    documents = [*pointer["documents"], f"{version}/documents"]
+    led = Ledger(spark, None, inflation_feed, merit_adjustments, documents=spark.read.parquet(*documents))
+    return persist_ledger(spark, led.materialize(merit=True), root, version, documents)
 
 
 # dashboard --------------------------------------------------------------------------------
@@ -234,17 +255,13 @@ def ledger_root(spark: SparkSession) -> str:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and persist the ten dashboard reports; return rows written per report."""
     led = _ledger(spark, folder).materialize(merit=True)
-    out = run_folder(spark, "dashboard")
-    written = []
-    for name, df in led.dashboard().items():
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.schema(df.schema).parquet(path)))
+    with new_version(spark, folder, "dashboard") as out:
+        written = [(name, _read_back(spark, df, f"{out}/{name}")) for name, df in led.dashboard().items()]
     return _counts(spark, written, "report")
 
 
 def ledger_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset and persist the eleven ledger tables in a fresh location; return row counts.
+    """Reset and persist the eleven ledger tables; return row counts.
 
     Each table is written with its declared schema and defaults, read back with
     that schema and registered as a view.

@@ -10,6 +10,7 @@ is cut at a reliable checkpoint.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,21 @@ ADJUSTMENT_SCHEMA = T.StructType([
 ])
 
 
+#: Counts changes to the columns or meaning of the shared tables.
+LAYOUT = 2
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 class Ledger:
-    def __init__(self, spark: SparkSession, extractions: DataFrame,
+    def __init__(self, spark: SparkSession, extractions: DataFrame | None,
                  inflation_feed: DataFrame | None = None,
                  merit_adjustments: DataFrame | None = None,
-                 bucket_width: int | None = None):
+                 bucket_width: int | None = None,
+                 documents: DataFrame | None = None):
+        """``documents``, the decoded responses in a written table, may stand in for ``extractions``."""
         self.spark = spark
         self.extractions = extractions
         self.inflation_feed = inflation_feed if inflation_feed is not None else \
@@ -47,15 +54,17 @@ class Ledger:
         self.merit_adjustments = merit_adjustments if merit_adjustments is not None else \
             spark.createDataFrame([], ADJUSTMENT_SCHEMA)
         self.bucket_width = bucket_width
+        if documents is not None:
+            self.documents = documents
         self.fingerprint: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Ledger":
         """Read the three inputs from ``<folder>/<table>.parquet``.
 
-        The ledger is fingerprinted by its input files (paths, sizes and
-        modification times) and parameters, so the shared tables it writes are
-        reused by later jobs over the same, unchanged inputs.
+        The ledger is fingerprinted by its input tables (see ``_fingerprint``) and
+        parameters, so the shared tables it writes are reused by later jobs over the
+        same, unchanged inputs.
         """
         paths = [table_path(folder, t) for t in ("extractions", "inflation_feed", "merit_adjustments")]
         led = cls(spark,
@@ -74,8 +83,8 @@ class Ledger:
             _ = self.streaks, self.fairness, self.events
         return self
 
-    def _checkpoint(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a Parquet table in ``spark.checkpoint.dir`` and read it back.
+    def _checkpoint(self, make: Callable[[], DataFrame], name: str) -> DataFrame:
+        """Write what ``make`` returns as a Parquet table in ``spark.checkpoint.dir`` and read it back.
 
         The document log and the match results feed most reports.  Writing them
         once cuts the lineage (a lost executor re-reads the table instead of
@@ -86,19 +95,23 @@ class Ledger:
         root = checkpoint_root(self.spark).rstrip("/")
         if self.fingerprint is None:
             path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
-            df.write.parquet(path)
-            return self.spark.read.schema(df.schema).parquet(path)
+            make().write.parquet(path)
+            return self.spark.read.parquet(path)
         path = f"{root}/tables/{name}-{self.fingerprint}"
         if not _exists(self.spark, f"{path}/_SUCCESS"):
             staging = f"{root}/tables/_staging-{name}-{uuid.uuid4().hex}"
-            df.write.parquet(staging)
+            make().write.parquet(staging)
             _publish(self.spark, staging, path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.parquet(path)
 
     # ingest
+    @cached_property
+    def documents(self) -> DataFrame:
+        return self._checkpoint(lambda: ingest.documents(self.extractions), "documents")
+
     @cached_property
     def log(self) -> DataFrame:
-        return self._checkpoint(ingest.document_log(self.extractions), "document_log")
+        return self._checkpoint(lambda: ingest.with_entity_ids(self.documents), "document_log")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -111,7 +124,7 @@ class Ledger:
     # reconciliation
     @cached_property
     def matches(self) -> DataFrame:
-        return self._checkpoint(reconcile.reconcile_both(self.log), "matches")
+        return self._checkpoint(lambda: reconcile.reconcile_both(self.log), "matches")
 
     @cached_property
     def progress(self) -> DataFrame:
@@ -143,7 +156,7 @@ class Ledger:
 
     @cached_property
     def streaks(self) -> DataFrame:
-        return self._checkpoint(merit.error_streak(self.log, self.bucket_width), "error_streak")
+        return self._checkpoint(lambda: merit.error_streak(self.log, self.bucket_width), "error_streak")
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -151,7 +164,7 @@ class Ledger:
 
     @cached_property
     def fairness(self) -> DataFrame:
-        return self._checkpoint(pricing.price_fairness(self.log, self.rates, self.bucket_width),
+        return self._checkpoint(lambda: pricing.price_fairness(self.log, self.rates, self.bucket_width),
                                 "price_fairness")
 
     @cached_property
@@ -160,7 +173,7 @@ class Ledger:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._checkpoint(merit.merit_events(self.log, self.streaks, self.penalties,
+        return self._checkpoint(lambda: merit.merit_events(self.log, self.streaks, self.penalties,
                                                    self.merit_adjustments, self.registry),
                                 "merit_events")
 
@@ -187,6 +200,10 @@ class Ledger:
     def bucket_tracker(self) -> DataFrame:
         return reports.bucket_tracker(self.progress_all, self.receipt_lines)
 
+    @cached_property
+    def tracked_lines(self) -> DataFrame:
+        return reports.tracked_lines(self.progress_all, self.receipt_lines)
+
     @cached_property
     def item_fulfillment(self) -> DataFrame:
         return reports.item_fulfillment(self.progress)
@@ -241,11 +258,12 @@ def _fingerprint(spark: SparkSession, paths: list[str], params: str) -> str:
     """Hash of each input's size, file count and modification time plus parameters.
 
     One content summary and one status call per table, however many files it
-    holds, so fingerprinting stays cheap on inputs of many files.
+    holds, so fingerprinting stays cheap on inputs of many files.  A file replaced by one
+    of equal size deeper in a table's folder goes unnoticed.
     """
     import hashlib
 
-    h = hashlib.sha256(params.encode())
+    h = hashlib.sha256(f"{LAYOUT}:{params}".encode())
     for path in paths:
         p, fs = _fs(spark, path)
         if not fs.exists(p):

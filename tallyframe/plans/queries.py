@@ -352,3 +352,20 @@ def merit_balance(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_status(spark: SparkSession, folder: str) -> DataFrame:
     """Roll-up status of every stored invoice after matching."""
     return _ledger(spark, folder).invoice_status
+
+
+def counterparty_name_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merit per counterparty, over all spellings of its name."""
+    return reports.counterparty_name_merge(_ledger(spark, folder).scores)
+
+
+def stale_open_lines(spark: SparkSession, folder: str, as_of: datetime.date = datetime.date(2026, 1, 1),
+                     days: int = 90) -> DataFrame:
+    """Money owed to us for longer than ``days`` days, line by line, for collection follow-up."""
+    led = _ledger(spark, folder)
+    return reports.stale_open_lines(led.exposure_lines, led.log, as_of, days)
+
+
+def double_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices that bill the same party for the same goods twice."""
+    return reports.double_billing(_ledger(spark, folder).log)

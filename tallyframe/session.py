@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
-                app_name: str = "tallyframe") -> SparkSession:
+                app_name: str = "tallyframe", warehouse: str | None = None) -> SparkSession:
     """Return a session configured for the ledger jobs.
 
     On a cluster, pass nothing and let spark-submit supply master, memory and
     partition counts.  Adaptive query execution stays on so that joins against
     small registries become broadcasts only when their measured size allows it,
     and skewed shuffle partitions (a dominant counterparty or item) are split.
+    Jobs keep their results in ``warehouse``, Spark's own default if not given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,8 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -27,6 +27,7 @@ def inflation_rate(feed: DataFrame) -> DataFrame:
     JSON number; strings, booleans, nulls, nested rates, arrays and error pages
     fall back to the default.
     """
+    P.accept_repeated_keys(feed.sparkSession)
     text = F.regexp_replace(F.col("body"), "\\A[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z", "")
     w = P.single_value(text)
     v = F.when(P.first_char(text) == F.lit("{"), F.try_variant_get(w, "$[0]", "variant"))

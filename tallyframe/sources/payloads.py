@@ -39,6 +39,7 @@ def decode(extractions: DataFrame) -> DataFrame:
     object with well-typed known fields, else ``parsed``.  Fields of rows that are
     not parsed are null.
     """
+    P.accept_repeated_keys(extractions.sparkSession)
     text = P.clean_text(F.col("payload"))
     df = extractions.select("seq", "source", "processed_at", "payload",
                             text.alias("_text"))
@@ -80,11 +81,9 @@ def decode(extractions: DataFrame) -> DataFrame:
     )
 
 
-def distinct_responses(extractions: DataFrame) -> DataFrame:
-    """One row per response: re-delivered copies share ``seq`` and all values."""
-    return extractions.dropDuplicates(["seq"])
-
-
 def payload_parse(extractions: DataFrame) -> DataFrame:
-    """The parsed log in the published column order, one row per distinct response."""
-    return decode(distinct_responses(extractions)).select(*PARSED_COLUMNS)
+    """The parsed log in the published column order, one row per distinct response.
+
+    Copies are dropped after decoding, so the raw text is never shuffled or sorted.
+    """
+    return decode(extractions).select(*PARSED_COLUMNS).dropDuplicates(["seq"])

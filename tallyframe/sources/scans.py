@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,19 +54,20 @@ def document_scan(spark: SparkSession, folder: str, archive_dir: str, output_dir
     scan to account for, so the folder is listed through the Hadoop FileSystem
     API (the same driver-side listing a file source performs; only names, sizes
     and times are read, never contents).  Files whose final extension, in any
-    case, is accepted are recorded and moved under ``archive_dir`` keeping their
-    relative path, so a rerun does not list them again; other files stay in
-    place.  The run's listing is appended to ``output_dir`` and returned.
+    case, is accepted are recorded and moved to a folder of this run under
+    ``archive_dir``, keeping their relative path, so a rerun does not list them again
+    and a path that is uploaded again replaces nothing; other files stay in place.
+    The run's listing is added to ``output_dir`` and returned.  A file that cannot be
+    moved raises OSError.
     """
-    import datetime
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     Path = jvm.org.apache.hadoop.fs.Path
     root = Path(folder)
     fs = root.getFileSystem(conf)
     prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
-    archive = Path(archive_dir)
+    run = uuid.uuid4().hex
+    archive, output = Path(archive_dir, f"run={run}"), f"{output_dir.rstrip('/')}/run={run}"
     rows = []
     if fs.exists(root):
         it = fs.listFiles(root, True)
@@ -79,13 +82,13 @@ def document_scan(spark: SparkSession, folder: str, archive_dir: str, output_dir
                          datetime.datetime.fromtimestamp(st.getModificationTime() / 1000.0,
                                                          tz=datetime.timezone.utc)))
     listing = spark.createDataFrame(rows, LISTING_OUT)
-    listing.write.mode("append").parquet(output_dir)
+    listing.write.parquet(output)
     for rel, _ext, _len, _t in rows:
         target = Path(archive, rel)
         fs.mkdirs(target.getParent())
-        fs.rename(Path(prefix + rel), target)
-    return spark.read.schema(LISTING_OUT).parquet(output_dir).join(
-        listing.select("path"), "path", "left_semi")
+        if not fs.rename(Path(prefix + rel), target):
+            raise OSError(f"could not move {prefix}{rel} to {target.toString()}")
+    return spark.read.schema(LISTING_OUT).parquet(output)
 
 
 def scan_extraction_gaps(listing: DataFrame, extractions: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
 DEC = T.DecimalType(18, 4)
@@ -55,6 +56,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 LEDGER_TABLES = list(TABLE_SCHEMAS)
+POINTER = "version string, documents array<string>, written_at long"
 
 
 def new_version(root: str) -> str:
@@ -73,21 +75,27 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}")
 
 
-def write_current(spark: SparkSession, root: str, version: str) -> None:
-    """Point readers at ``version`` once it is complete.
+def write_current(spark: SparkSession, root: str, version: str, documents: Sequence[str] = ()) -> None:
+    """Point readers at ``version`` once it is complete, and at the folders that hold its decoded documents.
 
     Pointers are only added and the latest counts, so a crash here leaves the ledger before it.
     """
-    spark.createDataFrame([(version, time.time_ns())], "version string, written_at long").coalesce(1) \
+    spark.createDataFrame([(version, list(documents), time.time_ns())], POINTER).coalesce(1) \
         .write.mode("append").parquet(f"{root.rstrip('/')}/current")
 
 
-def read_current(spark: SparkSession, root: str) -> str | None:
-    """The current version, or None if no ledger was ever written; an unreadable pointer raises."""
+def read_pointer(spark: SparkSession, root: str) -> Row | None:
+    """The latest ``(version, documents)``, or None if no ledger was ever written; an unreadable pointer raises."""
     try:
-        pointers = spark.read.parquet(f"{root.rstrip('/')}/current")
+        pointers = spark.read.schema(POINTER).parquet(f"{root.rstrip('/')}/current")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return pointers.agg(F.max_by("version", "written_at")).first()[0]
+    return pointers.agg(F.max_by(F.struct("version", "documents"), "written_at")).first()[0]
+
+
+def read_current(spark: SparkSession, root: str) -> str | None:
+    """The folder of the current version, or None if no ledger was ever written."""
+    pointer = read_pointer(spark, root)
+    return pointer and pointer["version"]

@@ -91,7 +91,7 @@ class LedgerStream:
     # ingest ------------------------------------------------------------------------------
     def _ingest(self, rows: DataFrame, n: int) -> DataFrame:
         spark, root = self.spark, self.root
-        log = ingest.document_log(rows)
+        log = ingest.with_entity_ids(ingest.documents(rows))
         seen = S.read_output(spark, root, "keys", KEYS, before=n).select(
             "doc_type", "doc_id", F.lit(True).alias("_seen"))
         known = S.read_output(spark, root, "registry", REGISTRY, before=n).select(
