@@ -1,8 +1,9 @@
 """Find passages of benchmark items in training texts, edited copies included.
 
-A few rare word trigrams of every item are its seeds.  Where a text holds a seed, the
-surroundings are aligned with the item word by word (Smith-Waterman), which allows for
-changed, missing and added words.  The score is the share of the best possible one.
+Every word trigram of an item is a seed.  Where a text holds a seed, the surroundings are
+aligned with the item word by word (Smith-Waterman), which allows for changed, missing and
+added words.  The score is the share of the best possible one.  A copy is found as long as
+three words in a row are intact anywhere in it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -21,8 +21,6 @@ from tallyframe.llm.text_arrays import joined, window_names, word_bounds, word_n
 from tallyframe.session import ship_package
 
 SEED_WORDS = 3
-#: Of so many neighbouring trigrams of an item, the rarest is a seed.
-STRETCH = 3
 MATCH, CHANGE, GAP = 2, 1, 1
 LEAST_SCORE = 0.5
 #: Items looked for in one pass over the texts; more take more passes.
@@ -37,7 +35,6 @@ class Items(NamedTuple):
     words: list[np.ndarray]
     seeds: np.ndarray  # names of seeds, in order
     item: np.ndarray  # the item of each seed
-    place: np.ndarray  # its word there
 
 
 def _words(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -48,50 +45,27 @@ def _words(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield from np.split(word_names(plain, begin, end), np.searchsorted(begin, text_starts[1:-1]))
 
 
-def _all_seeds(ids: list, texts: list[str]) -> Items:
+def _with_seeds(ids: list, texts: list[str]) -> Items:
     words = list(_words(texts))
     trigrams = [window_names(w, SEED_WORDS) for w in words]
     seeds = np.concatenate([*trigrams, np.empty(0, np.uint64)])
     item = np.repeat(np.arange(len(ids)), [len(t) for t in trigrams])
-    place = np.concatenate([*[np.arange(len(t)) for t in trigrams], np.empty(0, np.int64)]).astype(np.int64)
     order = np.argsort(seeds, kind="stable")
-    return Items(ids, words, seeds[order], item[order], place[order])
-
-
-def _rarest(docs: DataFrame, text_col: str, items: Items) -> Items:
-    """Keep the rarest trigram of every stretch, by occurrences in all texts."""
-    different = np.unique(items.seeds)
-    shared = docs.sparkSession.sparkContext.broadcast(different)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for words in _words(list(batch["text"])):
-                at = _places(shared.value, window_names(words, SEED_WORDS))[1]
-                found += np.bincount(at, minlength=len(found))
-        used = np.flatnonzero(found)
-        yield pd.DataFrame({"seed": used, "n": found[used]})
-
-    counts = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "seed long, n long")
-              .groupBy("seed").agg(F.sum("n").alias("n")).toArrow())  # at most the items' trigrams
-    often = np.zeros(len(different), np.int64)
-    often[counts["seed"].to_numpy()] = counts["n"].to_numpy()
-    often = often[np.searchsorted(different, items.seeds)]
-    order = np.lexsort([items.place, often, items.place // STRETCH, items.item])
-    stretch = np.stack([items.item[order], items.place[order] // STRETCH])
-    first = np.ones(len(order), bool)
-    first[1:] = (stretch[:, 1:] != stretch[:, :-1]).any(0)
-    kept = np.sort(order[first])
-    return Items(items.ids, items.words, items.seeds[kept], items.item[kept], items.place[kept])
-
-
-def _places(ordered: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``names`` holds entries of ``ordered``, and the first equal entry there."""
-    if not len(ordered):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    at = np.minimum(np.searchsorted(ordered, names), len(ordered) - 1)
-    found = np.flatnonzero(ordered[at] == names)
-    return found, at[found]
+    return Items(ids, words, seeds[order], item[order])
+
+
+def _equal(ordered: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of equal entries: places in ``names`` and in ``ordered``."""
+    first = np.searchsorted(ordered, names)
+    several = np.searchsorted(ordered, names, "right") - first
+    at = np.repeat(np.arange(len(names)), several)
+    return at, np.arange(len(at)) + np.repeat(first - np.cumsum(several) + several, several)
+
+
+def _held(targets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
+    """The share of each target's words that occur in ``words``; no alignment scores more."""
+    sizes = np.array([len(t) for t in targets])
+    return np.add.reduceat(np.isin(np.concatenate(targets), words), np.cumsum(sizes) - sizes, dtype=np.int64) / sizes
 
 
 def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
@@ -110,19 +84,26 @@ def alignment(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
 
 def _leaks(words: np.ndarray, items: Items, least_score: float) -> list[dict]:
     """The best passage per item that scores enough."""
-    at, first = _places(items.seeds, window_names(words, SEED_WORDS))
-    if not len(at):
+    trigrams = window_names(words, SEED_WORDS)
+    if not len(items.seeds) or not len(trigrams):
+        return []
+    hits = np.flatnonzero(items.seeds[np.minimum(np.searchsorted(items.seeds, trigrams), len(items.seeds) - 1)] == trigrams)
+    if not len(hits):
         return []
-    several = np.searchsorted(items.seeds, items.seeds[first], "right") - first
-    seed = np.repeat(first, several) + np.arange(several.sum()) - np.repeat(np.cumsum(several) - several, several)
-    item, begin = items.item[seed], np.repeat(at, several) - items.place[seed]
-    found = []
-    for one in np.unique(item):
-        own, target = np.unique(begin[item == one]), items.words[one]
-        slack = len(target) // 2 + 1
+    near = np.unique(items.item[_equal(items.seeds, np.unique(trigrams[hits]))[1]])
+    near = near[_held([items.words[one] for one in near], words) >= least_score]
+    hits = hits[np.argsort(trigrams[hits], kind="stable")]
+    ordered, found = trigrams[hits], []
+    for one in near:
+        target = items.words[one]
+        place, at = _equal(ordered, window_names(target, SEED_WORDS))
+        own = np.unique(hits[at] - place)
+        slack = int(MATCH * len(target) * (1 - least_score) / GAP) + 1  # more added words cost too much
         best = (0.0, 0, 0)
         for part in np.split(own, np.flatnonzero(np.diff(own) > slack) + 1):
             low, high = max(0, int(part[0]) - slack), min(len(words), int(part[-1]) + len(target) + slack)
+            if _held([target], words[low:high])[0] < least_score:
+                continue
             score, end = alignment(target, words[low:high])
             best = max(best, (score, low + end, max(low, low + end - len(target))))
         if best[0] >= least_score:
@@ -144,8 +125,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(ArrayType(leak)))
     lines = benchmark.select(item_id_col, item_text_col).dropna(subset=[item_text_col]).toLocalIterator()
     while block := [row for row, _ in zip(lines, range(ITEMS_AT_ONCE))]:
-        items = _rarest(docs, text_col, _all_seeds([r[0] for r in block], [r[1] for r in block]))
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+        shared = docs.sparkSession.sparkContext.broadcast(_with_seeds([r[0] for r in block], [r[1] for r in block]))
         added = StructType([StructField("leaks of a block", ArrayType(leak))])
         out = with_text_columns(
             out.withColumn("text to search", F.col(f"`{text_col}`")), "text to search", added,

@@ -51,3 +51,15 @@ def test_copies_are_found_and_clean_texts_left_alone(spark, monkeypatch, at_once
     assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == expected
     assert all(len(r.leaks) == 0 for r in d.with_leaks(docs, bench.limit(0)).collect())
     assert d.with_leaks(docs.limit(0), bench).collect() == []
+
+
+def test_copies_with_every_fifth_word_changed_are_found(spark):
+    rng = random.Random(5)
+    items = [rng.choices([f"w{i}" for i in range(3000)], k=40) for _ in range(30)]
+    edited = [" ".join("changed" if k % 5 == i % 5 else w for k, w in enumerate(t)) for i, t in enumerate(items)]
+    exact = [" ".join(t) for t in items]
+    bench = spark.createDataFrame(list(enumerate(exact)), "item_id long, text string")
+    for texts in (edited, edited + exact):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {(r.doc_id, x.item_id) for r in d.with_leaks(docs, bench).collect() for x in r.leaks}
+        assert found == {(i, i % 30) for i in range(len(texts))}
