@@ -19,13 +19,24 @@ from tallyframe.llm.rows import with_text_columns
 from tallyframe.llm.storage import new_folder, table
 from tallyframe.session import ship_package
 
-RULES_VERSION = "1"
+RULES_VERSION = "2"
+#: What stands between the lines of a key, in quoted or escaped texts too.
+_MARK = r"""(?:\\[nrt]|[\s"'`+>\#*|,;])"""
+#: A PEM key up to its END line.  Where that is missing, its header lines and base64 lines count; a
+#: short line is the last.
+_PRIVATE_KEY = re.compile(r"""
+    -----BEGIN\ ([A-Z\ ]*)PRIVATE\ KEY-----
+    (?: (?:(?!-----)[\s\S])*+ -----END\ \1PRIVATE\ KEY-----
+      | (?: MARK*+ (?:Proc-Type|DEK-Info):\ *[^\s\\]++ (?:\s*\n(?=\s*\n))?+ )*+
+        (?: MARK*+ [A-Za-z0-9+/]{40,}+ ={0,2}+ )*+
+        (?: (?![\ \t\r]*\n[\ \t\r]*\n) MARK++ [A-Za-z0-9+/]++ (?: =++ | (?=["',;\ \t]*+(?:[\r\n\\]|\Z)) ) )?+
+    )""".replace("MARK", _MARK), re.A | re.X)
 #: Kinds in the order of spans with the same start: pattern, group whose length counts, least length.
 RULES: dict[str, tuple[re.Pattern, int, int]] = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"), 0, 1),
+    "private_key": (_PRIVATE_KEY, 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+import pytest
+
 from tallyframe.llm import secret_scan as ss
 from tallyframe.llm.storage import new_folder
 
@@ -46,6 +48,27 @@ def test_redaction_and_empty_table(spark):
     assert ss.scan_versions(docs.limit(0), new_folder(spark, "ledger")).collect() == []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", " ", "\n    ", '\\n"\n+ "', "\n> "])
+@pytest.mark.parametrize("head", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]])
+def test_private_keys_are_covered_to_their_end(line_end, head):
+    # made up for the test: no real key
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [begin, *head, "MIIE" + "aB3/" * 15, "+x/Y" * 16, "Zm9v+w=="]
+    whole, cut = line_end.join([*lines, end]), line_end.join(lines)
+    for key in (whole, cut):
+        text = f"é before {key}\n\nIt goes on here. {key}"
+        spans = [s for s in ss.secret_spans(text) if s["kind"] == "private_key"]
+        assert [text[s["start"]:s["end"]] for s in spans] == [key, key]
+        assert ss._replace(text, ss.secret_spans(text)) == "é before [private_key]\n\nIt goes on here. [private_key]"
+
+
+def test_a_private_key_line_alone_takes_no_prose():
+    begin = "-----BEGIN PRIVATE KEY-----"
+    for rest in ("", " is the first line of a key.", "\nThe file starts so.", "`, then base64 follows", "\n-----BEGIN CERTIFICATE-----",
+                 " так начинается\nключ Python\n", "\n\nRegards\n"):
+        assert ss.secret_spans(begin + rest) == [{"kind": "private_key", "start": 0, "end": len(begin)}]
+
+
 def test_report_over_documents(spark, data_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").collect()}
     rows = ss.document_secrets(spark, f"{data_dir}/sf0.01").collect()
