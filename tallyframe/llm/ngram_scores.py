@@ -1,10 +1,13 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are word bigram models of matched size over one shared vocabulary of hashed words, smoothed
+Both models are word bigram models of matched size over one shared vocabulary, smoothed
 with the unigrams.  A document scores the mean over its words of the target's loss minus
-the background's: the lower, the more it reads like the target.  Counts cover every
-document; only the number of vocabulary and bigram entries is fixed, so that the finished
-tables have a known size and can be sent to all tasks.
+the background's: the lower, the more it reads like the target.
+
+Every word and bigram is counted under its own 64-bit name, in Spark tables that grow with
+the texts.  Texts are kept in blocks of a few megabytes.  A block sends each of its names
+once, with its counts, and gets back the totals of those that are known, so even a word
+that all texts hold makes no more rows than there are blocks.
 """
 
 from __future__ import annotations
@@ -13,88 +16,136 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tallyframe.llm.rows import with_text_columns
-from tallyframe.llm.storage import table
+from tallyframe.llm.storage import stored, table
 from tallyframe.llm.text_arrays import joined, mix, word_bounds, word_names
 from tallyframe.session import ship_package
 
-WORD_BITS, PAIR_BITS = 16, 20
+#: Unseen words have the share of 2^16 occurrences together.
+WORD_BITS = 16
+#: Bytes of text in a block.
+BLOCK = 1 << 23
 #: Weight of a seen bigram against its word's overall share, in observations of the word before.
 BACKOFF = 5.0
 #: Occurrences in the background that make a word or bigram known.
 LEAST_SEEN = 20
+#: Kinds of counts: all words of a block together, one word, one bigram.
+ALL, WORD, PAIR = range(3)
+ADDED = StructType([StructField("n_scored", LongType()), StructField("loss_difference", DoubleType())])
 
 
 class MatchedCounts(NamedTuple):
-    """Word and bigram counts per entry of the shared vocabulary, for texts of equal total length."""
+    """Word and bigram counts of the shared vocabulary, for texts of equal total length."""
     target: tuple[np.ndarray, np.ndarray]
     background: tuple[np.ndarray, np.ndarray]
 
 
-def matched(target: tuple[np.ndarray, np.ndarray], background: tuple[np.ndarray, np.ndarray]) -> MatchedCounts:
+def matched(target: tuple[np.ndarray, np.ndarray], background: tuple[np.ndarray, np.ndarray],
+            sizes: tuple[int, int] | None = None, least_seen: int | None = None) -> MatchedCounts:
     """Share the vocabulary and the size between both models.
 
-    What the background holds fewer than ``LEAST_SEEN`` times is unknown to both: a document
-    would otherwise be recognised by the rare words it brought in itself.  The larger side
-    is then scaled down, as a sample of the smaller's size would count.
+    What the background holds fewer than ``least_seen`` times (``LEAST_SEEN``) is unknown to both: a
+    document would otherwise be recognised by the rare words it brought in itself.  The larger
+    side is then scaled down, as a sample of the smaller's size would count.  ``sizes`` are
+    the words of both sides, by default the sums of the given word counts.
     """
-    known = [counts >= LEAST_SEEN for counts in background]
-    sizes = np.maximum([target[0].sum(), background[0].sum()], 1)
+    known = [counts >= (LEAST_SEEN if least_seen is None else least_seen) for counts in background]
+    sizes = np.maximum([target[0].sum(), background[0].sum()] if sizes is None else sizes, 1)
     scaled = [tuple(counts * k * scale for counts, k in zip(side, known))
               for side, scale in zip((target, background), sizes.min() / sizes)]
     return MatchedCounts(*scaled)
 
 
-def _entries(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per run of texts: its bounds, word entries, bigram entries and each text's first word."""
-    for first, last, data, text_starts in joined(texts):
+def _names(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per run of texts: its bounds, names of words and of bigrams that end there, and each text's first word."""
+    for first, last, data, text_starts in joined(texts, BLOCK):
         begin, end = word_bounds(data)
         names = word_names(data, begin, end)
         firsts = np.searchsorted(begin, text_starts)
-        before = np.append(np.uint64(0), names[:-1])
-        before[firsts[:-1][firsts[:-1] < len(names)]] = 0  # a text begins after nothing
-        pairs = mix(before * np.uint64(3) + names) >> np.uint64(64 - PAIR_BITS)
-        yield first, last, (names >> np.uint64(64 - WORD_BITS)).astype(np.int64), pairs.astype(np.int64), firsts
+        before = np.append(np.uint64(0), names)[:-1]
+        yield first, last, names, mix(before * np.uint64(3) + names), firsts
+
+
+def _block_numbers(texts: list[str | None]) -> list[np.ndarray]:
+    numbers = np.random.default_rng()
+    return [np.concatenate([np.full(last - first, numbers.integers(1 << 62)) for first, last, _, _ in joined(texts, BLOCK)]
+                           or [np.empty(0, np.int64)])]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every name of a block with its occurrences in the target and the background."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        roles = [batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("in target", "in background")]
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for low, high in zip(cuts, cuts[1:]):
+            for first, last, words, pairs, firsts in _names(batch["text"][low:high].to_pylist()):
+                weights = [np.repeat(role[low + first:low + last], np.diff(firsts)) for role in roles]
+                inner = np.ones(len(words), bool)
+                inner[firsts[firsts < len(words)]] = False  # a text begins after nothing
+                for kind, names, chosen in ((ALL, np.zeros(len(words), np.uint64), slice(None)), (WORD, words, slice(None)), (PAIR, pairs, inner)):
+                    different, place = np.unique(names[chosen], return_inverse=True)
+                    sums = [np.bincount(place, w[chosen], len(different)).astype(np.int64) for w in weights]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (np.full(len(different), blocks[low]), np.full(len(different), kind, np.int8), different.view(np.int64), *sums)],
+                        names=["block", "kind", "name", "n_target", "n_background"])
+
+
+def _log_probability(counts: tuple[np.ndarray, np.ndarray], total: float, firsts: np.ndarray) -> np.ndarray:
+    """Of each word after the one before it, from the counts of the word and of both together."""
+    seen, together = counts
+    share = (seen + 1) / (total + (1 << WORD_BITS))
+    before = np.append(0, seen)[:-1]
+    inner = np.ones(len(seen), bool)
+    inner[firsts[firsts < len(seen)]] = False
+    return np.log((together * inner + BACKOFF * share) / (before * inner + BACKOFF))
+
+
+def _scored(texts: DataFrame, text_col: str) -> DataFrame:
+    """Score the rows ``to score`` by the texts ``in target`` and ``in background``; drops these three columns."""
+    block = StructType([StructField("block of the text", LongType())])
+    texts = stored(with_text_columns(texts, text_col, block, _block_numbers), "texts-in-blocks")
+    counts = texts.select(
+        F.col("`block of the text`").alias("block"), F.col(f"`{text_col}`").alias("text"), "in target", "in background",
+    ).mapInArrow(_counted, "block long, kind byte, name long, n_target long, n_background long")
+    everywhere, least_seen = Window.partitionBy("name"), LEAST_SEEN
+    known = stored(counts.withColumns({"target": F.sum("n_target").over(everywhere), "background": F.sum("n_background").over(everywhere)})
+                   .filter((F.col("kind") == ALL) | (F.col("background") >= least_seen)), "known-ngrams")
+    sums = {r.kind: (r.t, r.b) for r in known.groupBy("kind").agg(F.sum("n_target").alias("t"), F.sum("n_background").alias("b")).collect()}
+    sizes = np.maximum(sums.get(ALL, (0, 0)), 1)
+    totals = np.array(sums.get(WORD, (0, 0))) * (sizes.min() / sizes)
+    asked = texts.filter("`to score`").drop("to score", "in target", "in background")
+    kept = [f for f in asked.schema if f.name not in ("block of the text", *ADDED.names)]
+
+    def score(rows: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        ordered, first = np.unique(vocabulary["name"].to_numpy().view(np.uint64), return_index=True)
+        ordered = np.append(ordered, np.uint64(2**64 - 1))
+        sides = [np.append(vocabulary[c].to_numpy()[first], 0) for c in ("target", "background")]
+        lengths, losses = np.zeros(len(rows), np.int64), np.full(len(rows), np.nan)
+        for low, high, words, pairs, firsts in _names(rows[text_col].to_pylist()):
+            found = []
+            for names in (words, pairs):
+                at = np.searchsorted(ordered, names)
+                found.append([side[at] * (ordered[at] == names) for side in sides])
+            model = matched(*zip(*found), sizes, least_seen)
+            gain = _log_probability(model.background, totals[1], firsts) - _log_probability(model.target, totals[0], firsts)
+            sums = np.append(0, np.cumsum(gain))
+            lengths[low:high] = np.diff(firsts)
+            some = np.diff(firsts) > 0
+            losses[low:high][some] = np.diff(sums[firsts])[some] / np.diff(firsts)[some]
+        return pa.table([*[rows[f.name] for f in kept], pa.array(lengths), pa.array(losses, from_pandas=True)], names=[*[f.name for f in kept], *ADDED.names])
 
+    return asked.groupBy("block of the text").cogroup(
+        known.filter(F.col("kind") != ALL).select(F.col("block").alias("block of the text"), "name", "target", "background")
+        .groupBy("block of the text")).applyInArrow(score, StructType([*kept, *ADDED]))
 
-def ngram_counts(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """How often every word and bigram entry occurs in all texts.
 
-    Tasks add up their own texts first; Spark adds up the tasks, and the driver receives
-    one number per entry.
-    """
-    ship_package(docs.sparkSession)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, pairs = np.zeros(1 << WORD_BITS, np.int64), np.zeros(1 << PAIR_BITS, np.int64)
-        for batch in batches:
-            for _, _, word, pair, _ in _entries(list(batch["text"])):
-                words += np.bincount(word, minlength=len(words))
-                pairs += np.bincount(pair, minlength=len(pairs))
-        both = np.concatenate([words, pairs])
-        used = np.flatnonzero(both)
-        yield pd.DataFrame({"entry": used, "n": both[used]})
-
-    sums = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "entry int, n long")
-            .groupBy("entry").agg(F.sum("n").alias("n")).toArrow())
-    both = np.zeros((1 << WORD_BITS) + (1 << PAIR_BITS))
-    both[sums["entry"].to_numpy()] = sums["n"].to_numpy()
-    return both[:1 << WORD_BITS], both[1 << WORD_BITS:]
-
-
-def _log_probability(counts: tuple[np.ndarray, np.ndarray], words: np.ndarray, pairs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Of each word after the one before it."""
-    seen, together = counts
-    share = (seen[words] + 1) / (seen.sum() + len(seen))
-    before = np.append(0, seen[words][:-1])
-    before[firsts[firsts < len(words)]] = 0
-    # a bigram entry can be shared, but a pair is never more frequent than either of its words
-    pair = np.minimum(np.minimum(together[pairs], before), seen[words])
-    return np.log((pair + BACKOFF * share) / (before + BACKOFF))
+def _with_roles(texts: DataFrame, to_score: bool, in_target: bool, in_background: bool) -> DataFrame:
+    return texts.withColumns({"to score": F.lit(to_score), "in target": F.lit(in_target), "in background": F.lit(in_background)})
 
 
 def cross_entropy_difference(rows: DataFrame, target: DataFrame, background: DataFrame, text_col: str = "text") -> DataFrame:
@@ -103,26 +154,14 @@ def cross_entropy_difference(rows: DataFrame, target: DataFrame, background: Dat
     ``target`` and ``background`` hold texts in ``text_col``.  Texts without words, null ones
     included, have no loss difference (null).  All rows and other columns stay.
     """
-    model = rows.sparkSession.sparkContext.broadcast(
-        matched(ngram_counts(target, text_col), ngram_counts(background, text_col)))
-    added = StructType([StructField("n_scored", LongType()), StructField("loss_difference", DoubleType())])
-
-    def score(texts: list[str | None]) -> list[list]:
-        sizes, losses = np.zeros(len(texts), np.int64), np.full(len(texts), np.nan)
-        for first, last, words, pairs, firsts in _entries(texts):
-            gain = (_log_probability(model.value.background, words, pairs, firsts[:-1])
-                    - _log_probability(model.value.target, words, pairs, firsts[:-1]))
-            sums = np.append(0, np.cumsum(gain))
-            sizes[first:last] = np.diff(firsts)
-            some = np.diff(firsts) > 0
-            losses[first:last][some] = np.diff(sums[firsts])[some] / np.diff(firsts)[some]
-        return [sizes, [None if np.isnan(x) else x for x in losses]]
-
-    return with_text_columns(rows, text_col, added, score)
+    texts = _with_roles(rows.drop(*ADDED.names), True, False, False)
+    for more, in_target in ((target, True), (background, False)):
+        texts = texts.unionByName(_with_roles(more.select(text_col), False, in_target, not in_target), allowMissingColumns=True)
+    return _scored(texts, text_col)
 
 
 def document_target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document reads like those labelled good and not toxic, against all documents."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    good = table(spark, folder, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"), docs).drop("text")
+    docs = _with_roles(table(spark, folder, "documents").select("doc_id", "text"), True, False, True).drop("in target")
+    good = table(spark, folder, "labels").filter("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("in target")).distinct()
+    return _scored(docs.join(good, "doc_id", "left").fillna(False, ["in target"]), "text").drop("text")

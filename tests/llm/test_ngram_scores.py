@@ -49,3 +49,12 @@ def test_rare_entries_are_unknown_to_both():
     model = ns.matched(tuple(map(ns.np.array, ([10., 5., 0.], [9., 9.]))), tuple(map(ns.np.array, (words, pairs))))
     assert [list(x) for x in model.target] == [[10, 0, 0], [9, 0]]
     assert model.background[0][0] == pytest.approx(30 * 15 / 35) and not model.background[0][1:].any()
+
+
+def test_rare_words_stay_unknown_however_many_there_are(spark):
+    common, rare = "the cat sat on the mat " * 5, [" ".join(f"w{i * 2000 + k}" for k in range(2000)) for i in range(700)]
+    texts = [common] * 10 + rare
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.loss_difference for r in ns.cross_entropy_difference(docs, docs.filter("doc_id % 2 = 0"), docs).collect()}
+    alike = [scores[i] for i in range(10, len(texts))]
+    assert len(scores) == len(texts) and max(alike) - min(alike) < 1e-9
