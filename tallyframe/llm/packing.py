@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyframe.llm.storage import table
+from tallyframe.llm.near_duplicates import near_duplicates
+from tallyframe.llm.storage import stored, table
 from tallyframe.session import ship_package
 
 CAPACITY, PER_SOURCE = 2048, 3
@@ -120,5 +121,8 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Bins of 2,048 words for all documents, apart from their copies and mixed by source."""
-    return pack(measured(table(spark, folder, "documents").select("doc_id", "source", "text")))
+    """Bins of 2,048 words for all documents, apart from their near copies and mixed by source."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row"))
+    groups = near_duplicates(docs, "row").select("row", F.col("component_id").alias("copies")).distinct()
+    rows = measured(docs).select("row", "doc_id", "source", "n_tokens").join(groups, "row")
+    return pack(stored(rows, "measured-documents"))

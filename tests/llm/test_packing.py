@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from tallyframe.llm import packing as p
+from tallyframe.llm.near_duplicates import near_duplicates
 
 
 def test_each_document_takes_the_tightest_compatible_bin():
@@ -48,6 +49,19 @@ def test_whole_documents_are_packed_without_conflicts(spark, monkeypatch):
         assert len({d.copies for d in parts}) == len(parts) and max(Counter(d.source for d in parts).values(), default=0) <= 2
 
 
+def test_near_copies_share_no_bin(spark, tmp_path):
+    rng = random.Random(2)
+    base = [f"w{rng.randrange(5000)}" for _ in range(400)]
+    texts = [" ".join([*base[:i * 9], "changed", *base[i * 9 + 1:]]) for i in range(40)] + [None, ""]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.union(docs.limit(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    group = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert max(Counter(group.values()).values()) > 20
+    rows = p.document_packing(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts) + 1
+    assert max(Counter((r.bin_id, group[r.doc_id]) for r in rows if r.length).values()) == 1
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, n_tokens long, source string, copies long"
     assert p.pack(spark.createDataFrame([], schema)).collect() == []
