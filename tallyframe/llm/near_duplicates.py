@@ -202,11 +202,11 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` that remain when one document of each near-duplicate group stays: that of the smallest id.
 
-    Repeated rows leave one.  Documents without an id come after all others and are told
-    apart by their texts.  All columns stay.
+    Repeated rows leave one.  Documents that share an id, or have none, are told apart by their
+    texts; those without an id come after all others.  All columns stay.
     """
     id_, text = docs[f"`{id_col}`"], docs[f"`{text_col}`"]
-    key = F.struct(id_.isNull().alias("unnamed"), F.coalesce(id_, F.xxhash64(text)).alias("id"))
+    key = F.struct(id_.isNull().alias("unnamed"), F.coalesce(id_, F.xxhash64(text)).alias("id"), F.xxhash64(text).alias("text"))
     groups = near_duplicates(docs.select(key.alias("key of the row"), text.alias("text")), "key of the row", "text", shingle_words, max_bits)
     chosen = groups.select(F.col("component_id").alias("key of the row")).distinct()
     return (docs.withColumn("key of the row", key).join(chosen, "key of the row", "left_semi")

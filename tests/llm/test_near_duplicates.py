@@ -4,7 +4,7 @@ import random
 
 import xxhash
 
-from tallyframe.llm.near_duplicates import fingerprint_links, near_duplicates
+from tallyframe.llm.near_duplicates import fingerprint_links, near_duplicates, one_per_group
 
 
 def plain_fingerprint(text, size=4):
@@ -79,3 +79,9 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (None, "x y z")], schema)
     got = sorted(((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()), key=str)
     assert got == [(7, 7), (7, 7), (None, 7), (None, None)]
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in ("a", "b", "c")]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[2])], "doc_id long, text string")
+    assert sorted(one_per_group(docs).collect()) == [(1, texts[0]), (1, texts[1]), (2, texts[2])]
