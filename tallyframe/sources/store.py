@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from tallyframe.session import checkpoint_root
+
 DEC = T.DecimalType(18, 4)
 DEC38 = T.DecimalType(38, 4)
 
@@ -59,6 +61,16 @@ LEDGER_TABLES = list(TABLE_SCHEMAS)
 POINTER = "version string, documents array<string>, written_at long"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once into the shared checkpoint folder and read back.
+
+    This cuts lineage: what reads them does not compute them again, also after an executor is lost.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
 

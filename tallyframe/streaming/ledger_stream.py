@@ -7,10 +7,10 @@ inside ``foreachBatch`` and state is carried in versioned tables (see
 
 * ``progress``: the highest ``seq`` applied; rows at or below it are copies.
 * ``keys`` and ``registry`` (outputs): stored document keys and entity ids.
-* ``merit``: merit, error streak and last ``seq`` per counterparty.
-* ``open_lines``: invoice lines not yet Completed, with what they received.
+* ``lines`` (output): item lines of stored documents, which ``matching_state`` reads.
 * ``last_price``: last price per (vendor, item) on received invoices.
-* ``fulfilment``: the item fulfilment report.
+
+Merit (``merit_state``) and open lines (``matching_state``) live in keyed state instead.
 
 No event-time watermark is used: order is arrival order, and a back-dated
 document must not be dropped.
@@ -23,40 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions import policy
-from tallyframe.operators import ingest, merit, pricing, reconcile
+from tallyframe.operators import ingest, merit, pricing
 from tallyframe.sources.payloads import EXTRACTIONS_SCHEMA
 from tallyframe.streaming import state as S
-
-DEC = "decimal(18,4)"
-DEC38 = "decimal(38,4)"
+from tallyframe.streaming.matching_state import item_lines
 
 PROGRESS = T.StructType([T.StructField("hwm", T.LongType())])
 KEYS = T.StructType([T.StructField("doc_type", T.StringType()), T.StructField("doc_id", T.StringType())])
 REGISTRY = T.StructType([T.StructField("entity_name", T.StringType()),
                          T.StructField("entity_id", T.LongType()),
                          T.StructField("first_seen_at", T.TimestampNTZType())])
-MERIT = T.StructType([T.StructField("entity_name", T.StringType()), T.StructField("entity_id", T.LongType()),
-                      T.StructField("merit", T.LongType()), T.StructField("streak", T.LongType()),
-                      T.StructField("last_seq", T.LongType())])
-OPEN_LINES = T.StructType([
-    T.StructField("side", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("parent_id", T.StringType()),
-    T.StructField("item_name", T.StringType()), T.StructField("qty", T.DecimalType(18, 4)),
-    T.StructField("filled", T.DecimalType(38, 4))])
 LAST_PRICE = T.StructType([T.StructField("vendor_name", T.StringType()),
                            T.StructField("item_name", T.StringType()),
                            T.StructField("price", T.DecimalType(18, 4)),
                            T.StructField("seq", T.LongType()), T.StructField("line_no", T.IntegerType())])
-FULFILMENT = T.StructType([T.StructField("item_name", T.StringType()),
-                           T.StructField("total", T.DecimalType(38, 4)),
-                           T.StructField("got", T.DecimalType(38, 4)),
-                           T.StructField("_counted", T.LongType())])
 
 
 class LedgerStream:
     """Micro-batch processor for the extraction stream; state and outputs live under ``root``."""
 
-    PARTS = ("merit", "reconcile", "prices")
+    PARTS = ("prices",)
 
     def __init__(self, spark: SparkSession, root: str, rates: DataFrame | None = None,
                  parts: tuple[str, ...] = PARTS):
@@ -76,10 +62,6 @@ class LedgerStream:
             rows = rows.filter(F.col("seq") > F.lit(hwm))
         rows = rows.cache()
         log = self._ingest(rows, n)
-        if "merit" in self.parts:
-            self._merit(log, n)
-        if "reconcile" in self.parts:
-            self._reconcile(log, n)
         if "prices" in self.parts and self.rates is not None:
             self._prices(log, n)
         new_hwm = rows.agg(F.max("seq").alias("m")).collect()[0][0]
@@ -91,7 +73,9 @@ class LedgerStream:
     # ingest ------------------------------------------------------------------------------
     def _ingest(self, rows: DataFrame, n: int) -> DataFrame:
         spark, root = self.spark, self.root
-        log = ingest.with_entity_ids(ingest.documents(rows))
+        # The names are read from the decoded rows again, so these are kept.
+        docs = ingest.documents(rows).cache()
+        log = ingest.with_entity_ids(docs)
         seen = S.read_output(spark, root, "keys", KEYS, before=n).select(
             "doc_type", "doc_id", F.lit(True).alias("_seen"))
         known = S.read_output(spark, root, "registry", REGISTRY, before=n).select(
@@ -108,6 +92,7 @@ class LedgerStream:
         S.write_output(heads, root, "headers", n)
         S.write_output(ingest.open_buckets(log), root, "invoice_lines", n)
         S.write_output(log.filter("stored").select("doc_type", "doc_id"), root, "keys", n)
+        S.write_once(item_lines(log), root, "lines", n)
         parsed = log.filter(F.col("outcome") == F.lit(policy.PARSED))
         new_names = parsed.groupBy("entity_name").agg(
             F.min_by(F.struct("entity_id", "processed_at"), "seq").alias("_f")).select(
@@ -115,71 +100,9 @@ class LedgerStream:
             F.col("_f.processed_at").alias("first_seen_at"))
         prior = S.read_output(spark, root, "registry", REGISTRY, before=n).select("entity_name")
         S.write_output(new_names.join(prior, "entity_name", "left_anti"), root, "registry", n)
+        docs.unpersist()
         return log
 
-    # merit -------------------------------------------------------------------------------
-    def _merit(self, log: DataFrame, n: int) -> None:
-        spark, root = self.spark, self.root
-        prev = S.read_state(spark, root, "merit", MERIT, n)
-        scans = merit.scans(log)
-        w = Window.partitionBy("entity_name").orderBy("seq")
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        s = (scans.join(prev.select("entity_name", F.col("streak").alias("_s0")), "entity_name", "left")
-             .withColumn("_p", F.row_number().over(w))
-             .withColumn("_lc", F.max(F.when(~F.col("is_error"), F.col("_p"))).over(run)))
-        s = s.withColumn("streak", (F.col("_p") - F.coalesce(
-            F.col("_lc"), -F.coalesce(F.col("_s0"), F.lit(0)))).cast("bigint"))
-        events = merit.reward_events(log).unionByName(merit.streak_events(s))
-        S.write_output(events, root, "merit_events", n)
-        delta = events.groupBy("entity_name").agg(F.sum("change").alias("_d"))
-        last = s.groupBy("entity_name").agg(F.max_by("streak", "seq").alias("_streak"),
-                                            F.max("seq").alias("_last"),
-                                            F.min_by("entity_id", "seq").alias("_id"))
-        upd = last.join(delta, "entity_name", "left")
-        new = (prev.join(upd, "entity_name", "full_outer").select(
-            "entity_name", F.coalesce(F.col("entity_id"), F.col("_id")).alias("entity_id"),
-            (F.coalesce(F.col("merit"), F.lit(policy.START_MERIT)) + F.coalesce(F.col("_d"), F.lit(0)))
-            .cast("bigint").alias("merit"),
-            F.coalesce(F.col("_streak"), F.col("streak")).cast("bigint").alias("streak"),
-            F.coalesce(F.col("_last"), F.col("last_seq")).alias("last_seq")))
-        S.write_state(new, root, "merit", n)
-
-    # reconciliation ----------------------------------------------------------------------
-    def _reconcile(self, log: DataFrame, n: int) -> None:
-        spark, root = self.spark, self.root
-        carried = S.read_state(spark, root, "open_lines", OPEN_LINES, n)
-        new_lines = reconcile.invoice_lines_in(log).select(
-            "side", "seq", "line_no", "parent_id", "item_name", "qty",
-            F.lit(0).cast(DEC38).alias("filled"))
-        lines = carried.unionByName(new_lines)
-        matches = reconcile.match_receipts(lines, reconcile.receipt_lines_in(log)).cache()
-        S.write_output(matches, root, "matches", n)
-        got = matches.filter(F.col("invoice_seq").isNotNull()).groupBy(
-            "side", F.col("invoice_seq").alias("seq"), F.col("invoice_line_no").alias("line_no")).agg(
-            F.sum("qty_received").alias("_got"))
-        still_open = (lines.filter(F.col("item_name").isNotNull() & F.col("qty").isNotNull())
-                      .join(got, ["side", "seq", "line_no"], "left")
-                      .withColumn("filled", (F.col("filled") + F.coalesce(F.col("_got"), F.lit(0))).cast(DEC38))
-                      # only a match completes a line: one of zero or negative quantity stays open until then
-                      .filter(F.col("_got").isNull() | (F.col("filled") < F.col("qty"))).drop("_got"))
-        S.write_state(still_open.select(*OPEN_LINES.fieldNames()), root, "open_lines", n)
-        # Item fulfilment report: totals of receivable lines and quantity received against them.
-        prev = S.read_state(spark, root, "fulfilment", FULFILMENT, n)
-        recv = F.col("side") == F.lit(policy.SIDE_RECEIVABLE)
-        adds = (reconcile.invoice_lines_in(log).filter(recv).groupBy("item_name").agg(
-            F.sum("qty").alias("_t"), F.count("qty").alias("_c"))
-            .join(matches.filter(recv & F.col("invoice_seq").isNotNull()).groupBy("item_name")
-                  .agg(F.sum("qty_received").alias("_g")), "item_name", "full_outer"))
-        keyed = prev.withColumn("_k", F.coalesce(F.col("item_name"), F.lit("\u0000null")))
-        adds = adds.withColumn("_k", F.coalesce(F.col("item_name"), F.lit("\u0000null"))).drop("item_name")
-        rep = keyed.join(adds, "_k", "full_outer").select(
-            F.when(F.col("_k") != F.lit("\u0000null"), F.col("_k")).alias("item_name"),
-            (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_t"), F.lit(0))).cast(DEC38).alias("total"),
-            (F.coalesce(F.col("got"), F.lit(0)) + F.coalesce(F.col("_g"), F.lit(0))).cast(DEC38).alias("got"),
-            (F.coalesce(F.col("_counted"), F.lit(0)) + F.coalesce(F.col("_c"), F.lit(0))).alias("_counted"))
-        S.write_state(rep, root, "fulfilment", n)
-        matches.unpersist()
-
     # prices ------------------------------------------------------------------------------
     def _prices(self, log: DataFrame, n: int) -> None:
         spark, root = self.spark, self.root
@@ -231,22 +154,6 @@ def ingest_result(spark: SparkSession, root: str) -> DataFrame:
     return S.read_output(spark, root, "ingest", schema).drop("batch_id")
 
 
-def merit_result(spark: SparkSession, root: str) -> DataFrame:
-    last = _latest_state(spark, root, "merit", MERIT)
-    return last.select("entity_id", F.col("entity_name").alias("name"), "merit", "streak")
-
-
-def reconcile_result(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("side", T.StringType()), T.StructField("receipt_seq", T.LongType()),
-        T.StructField("receipt_line_no", T.IntegerType()), T.StructField("receipt_id", T.StringType()),
-        T.StructField("item_name", T.StringType()), T.StructField("qty_received", T.DecimalType(18, 4)),
-        T.StructField("unit_price", T.DecimalType(18, 4)), T.StructField("invoice_seq", T.LongType()),
-        T.StructField("invoice_line_no", T.IntegerType()), T.StructField("invoice_id", T.StringType()),
-        T.StructField("fulfilled_after", T.DecimalType(38, 4)), T.StructField("status_after", T.StringType())])
-    return S.read_output(spark, root, "matches", schema).drop("batch_id")
-
-
 def price_result(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("line_no", T.IntegerType()),
@@ -255,12 +162,3 @@ def price_result(spark: SparkSession, root: str) -> DataFrame:
         T.StructField("inflation", T.DecimalType(18, 4)), T.StructField("pct", T.DoubleType()),
         T.StructField("is_fair", T.BooleanType()), T.StructField("reason", T.StringType())])
     return S.read_output(spark, root, "price_fairness", schema).drop("batch_id")
-
-
-def fulfilment_result(spark: SparkSession, root: str) -> DataFrame:
-    rep = _latest_state(spark, root, "fulfilment", FULFILMENT)
-    return rep.select("item_name", F.when(F.col("_counted") > 0, F.col("total")).alias("total"), "got")
-
-
-def _latest_state(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    return S.read_state(spark, root, name, schema, 1 << 30)

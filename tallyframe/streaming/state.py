@@ -23,6 +23,12 @@ def write_output(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 
 
+def write_once(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Like ``write_output``, but a batch that was written whole stays, as another stream may be reading it."""
+    if not _fs_exists(df.sparkSession, f"{root}/{name}/batch_id={batch_id}/_SUCCESS"):
+        write_output(df, root, name, batch_id)
+
+
 def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """All batches of an output table (optionally only batches before ``before``)."""

@@ -11,7 +11,7 @@ import os
 
 from tallyframe.plans.ledger import Ledger
 from tallyframe.sources.payloads import EXTRACTIONS_SCHEMA
-from tallyframe.streaming import ledger_stream, merit_state
+from tallyframe.streaming import ledger_stream, matching_state, merit_state
 
 BASE = datetime.datetime(2024, 5, 1)
 
@@ -50,6 +50,12 @@ def _deliver(spark, folder, batches):
                 os.utime(target, (1_000_000 + i, 1_000_000 + i))
 
 
+def _ingest_and_match(spark, inp, root, ckpt):
+    ledger_stream.start(spark, inp, root, ckpt).awaitTermination()
+    matching_state.start(spark, f"{root}/lines", f"{root}-matches", f"{ckpt}-matches").awaitTermination()
+    return f"{root}-matches"
+
+
 def _sorted(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
@@ -57,18 +63,18 @@ def _sorted(df):
 def test_streams_equal_batch_across_restart(spark, tmp_path):
     inp, root, ckpt = str(tmp_path / "in"), str(tmp_path / "ledger"), str(tmp_path / "ck")
     _deliver(spark, inp, [(0, BATCHES[0])])
-    ledger_stream.start(spark, inp, root, ckpt).awaitTermination()
+    _ingest_and_match(spark, inp, root, ckpt)
     _deliver(spark, inp, [(1, BATCHES[1]), (2, BATCHES[2])])
-    ledger_stream.start(spark, inp, root, ckpt).awaitTermination()
+    out = _ingest_and_match(spark, inp, root, ckpt)
 
     everything = [r for b in BATCHES for r in b]
     led = Ledger(spark, spark.createDataFrame(everything, EXTRACTIONS_SCHEMA))
     from tallyframe.operators import ingest
     assert _sorted(ledger_stream.ingest_result(spark, root)) == _sorted(ingest.document_ingest(led.log))
-    got = ledger_stream.reconcile_result(spark, root)
+    got = matching_state.matches(spark, out)
     exp = led.matches.select(*got.columns)
     assert _sorted(got) == _sorted(exp)
-    assert _sorted(ledger_stream.fulfilment_result(spark, root)) == _sorted(led.item_fulfillment)
+    assert _sorted(matching_state.fulfilment(spark, out)) == _sorted(led.item_fulfillment)
 
 
 def test_keyed_merit_state_across_restart(spark, tmp_path):
@@ -90,7 +96,18 @@ def test_untouched_lines_of_no_or_negative_quantity_stay_open(spark, tmp_path):
         [_row(4, "REC-2", "rec_sent", [("bolt", 1, 2.0), ("nut", 5, 1.0)])],
     ]
     _deliver(spark, inp, list(enumerate(batches)))
-    ledger_stream.start(spark, inp, root, ckpt, parts=("reconcile",)).awaitTermination()
+    out = _ingest_and_match(spark, inp, root, ckpt)
     rows = spark.createDataFrame([r for b in batches for r in b], EXTRACTIONS_SCHEMA)
-    got = ledger_stream.reconcile_result(spark, root)
+    got = matching_state.matches(spark, out)
     assert _sorted(got) == _sorted(Ledger(spark, rows).matches.select(*got.columns))
+
+
+def test_lines_delivered_again_are_matched_once(spark, tmp_path):
+    rows = [_row(1, "INV-1", "inv_sent", [("bolt", 5, 2.0)]), _row(2, "REC-1", "rec_sent", [("bolt", 3, 2.0), (None, 1, 1.0)])]
+    lines = matching_state.item_lines(Ledger(spark, spark.createDataFrame(rows, EXTRACTIONS_SCHEMA)).log)
+    folder, out, ckpt = (str(tmp_path / name) for name in ("lines", "out", "ck"))
+    for _ in range(2):
+        lines.write.mode("append").parquet(folder)
+        matching_state.start(spark, folder, out, ckpt).awaitTermination()
+    found = matching_state.matches(spark, out).select("receipt_seq", "receipt_line_no", "invoice_seq", "fulfilled_after").collect()
+    assert sorted((r[0], r[1], r[2], r[3] and float(r[3])) for r in found) == [(2, 0, 1, 3.0), (2, 1, None, None)]
