@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
-from tallyframe.operators import ingest, merit, pricing, reconcile, settlement
+from tallyframe.operators import ingest, ledger_check as check, merit, pricing, reconcile, rescans, settlement
 from tallyframe.plans.ledger import Ledger, table_path
 from tallyframe.session import ship_package
 from tallyframe.sources import store
@@ -172,6 +172,28 @@ def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     return status
 
 
+def rescan_correction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace documents first read with low confidence by their best rescan and bring matching up to date.
+
+    Writes the corrected headers and invoice lines, line progress and receipt matches after the correction, and
+    every invoice whose status changed.  The matching stored for these inputs is kept for items that no replaced
+    document names.
+    """
+    led = _ledger(spark, folder).materialize()
+    with new_version(spark, folder, "rescans") as out:
+        used = _read_back(spark, rescans.best_rescans(led.log), f"{out}/rescans")
+        log, matches = rescans.correct_rescans(led.log, led.matches, used)
+        matches = _read_back(spark, matches, f"{out}/matches")
+        progress = _read_back(spark, reconcile.all_line_progress(log, matches), f"{out}/line_progress")
+        status = _read_back(spark, reconcile.invoice_status(log, progress), f"{out}/invoice_status")
+        _items_json(ingest.invoice_headers(log)).drop("items").write.parquet(f"{out}/headers")
+        ingest.open_buckets(log).write.parquet(f"{out}/invoice_lines")
+        before = led.invoice_status.select("doc_type", "id", F.col("status").alias("status_before"))
+        changed = status.join(before, ["doc_type", "id"]).filter(F.col("status") != F.col("status_before"))
+        changed.write.parquet(f"{out}/changed_invoices")
+        return _read_back(spark, rescans.replaced_documents(led.log, used, led.invoice_status, status), f"{out}/replaced")
+
+
 # whole ledger -----------------------------------------------------------------------------
 
 def build_tables(led: Ledger) -> dict[str, DataFrame]:
@@ -250,6 +272,23 @@ def ledger_append(spark: SparkSession, root: str, batch: DataFrame,
     return persist_ledger(spark, led.materialize(merit=True), root, version, documents)
 
 
+def ledger_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the tables ``ledger_build`` left for an input folder agree with one another.
+
+    The stored tables are read as they are; a missing or unreadable one raises.  Rows that break a rule are
+    written beside the other results of the folder, and the ledger stays unchanged.
+    """
+    root = ledger_root(spark, folder)
+    version = store.read_current(spark, root)
+    if version is None:
+        raise ValueError(f"there is no ledger under {root}; build one first")
+    tables = {name: store.read_table(spark, version, name) for name in store.LEDGER_TABLES}
+    rows = store.written(check.checked_rows(tables), "checked-rows")
+    with new_version(spark, folder, "check") as out:
+        rows.filter("failed").drop("failed").write.partitionBy("check").parquet(f"{out}/failed")
+    return check.check_counts(rows)
+
+
 # dashboard --------------------------------------------------------------------------------
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

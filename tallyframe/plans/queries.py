@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
-from tallyframe.operators import ingest, merit, pricing, reconcile, reports, settlement
+from tallyframe.operators import balances, ingest, merit, orphans, pricing, reading, reconcile, reports, settlement, typos
 from tallyframe.plans.ledger import Ledger, table_path
 from tallyframe.sources import inflation, payloads
 from tallyframe.session import ship_package
@@ -38,6 +38,11 @@ def payload_parse(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.payload_parse(_extractions(spark, folder))
 
 
+def document_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned pages of accepted file types read as payloads, or marked blank or unreadable."""
+    return reading.document_extraction(read_scan_listing(spark, table_path(folder, "page_scans")))
+
+
 def document_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Classified, routed and deduplicated document records."""
     return ingest.document_ingest(_ledger(spark, folder).log)
@@ -142,6 +147,23 @@ def item_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return reports.item_name_variants(led.open_lines, led.matches)
 
 
+def orphan_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each orphan receipt line found no invoice line, and the open line it probably belongs to."""
+    led = _ledger(spark, folder)
+    return orphans.orphan_causes(reconcile.orphan_receipts(led.matches), led.progress_all)
+
+
+def receivables_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and month: owed to us at the start, newly invoiced, settled by receipts, and owed at the end."""
+    led = _ledger(spark, folder)
+    return balances.receivables_rollforward(balances.balance_changes(reconcile.invoice_lines_in(led.log), led.matches))
+
+
+def name_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Counterparty and item names that differ by one or two misread characters."""
+    return typos.name_typos(_ledger(spark, folder).log)
+
+
 # settlement -------------------------------------------------------------------------------
 
 def _dues(spark, folder):
