@@ -139,7 +139,11 @@ def vendor_price_summary(fairness: DataFrame) -> DataFrame:
 
 def market_index(log: DataFrame) -> DataFrame:
     """Per item on received invoices: unweighted mean unit price and latest invoice date."""
-    lines = received_price_lines(log)
+    return mean_prices(received_price_lines(log))
+
+
+def mean_prices(lines: DataFrame) -> DataFrame:
+    """The market index of the items on ``lines(item_name, price, doc_date)``."""
     return lines.groupBy("item_name").agg(
         F.sum("price").alias("_sum"), F.count("price").alias("_n"),
         F.max("doc_date").alias("last_updated")).select(

@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
-from tallyframe.operators import ingest, ledger_check as check, merit, pricing, reconcile, rescans, settlement
+from tallyframe.operators import append, ingest, ledger_check as check, merit, pricing, reconcile, rescans, settlement
 from tallyframe.plans.ledger import Ledger, table_path
 from tallyframe.session import ship_package
-from tallyframe.sources import store
+from tallyframe.sources import inflation, store
 
 DEC38 = "decimal(38,4)"
+#: Appends after which the tables of a ledger are written whole again.
+MOST_LAYERS = 20
 
 
 def home(spark: SparkSession, folder: str) -> str:
@@ -253,12 +255,12 @@ def ledger_build(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 def ledger_append(spark: SparkSession, root: str, batch: DataFrame,
                   inflation_feed: DataFrame, merit_adjustments: DataFrame) -> DataFrame:
-    """Merge a batch of responses into the ledger under ``root``; return row counts per table.
+    """Merge later responses into the ledger under ``root``; return row counts per table.
 
-    Only responses whose ``seq`` is new are added, so applying a batch twice changes
-    nothing, and a stored header keeps its first version.  The batch alone is decoded and
-    written beside the documents that are there.  Matches, statuses and merits follow from
-    all documents and are written as a new version; the earlier one stays as it is.
+    Only responses whose ``seq`` is new are added, so applying a batch twice changes nothing, and a stored header
+    keeps its first version.  New ones must be later than all that the ledger holds; ValueError otherwise.  The new
+    version holds new and changed rows only, so what is written follows the batch and not the ledger.  Every
+    ``MOST_LAYERS`` appends the tables are written whole again, which keeps reading cheap.
     """
     ship_package(spark)
     pointer = store.read_pointer(spark, root)
@@ -266,10 +268,49 @@ def ledger_append(spark: SparkSession, root: str, batch: DataFrame,
         raise ValueError(f"there is no ledger under {root}; build one first")
     version = store.new_version(root)
     known = spark.read.parquet(*pointer["documents"])
-    ingest.only_new(ingest.documents(batch), known).write.parquet(f"{version}/documents")
+    docs = _read_back(spark, ingest.only_new(ingest.documents(batch), known), f"{version}/documents")
+    first, last = docs.agg(F.min("seq")).first()[0], known.agg(F.max("seq")).first()[0]
+    if first is not None and last is not None and first < last:
+        raise ValueError(f"response {first} is new but earlier than {last}, which the ledger holds; build it again")
+    tables = {name: store.read_table(spark, pointer["version"], name) for name in store.LEDGER_TABLES}
+    earlier = store.layers(spark, pointer["version"])
+    store.write_earlier(spark, version, earlier)
+    changes = changed_tables(docs, known, tables, inflation.inflation_rate(inflation_feed), merit_adjustments)
+    for name, df in changes.items():
+        store.write_table(df, version, name)
+    ingest.quarantine(docs).write.parquet(f"{version}/quarantine")
     documents = [*pointer["documents"], f"{version}/documents"]
-    led = Ledger(spark, None, inflation_feed, merit_adjustments, documents=spark.read.parquet(*documents))
-    return persist_ledger(spark, led.materialize(merit=True), root, version, documents)
+    if len(earlier) >= MOST_LAYERS:
+        whole = store.new_version(root)
+        for name in store.LEDGER_TABLES:
+            store.write_table(store.read_table(spark, version, name), whole, name)
+        version = whole
+    store.write_current(spark, root, version, documents)
+    return _counts(spark, list(register_views(spark, version).items()), "table_name")
+
+
+def changed_tables(docs: DataFrame, known: DataFrame, tables: dict[str, DataFrame], rates: DataFrame,
+                   adjustments: DataFrame) -> dict[str, DataFrame]:
+    """The new and changed rows of the eleven tables after adding ``docs`` to the ``known`` documents."""
+    added = append.new_entities(docs, tables["entity_master"]).withColumns({
+        "merit": F.lit(policy.START_MERIT).cast("long"), "streak": F.lit(policy.START_STREAK).cast("long")})
+    parties = tables["entity_master"].unionByName(added)
+    ids = parties.select(F.col("id").alias("entity_id"), F.col("name").alias("entity_name"))
+    log = store.written(docs.join(ids, "entity_name", "left"), "batch-log")
+    open_lines = store.written(append.open_lines_and_new(log, tables), "batch-open-lines")
+    matches = store.written(append.match_batch(log, open_lines), "batch-matches")
+    lines = store.written(append.changed_lines(log, open_lines, matches), "batch-lines")
+    heads, receipts, settled = _items_json(ingest.invoice_headers(log)), reconcile.receipt_headers(matches), reconcile.receipt_bucket_lines(matches)
+    changes = {t: append.changed_invoices(heads, lines, tables, t) for t in policy.INVOICE_TYPES}
+    changes |= {t: receipts.filter(F.col("doc_type") == t) for t in policy.RECEIPT_TYPES}
+    changes |= {bucket: lines.filter(F.col("side") == side) for bucket, side in append.SIDES.items()}
+    changes |= {b: settled.filter(F.col("bucket") == b) for b in (policy.BUCKET_PAYABLE_RECEIPT, policy.BUCKET_RECEIVABLE_RECEIPT)}
+    streaks = store.written(append.batch_streaks(log, tables["entity_master"]), "batch-streaks")
+    fairness = append.batch_fairness(log, known, rates)
+    events = store.written(append.new_events(log, streaks, fairness, adjustments, parties, tables["merit_audit_trail"]), "batch-events")
+    return changes | {
+        "merit_audit_trail": events, "entity_master": append.changed_parties(parties, events, streaks),
+        "market_index": append.changed_prices(log, tables[policy.BUCKET_PAYABLE_INVOICE], tables[policy.INVOICE_RECEIVED])}
 
 
 def ledger_check(spark: SparkSession, folder: str) -> DataFrame:

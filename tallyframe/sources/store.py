@@ -2,7 +2,8 @@
 
 Parquet has no MERGE, so every write goes to a fresh version folder and a
 table is never overwritten while a plan reads it.  ``current`` names the
-version readers should use.
+version readers should use.  A version may hold only new and changed rows and
+name the earlier ones that it builds on.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from functools import lru_cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
@@ -58,6 +60,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 LEDGER_TABLES = list(TABLE_SCHEMAS)
+
+#: What tells the rows of a table apart when a later version changes some of them.
+TABLE_KEYS = {name: ["id"] for name in ("inv_rec", "inv_sent", "rec_rec", "rec_sent", "entity_master")} | {
+    name: ["seq", "line_no"] for name in ("payment_to_be_sent_inv", "payment_to_be_received_inv", "payment_to_be_done_rec", "payment_received_rec")} | {
+    "merit_audit_trail": ["seq", "step", "line_no"], "market_index": ["item_name"]}
 POINTER = "version string, documents array<string>, written_at long"
 
 
@@ -82,9 +89,32 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
     df.write.mode(mode).parquet(f"{folder.rstrip('/')}/{name}")
 
 
+def write_earlier(spark: SparkSession, version: str, earlier: Sequence[str]) -> None:
+    """Make ``version`` hold only what changed since the ``earlier`` ones, given from the oldest on."""
+    spark.createDataFrame(list(enumerate(earlier)), "place int, folder string").coalesce(1).write.parquet(f"{version}/earlier")
+
+
+@lru_cache(1024)  # a version is never written again
+def layers(spark: SparkSession, version: str) -> list[str]:
+    """The folders that make up a version, from the oldest on."""
+    try:
+        rows = spark.read.schema("place int, folder string").parquet(f"{version.rstrip('/')}/earlier").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    return [*[r.folder for r in sorted(rows)], version.rstrip("/")]
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A stored table; of a row that later layers of a ledger changed, the latest form counts."""
     schema = schema or TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}")
+    folders = layers(spark, folder) if name in TABLE_KEYS else [folder.rstrip("/")]
+    parts = [spark.read.schema(schema).parquet(f"{f}/{name}") for f in folders]
+    if len(parts) == 1:
+        return parts[0]
+    rows = reduce(DataFrame.unionByName, [part.withColumn("layer", F.lit(i)) for i, part in enumerate(parts)])
+    return rows.groupBy(*TABLE_KEYS[name]).agg(F.max_by(F.struct(*schema.fieldNames()), "layer").alias("row")).select("row.*")
 
 
 def write_current(spark: SparkSession, root: str, version: str, documents: Sequence[str] = ()) -> None:

@@ -104,7 +104,7 @@ def _tables(spark, root):
     return {name: sorted(map(repr, store.read_table(spark, version, name).collect())) for name in store.LEDGER_TABLES}
 
 
-def test_appending_equals_building_and_replaces(spark, folder, tmp_path):
+def test_appending_equals_building_and_replaces(spark, folder, tmp_path, monkeypatch):
     half, root = _folder(spark, tmp_path / "half", RESPONSES[:4]), str(tmp_path / "ledger")
     jobs.ledger_build(spark, half, root)
     late = _ext(spark, [*RESPONSES[2:], (10, _doc("INV-1", "inv_sent", [("bolt", 99, 1.0)]))])  # an id that is stored
@@ -113,11 +113,19 @@ def test_appending_equals_building_and_replaces(spark, folder, tmp_path):
     once = _tables(spark, root)
     jobs.ledger_append(spark, root, late, feed, adjustments)
     assert _tables(spark, root) == once
+    version = store.read_current(spark, root)
+    assert not any(spark.read.parquet(f"{version}/{name}").count() for name in store.LEDGER_TABLES)  # nothing changed, nothing written
+    monkeypatch.setattr(jobs, "MOST_LAYERS", 1)
+    jobs.ledger_append(spark, root, late, feed, adjustments)
+    assert _tables(spark, root) == once and len(store.layers(spark, store.read_current(spark, root))) == 1
     whole = _folder(spark, tmp_path / "whole", [*RESPONSES, (10, _doc("INV-1", "inv_sent", [("bolt", 99, 1.0)]))])
     jobs.ledger_build(spark, whole, str(tmp_path / "other"))
     assert _tables(spark, str(tmp_path / "other")) == once
     jobs.ledger_build(spark, half, root)
     assert len(_tables(spark, root)["inv_sent"]) == 2
+    jobs.ledger_append(spark, root, _ext(spark, [RESPONSES[-1]]), feed, adjustments)
+    with pytest.raises(ValueError):  # earlier than what the ledger holds by now
+        jobs.ledger_append(spark, root, _ext(spark, RESPONSES), feed, adjustments)
     with pytest.raises(ValueError):
         jobs.ledger_append(spark, str(tmp_path / "nowhere"), late, feed, adjustments)
 
