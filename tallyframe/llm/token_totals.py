@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from functools import lru_cache
 
@@ -26,25 +27,41 @@ KEYS = ("source", "lang", "tokenizer")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+#: White space from this length on is counted by itself, as the pattern's look-ahead overflows the stack on a million.
+LONG_GAP = 100_000
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_GAP)
+
+
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def count_tokens(text: str, ranks: bytes) -> int:
+    """The number of tokens of a text of any length."""
+    encoding, total, start = _encoding(ranks), 0, 0
+    for gap in _LONG_GAP.finditer(text) if len(text) >= LONG_GAP else ():
+        # The last character of a gap belongs to what follows it.
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start:gap.start()])) + len(_encoding(ranks, r"\s+").encode_ordinary(text[gap.start():end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def with_token_counts(docs: DataFrame, tokenizer_folder: str | None = None, tokenizer: str = TOKENIZER, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` under a byte-pair vocabulary and ``tokenizer``, its name.
 
     ``<tokenizer>.tiktoken`` is read from the folder, by default the one that ``TOKENIZER_DIR``
-    names, and sent to all tasks.  Null and empty texts have no tokens.
+    names, and sent to all tasks.  Null and empty texts have no tokens; a text of any length is
+    counted whole.
     """
     with open(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(texts: list[str | None]) -> list[np.ndarray]:
-        encoding = _encoding(ranks.value)
-        return [np.array([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], np.int64)]
+        return [np.array([count_tokens(t, ranks.value) if t else 0 for t in texts], np.int64)]
 
     counted = with_text_columns(docs, text_col, StructType([StructField("n_tokens", LongType())]), count)
     return counted.withColumn("tokenizer", F.lit(tokenizer))

@@ -1,5 +1,6 @@
 """Token totals after inserts, deletes and revisions against a recount of what is left."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -54,3 +55,12 @@ def test_token_counts_round_trip(spark):
         encoding = tt._encoding(file.read())
     for r, text in zip(rows, texts):
         assert encoding.decode(encoding.encode_ordinary(text)) == text and r.n_tokens == len(encoding.encode_ordinary(text))
+
+
+def test_long_white_space_is_counted():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], f"{tt.TOKENIZER}.tiktoken"), "rb") as file:
+        ranks = file.read()
+    assert tt.count_tokens(" " * 5_000_000, ranks) > 1000
+    plain = tt._encoding(ranks)
+    for text in ("a" + " " * 150_000 + "b", "a" + "\n" * 150_000, " \n" * 60_000 + "\tb c" + " " * 100_000 + "d" * 100, "x " * 70_000):
+        assert tt.count_tokens(text, ranks) == len(plain.encode_ordinary(text))
