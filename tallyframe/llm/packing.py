@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyframe.llm.near_duplicates import near_duplicates
 from tallyframe.llm.storage import stored, table
+from tallyframe.llm.token_totals import with_token_counts
 from tallyframe.session import ship_package
 
 CAPACITY, PER_SOURCE = 2048, 3
@@ -77,11 +78,12 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     less) has one row of length zero and a null bin.  Repeated rows are packed each for itself.
 
     Documents are dealt at random into groups of bounded size that are packed apart, so no
-    source or group of copies gathers in one task.
+    source or group of copies gathers in one task.  Documents of equal length are placed in an order
+    that follows from their ids, so a repeated run gives the same bins.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.greatest(F.coalesce(tokens_col, F.lit(0)), F.lit(0)).cast("long").alias("tokens"),
-                       F.col(source_col).alias("source"), F.col(copies_col).alias("copies"))
+                       F.col(source_col).alias("source"), F.col(copies_col).alias("copies"), F.xxhash64(id_col).alias("tie"))
     groups = rows.count() // GROUP + 1
     rows = rows.withColumn("group", F.pmod(F.xxhash64("id", "copies", "tokens"), F.lit(groups)))
     kind = rows.schema["id"]
@@ -90,7 +92,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     def pack_group(group: pa.Table) -> pa.Table:
         tokens = group["tokens"].to_numpy()
         sources, copies = group["source"].to_pylist(), group["copies"].to_pylist()
-        order = np.lexsort([np.array([hash_order(c) for c in copies]), -(tokens % capacity)])
+        order = np.lexsort([group["tie"].to_numpy(), np.array([hash_order(c) for c in copies]), -(tokens % capacity)])
         bins, placed = Bins(capacity, per_source), []
         first_bin = group["group"][0].as_py() << 32
         for i in order.tolist():
@@ -113,16 +115,15 @@ def hash_order(value) -> int:
 
 
 def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, its words, and ``copies``, which texts share if only case and white space differ."""
+    """``docs`` with ``n_tokens`` of the library's tokenizer, and ``copies``, which texts share if only case and white
+    space differ."""
     words = F.filter(F.split(F.lower(F.coalesce(docs[f"`{text_col}`"], F.lit(""))), r"[ \t-\r]+"), lambda w: w != "")
-    rows = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in ("n_tokens", "copies")], words.alias("words to measure"))
-    found = F.col("`words to measure`")
-    return rows.withColumns({"n_tokens": F.size(found).cast("long"), "copies": F.xxhash64(found)}).drop("words to measure")
+    return with_token_counts(docs.withColumn("copies", F.xxhash64(words)), text_col=text_col).drop("tokenizer")
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Bins of 2,048 words for all documents, apart from their near copies and mixed by source."""
+    """Sequences of 2,048 tokens for all documents, apart from their near copies and mixed by source."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row"))
     groups = near_duplicates(docs, "row").select("row", F.col("component_id").alias("copies")).distinct()
-    rows = measured(docs).select("row", "doc_id", "source", "n_tokens").join(groups, "row")
+    rows = with_token_counts(docs).select("row", "doc_id", "source", "n_tokens").join(groups, "row")
     return pack(stored(rows, "measured-documents"))

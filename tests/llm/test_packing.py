@@ -1,10 +1,12 @@
 """Packing against a search through all bins, and its promises on skewed documents."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
 from tallyframe.llm import packing as p
 from tallyframe.llm.near_duplicates import near_duplicates
+from tallyframe.llm.token_totals import TOKENIZER, count_tokens
 
 
 def test_each_document_takes_the_tightest_compatible_bin():
@@ -39,10 +41,12 @@ def test_whole_documents_are_packed_without_conflicts(spark, monkeypatch):
     for r in rows:
         pieces[r.doc_id].append((r.start, r.length))
         bins[r.bin_id].append(r)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], f"{TOKENIZER}.tiktoken"), "rb") as file:
+        ranks = file.read()
     for i, text in enumerate(texts):
         ends = [0, *[s + n for s, n in sorted(pieces[i])]]
-        assert [s for s, _ in sorted(pieces[i])] == ends[:-1] and ends[-1] == len((text or "").split())
-    assert sorted(r.doc_id for r in bins.pop(None)) == [950, 951, 952]
+        assert [s for s, _ in sorted(pieces[i])] == ends[:-1] and ends[-1] == count_tokens(text or "", ranks)
+    assert sorted(r.doc_id for r in bins.pop(None)) == [950, 951]
     for own in bins.values():
         assert sum(r.length for r in own) <= 100
         parts = [measured[r.doc_id] for r in own if r.length < 100]
