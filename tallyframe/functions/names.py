@@ -35,3 +35,16 @@ def folded_name(names: pd.Series) -> pd.Series:
     pandas UDF; callers apply it to distinct names only.
     """
     return names.map(_fold)
+
+
+def _printed(name: str | None) -> str | None:
+    if name is None:
+        return None
+    plain = unicodedata.normalize("NFKD", name.translate({ord("ø"): "o", ord("Ø"): "O"})).upper()
+    return "".join(c for c in plain if "A" <= c <= "Z" or "0" <= c <= "9")
+
+
+@F.pandas_udf(T.StringType())
+def printed_name(names: pd.Series) -> pd.Series:
+    """The letters A-Z and digits of a name as print in capitals shows them, without accents and all else."""
+    return names.map(_printed)

@@ -127,15 +127,11 @@ def duplicate_documents(log: DataFrame) -> DataFrame:
 def header_total_check(headers: DataFrame) -> DataFrame:
     """Stated total against the sum of qty * price over each stored invoice's items."""
     inv = headers.filter(F.col("doc_type").isin(*policy.INVOICE_TYPES))
-    amounts = F.aggregate(
-        F.coalesce(F.col("items"), F.array()),
-        F.struct(F.lit(None).cast("decimal(38,8)").alias("s")),
-        lambda acc, it: F.struct(F.when(
-            it["qty"].isNotNull() & it["price"].isNotNull(),
-            (F.coalesce(acc["s"], F.lit(0).cast("decimal(38,8)"))
-             + (it["qty"] * it["price"]).cast("decimal(38,8)")).cast("decimal(38,8)"))
-            .otherwise(acc["s"]).alias("s")),
-        lambda acc: acc["s"])
+    # Two decimal(37,8) add up without losing a place; wider ones would be rounded.
+    exact = "decimal(37,8)"
+    priced = F.filter(F.coalesce(F.col("items"), F.array()), lambda it: it["qty"].isNotNull() & it["price"].isNotNull())
+    total = F.aggregate(priced, F.lit(0).cast(exact), lambda acc, it: (acc + (it["qty"] * it["price"]).cast(exact)).cast(exact))
+    amounts = F.when(F.size(priced) > 0, total)
     out = inv.select("doc_type", "id", "total", amounts.cast("decimal(38,4)").alias("lines_amount"))
     diff = (F.col("total").cast("decimal(38,4)") - F.col("lines_amount")).cast("decimal(38,4)")
     return out.withColumn("difference", diff).withColumn(

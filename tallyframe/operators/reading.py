@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tallyframe.functions import policy
+from tallyframe.functions import names, policy
 from tallyframe.functions.typeface import glyphs
 from tallyframe.sources import store
 from tallyframe.sources.page_images import page_cells
@@ -93,3 +93,46 @@ def document_extraction(files: DataFrame, own_company: str = OWN_COMPANY) -> Dat
         F.round(F.col("clear") * 100, 1).alias("confidence_score"), _items(F.col("lines")).alias("items")))
     outcome = F.when(~F.col("readable"), F.lit(UNREADABLE)).when(F.size("lines") == 0, F.lit(BLANK)).otherwise(F.lit(READ))
     return pages.select("path", "modified_at", outcome.alias("outcome"), F.when(outcome == READ, payload).alias("payload"))
+
+
+PAYLOAD = ("id string, type string, vendor_name string, client_name string, date string, total decimal(18,4), "
+           "confidence_score double, items array<struct<name string, qty decimal(18,4), price decimal(18,4)>>")
+
+
+def _best_known(uses: DataFrame) -> DataFrame:
+    """``(printed, known)``: the most used of the names that look alike in print, of equal ones the first."""
+    counts = uses.filter("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("n"))
+    alike = counts.groupBy(names.printed_name(F.col("name")).alias("printed"))
+    return alike.agg(F.min(F.struct((-F.col("n")).alias("rank"), "name")).alias("best")).filter("printed != ''").select("printed", F.col("best.name").alias("known"))
+
+
+def recognise_names(pages: DataFrame, documents: DataFrame) -> DataFrame:
+    """``pages`` with a ``payload`` that spells parties and items as the known ``documents`` do.
+
+    Print lacks case and accents.  A name becomes the known one with the same letters and digits, and stays as
+    printed if there is none.
+    """
+    parties = _best_known(documents.filter(F.col("outcome") == policy.PARSED).select(F.col("entity_name").alias("name")))
+    items = _best_known(documents.filter("stored").select(F.explode("items").alias("item")).select(F.col("item.name").alias("name")))
+    read = pages.withColumn("page", F.from_json("payload", PAYLOAD))
+    printed = [("party", read.select(F.explode(F.array("page.vendor_name", "page.client_name")).alias("name")), parties),
+               ("item", read.select(F.explode("page.items").alias("item")).select(F.col("item.name").alias("name")), items)]
+    found = [rows.filter("name IS NOT NULL").distinct().withColumn("printed", names.printed_name(F.col("name"))).join(known, "printed")
+             .select(F.lit(kind).alias("kind"), "name", "known") for kind, rows, known in printed]
+    known_names = found[0].union(found[1])
+    # One row per name on a page, joined to what is known and gathered again as the page's own small dictionary.
+    own = read.select("path", F.explode(F.array_union(
+        F.transform(F.array("page.vendor_name", "page.client_name"), lambda n: F.struct(F.lit("party").alias("kind"), n.alias("name"))),
+        F.transform(F.coalesce("page.items", F.array().cast("array<struct<name string, qty decimal(18,4), price decimal(18,4)>>")),
+                    lambda i: F.struct(F.lit("item").alias("kind"), i["name"].alias("name"))))).alias("own")).select("path", "own.*")
+    entry = F.struct(F.concat_ws(":", "kind", "name").alias("key"), F.col("known").alias("value"))
+    spelt = own.join(known_names, ["kind", "name"]).groupBy("path").agg(F.map_from_entries(F.collect_set(entry)).alias("spelt"))
+
+    def name(kind: str, value: Column) -> Column:
+        return F.coalesce(F.try_element_at("spelt", F.concat(F.lit(f"{kind}:"), value)), value)
+
+    page = F.struct(*[
+        F.transform("page.items", lambda i: F.struct(name("item", i["name"]).alias("name"), i["qty"].alias("qty"), i["price"].alias("price"))).alias(c)
+        if c == "items" else name("party", F.col(f"page.{c}")).alias(c) if c in ("vendor_name", "client_name") else F.col(f"page.{c}").alias(c)
+        for c in [field.split()[0] for field in PAYLOAD.split(", ") if field.split()[0] in read.schema["page"].dataType.names]])
+    return read.join(spelt, "path", "left").withColumn("payload", F.to_json(page)).select(pages.columns)

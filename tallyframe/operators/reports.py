@@ -267,9 +267,10 @@ def double_billing(log: DataFrame) -> DataFrame:
         F.sum(F.col("qty") * F.col("price")).cast("decimal(38,8)").alias("amount"))
     return bills.join(parties, "entity_name").groupBy("doc_type", "folded_name", "items").agg(
         F.min("seq").alias("first_seq"), F.array_sort(F.collect_list("parent_id")).alias("ids"),
-        F.count(F.lit(1)).alias("invoices"), F.max("amount").alias("amount")).filter("invoices > 1").select(
+        F.count(F.lit(1)).alias("invoices"), F.max("amount").alias("amount"), F.sum("amount").alias("billed")).filter("invoices > 1").select(
         "first_seq", "doc_type", "folded_name", "ids", "invoices", "amount",
-        (F.col("amount") * (F.col("invoices") - 1).cast("decimal(19,0)")).cast("decimal(38,8)").alias("excess"))
+        # A product would be rounded; the difference of two decimal(37,8) is exact.
+        (F.col("billed").cast("decimal(37,8)") - F.col("amount").cast("decimal(37,8)")).cast("decimal(38,8)").alias("excess"))
 
 
 def item_name_variants(open_lines: DataFrame, matches: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ reliable copy instead of from the raw responses.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -21,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import policy
-from tallyframe.operators import append, ingest, ledger_check as check, merit, pricing, reconcile, rescans, settlement
+from tallyframe.operators import append, ingest, ledger_check as check, merit, pricing, reading, reconcile, rescans, settlement
 from tallyframe.plans.ledger import Ledger, table_path
 from tallyframe.session import ship_package
-from tallyframe.sources import inflation, store
+from tallyframe.sources import inflation, scans, store
 
 DEC38 = "decimal(38,4)"
 #: Appends after which the tables of a ledger are written whole again.
@@ -289,6 +291,41 @@ def ledger_append(spark: SparkSession, root: str, batch: DataFrame,
     return _counts(spark, list(register_views(spark, version).items()), "table_name")
 
 
+def inbox_process(spark: SparkSession, root: str, inbox: str, archive_dir: str, inflation_feed: DataFrame,
+                  merit_adjustments: DataFrame, now: datetime.datetime) -> DataFrame:
+    """Read every page waiting under ``inbox`` and bring the ledger under ``root`` up to date.
+
+    Read pages become responses after all others, in the order of their file times and paths, with names spelt as
+    the ledger knows them.  Files are then moved to a folder of this run under ``archive_dir``, apart by outcome, so
+    blank and unreadable ones are kept for a look.  A second run adds nothing: a page whose path is a source in the
+    ledger was read before a crash and only has to be moved.
+
+    Returns for each new response what became of it; ``matched_lines`` counts its receipt lines that found an invoice line.
+    """
+    ship_package(spark)
+    pointer = store.read_pointer(spark, root)
+    if pointer is None:
+        raise ValueError(f"there is no ledger under {root}; build one first")
+    known = spark.read.parquet(*pointer["documents"])
+    files = store.written(scans.files_under(spark, inbox).filter(scans.accepted(F.col("path"))), "inbox-files")
+    pages = store.written(reading.document_extraction(scans.with_content(files, inbox)), "inbox-pages")
+    fresh = pages.filter(F.col("outcome") == reading.READ).join(known.select(F.col("source").alias("path")), "path", "left_anti")
+    last = known.agg(F.max("seq")).first()[0] or 0
+    batch = store.written(reading.recognise_names(fresh, known).orderBy("modified_at", "path").select(
+        (F.lit(last + 1) + F.monotonically_increasing_id()).alias("seq"), F.col("path").alias("source"),
+        F.lit(now).cast("timestamp_ntz").alias("processed_at"), "payload"), "inbox-responses")
+    ledger_append(spark, root, batch, inflation_feed, merit_adjustments)
+    archive = f"{archive_dir.rstrip('/')}/run={uuid.uuid4().hex}"
+    for outcome in (reading.READ, reading.BLANK, reading.UNREADABLE):
+        scans.move_files(pages.filter(F.col("outcome") == outcome), inbox, f"{archive}/{outcome}")
+    pointer = store.read_pointer(spark, root)
+    added = spark.read.parquet(*pointer["documents"]).join(batch.select("seq"), "seq", "left_semi")
+    tables = [store.read_table(spark, pointer["version"], b) for b in (policy.BUCKET_PAYABLE_RECEIPT, policy.BUCKET_RECEIVABLE_RECEIPT)]
+    matched = tables[0].union(tables[1]).filter(F.col("seq") > last).groupBy("seq").agg(F.count("*").cast("int").alias("matched_lines"))
+    return added.join(matched, "seq", "left").select(
+        F.col("source").alias("path"), "id", "doc_type", "entity_name", "stored", "line_count", F.coalesce("matched_lines", F.lit(0)).alias("matched_lines"))
+
+
 def changed_tables(docs: DataFrame, known: DataFrame, tables: dict[str, DataFrame], rates: DataFrame,
                    adjustments: DataFrame) -> dict[str, DataFrame]:
     """The new and changed rows of the eleven tables after adding ``docs`` to the ``known`` documents."""

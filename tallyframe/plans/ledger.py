@@ -255,22 +255,16 @@ def _publish(spark: SparkSession, staging: str, final: str) -> None:
 
 
 def _fingerprint(spark: SparkSession, paths: list[str], params: str) -> str:
-    """Hash of each input's size, file count and modification time plus parameters.
+    """Hash of path, size and modification time of every input file, plus parameters.
 
-    One content summary and one status call per table, however many files it
-    holds, so fingerprinting stays cheap on inputs of many files.  A file replaced by one
-    of equal size deeper in a table's folder goes unnoticed.
+    Spark lists the files and adds up their hashes without reading them, in one job for all tables.
     """
     import hashlib
 
-    h = hashlib.sha256(f"{LAYOUT}:{params}".encode())
-    for path in paths:
-        p, fs = _fs(spark, path)
-        if not fs.exists(p):
-            h.update(f"{path}:absent;".encode())
-            continue
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        h.update(f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{summary.getFileCount()}:"
-                 f"{summary.getDirectoryCount()}:{status.getModificationTime()};".encode())
+    h = hashlib.sha256(f"{LAYOUT}:{params}:{paths}".encode())
+    there = [path for path in paths if _exists(spark, path)]
+    if there:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(there)
+        one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        h.update(repr(files.agg(F.count("*"), F.sum(one)).first()).encode())
     return h.hexdigest()[:32]

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-import datetime
+import re
 import uuid
+from collections.abc import Callable, Iterator
+from functools import reduce
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions import policy
+from tallyframe.session import ship_package
+from tallyframe.sources.store import written
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -34,61 +40,99 @@ def read_scan_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LISTING_SCHEMA).parquet(path)
 
 
-LISTING_OUT = T.StructType([T.StructField("path", T.StringType()),
-                            T.StructField("extension", T.StringType()),
-                            T.StructField("length", T.LongType()),
-                            T.StructField("modified_at", T.TimestampType())])
+LISTING_OUT = "path string, extension string, length long, modified_at timestamp"
+#: Files whose contents a task holds at once.
+FILES_HELD = 100
+FOUND = "path string, length long, modified_at timestamp, is_folder boolean"
 
 
-def _accepted_name(name: str) -> str | None:
-    if "." not in name:
-        return None
-    ext = name.rsplit(".", 1)[-1].lower()
-    return ext if ext in policy.ACCEPTED_EXTENSIONS else None
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and the folder's path in it."""
+    return fs.FileSystem.from_uri(folder if "://" in folder else re.sub("^file:/*", "/", folder))
+
+
+def _in_tasks(rows: DataFrame, work: Callable[[str], list[tuple]], schema: str) -> DataFrame:
+    """What ``work`` returns for the ``path`` of each row, dealt over all cores."""
+    ship_package(rows.sparkSession)
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        for path in (path for batch in batches for path in batch["path"]):
+            rows += work(path)
+            if len(rows) >= FILES_HELD:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
+
+    return rows.select("path").repartition(rows.sparkSession.sparkContext.defaultParallelism * 4).mapInPandas(run, schema)
+
+
+def files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, modified_at)`` of every file, with paths relative to ``folder``.
+
+    Each level of subfolders is one Spark job whose tasks list their own folders, so no file name passes
+    through the driver.  Empty files are listed too, which Spark's file sources leave out.  Tasks open
+    ``folder`` with ``pyarrow.fs``; for ``hdfs://`` they need libhdfs.
+    """
+    def entries(path: str) -> list[tuple]:
+        system, root = _open(folder)
+        found = system.get_file_info(fs.FileSelector(f"{root.rstrip('/')}/{path}".rstrip("/"), allow_not_found=True))
+        return [(f"{path}/{f.base_name}".lstrip("/"), f.size, pd.Timestamp((f.mtime_ns + 500) // 1000, unit="us", tz="UTC"),
+                 f.type == fs.FileType.Directory) for f in found]
+
+    level, files = spark.createDataFrame([("",)], "path string"), []
+    while True:
+        found = written(_in_tasks(level, entries, FOUND), "folder-entries")
+        files.append(found.filter("NOT is_folder").drop("is_folder"))
+        level = found.filter("is_folder")
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, files)
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """``(path, modificationTime, content)`` of listed files, as Spark's ``binaryFile`` source names them."""
+    def read(path: str) -> list[tuple]:
+        system, root = _open(folder)
+        with system.open_input_stream(f"{root.rstrip('/')}/{path}") as file:
+            return [(path, file.read())]
+
+    content = _in_tasks(files, read, "path string, content binary")
+    return files.select("path", F.col("modified_at").alias("modificationTime")).join(content, "path")
+
+
+def move_files(files: DataFrame, folder: str, target: str) -> int:
+    """Move listed files from ``folder`` to ``target``, keeping their relative paths; returns how many were moved.
+
+    A task that runs again finds its files moved and goes on.  A file that cannot be moved raises OSError.
+    """
+    def move(path: str) -> list[tuple]:
+        (system, source), (_, goal) = _open(folder), _open(target)
+        source, goal = f"{source.rstrip('/')}/{path}", f"{goal.rstrip('/')}/{path}"
+        there = fs.FileType.NotFound
+        if system.get_file_info(source).type != there or system.get_file_info(goal).type == there:
+            system.create_dir(goal.rsplit("/", 1)[0], recursive=True)
+            system.move(source, goal)
+        return [(path,)]
+
+    return _in_tasks(files, move, "path string").count()
 
 
 def document_scan(spark: SparkSession, folder: str, archive_dir: str, output_dir: str) -> DataFrame:
     """List accepted scans under ``folder`` and move each to ``archive_dir``.
 
-    Spark's file sources skip zero-length files, but an empty upload is still a
-    scan to account for, so the folder is listed through the Hadoop FileSystem
-    API (the same driver-side listing a file source performs; only names, sizes
-    and times are read, never contents).  Files whose final extension, in any
-    case, is accepted are recorded and moved to a folder of this run under
-    ``archive_dir``, keeping their relative path, so a rerun does not list them again
-    and a path that is uploaded again replaces nothing; other files stay in place.
-    The run's listing is added to ``output_dir`` and returned.  A file that cannot be
-    moved raises OSError.
+    Files whose final extension, in any case, is accepted are recorded and moved to a folder of this run
+    under ``archive_dir``, keeping their relative path, so a rerun does not list them again and a path that is
+    uploaded again replaces nothing; other files stay in place.  An empty upload is still a scan to account
+    for.  The run's listing is added to ``output_dir`` before anything is moved, and returned.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    root = Path(folder)
-    fs = root.getFileSystem(conf)
-    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
-    run = uuid.uuid4().hex
-    archive, output = Path(archive_dir, f"run={run}"), f"{output_dir.rstrip('/')}/run={run}"
-    rows = []
-    if fs.exists(root):
-        it = fs.listFiles(root, True)
-        while it.hasNext():
-            st = it.next()
-            full = st.getPath().toString()
-            ext = _accepted_name(st.getPath().getName())
-            if ext is None or not full.startswith(prefix):
-                continue
-            rel = full[len(prefix):]
-            rows.append((rel, ext, st.getLen(),
-                         datetime.datetime.fromtimestamp(st.getModificationTime() / 1000.0,
-                                                         tz=datetime.timezone.utc)))
-    listing = spark.createDataFrame(rows, LISTING_OUT)
-    listing.write.parquet(output)
-    for rel, _ext, _len, _t in rows:
-        target = Path(archive, rel)
-        fs.mkdirs(target.getParent())
-        if not fs.rename(Path(prefix + rel), target):
-            raise OSError(f"could not move {prefix}{rel} to {target.toString()}")
-    return spark.read.schema(LISTING_OUT).parquet(output)
+    run = f"run={uuid.uuid4().hex}"
+    output = f"{output_dir.rstrip('/')}/{run}"
+    found = files_under(spark, folder).filter(accepted(F.col("path")))
+    found.select("path", extension(F.col("path")).alias("extension"), "length", "modified_at").write.parquet(output)
+    listing = spark.read.schema(LISTING_OUT).parquet(output)
+    move_files(listing, folder, f"{archive_dir.rstrip('/')}/{run}")
+    return listing
 
 
 def scan_extraction_gaps(listing: DataFrame, extractions: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ import pytest
 
 from tallyframe.functions.typeface import HEIGHT, WIDTH, glyphs
 from tallyframe.operators.reading import document_extraction
-from tallyframe.sources import payloads
+from tallyframe.plans import jobs
+from tallyframe.plans.ledger import ADJUSTMENT_SCHEMA
+from tallyframe.sources import inflation, payloads
 
 US = "TALLOWFIELD TRADING LTD"
 ROWS = [("PAPER CLIP, A3 (SKU 00FF12)", "12", "4.15"), ("J&Q ZINC BOX-LID", "1.5", ""), ("GLUE", "3", "1200.0005")]
@@ -97,3 +99,25 @@ def test_ingestion_takes_the_payloads(spark, read):
 
 def test_no_pages(spark):
     assert document_extraction(spark.createDataFrame([], "path string, modificationTime timestamp, content binary")).collect() == []
+
+
+def test_an_inbox_is_added_to_the_ledger_once(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "ledger")
+    known = {"id": "K1", "type": "inv_sent", "client_name": "Nørth & Sons", "items": [{"name": "J&Q zinc BOX-LID", "qty": 9, "price": 1}, {"name": "Glüe", "qty": 1, "price": 2}]}
+    responses = [(5, "old.png", datetime.datetime(2024, 1, 1), json.dumps(known))]
+    spark.createDataFrame(responses, payloads.EXTRACTIONS_SCHEMA).write.parquet(str(tmp_path / "in" / "extractions.parquet"))
+    feed, adjustments = spark.createDataFrame([], inflation.FEED_SCHEMA), spark.createDataFrame([], ADJUSTMENT_SCHEMA)
+    feed.write.parquet(str(tmp_path / "in" / "inflation_feed.parquet"))
+    adjustments.write.parquet(str(tmp_path / "in" / "merit_adjustments.parquet"))
+    jobs.ledger_build(spark, str(tmp_path / "in"), root)
+    files = {"a/receipt.png": png(printed("RECEIPT", US, "NORTH & SONS")), "a/b/blank.PNG": png([]), "empty.png": b"", "notes.txt": b"stays"}
+    for path, content in files.items():
+        (inbox / path).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / path).write_bytes(content)
+    args = (spark, root, str(inbox), str(tmp_path / "archive"), feed, adjustments, datetime.datetime(2026, 1, 1))
+    rows = [tuple(r) for r in jobs.inbox_process(*args).collect()]
+    assert rows == [("a/receipt.png", "AB-0071", "rec_sent", "Nørth & Sons", True, 3, 2)]
+    left = {str(p.relative_to(inbox)) for p in inbox.rglob("*") if p.is_file()}
+    kept = {"/".join(p.relative_to(tmp_path / "archive").parts[1:]) for p in (tmp_path / "archive").rglob("*") if p.is_file() and p.suffix != ".crc"}
+    assert left == {"notes.txt"} and kept == {"read/a/receipt.png", "blank/a/b/blank.PNG", "unreadable/empty.png"}
+    assert jobs.inbox_process(*args).collect() == []

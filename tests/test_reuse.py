@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import os
 
 from tallyframe.plans.ledger import ADJUSTMENT_SCHEMA, Ledger, _fingerprint
 from tallyframe.sources.inflation import FEED_SCHEMA
@@ -30,3 +31,14 @@ def test_fingerprint_follows_inputs(spark, tmp_path):
     _write(spark, folder, [3], mode="append")
     assert _fingerprint(spark, paths, "") != a
     assert Ledger.from_folder(spark, folder).log.count() == first + 1
+
+
+def test_a_file_replaced_by_one_of_equal_size_is_noticed(spark, tmp_path):
+    inner = tmp_path / "extractions.parquet" / "part=1"
+    inner.mkdir(parents=True)
+    (inner / "a.parquet").write_bytes(b"one")
+    before = _fingerprint(spark, [str(tmp_path / "extractions.parquet"), str(tmp_path / "none")], "")
+    assert before == _fingerprint(spark, [str(tmp_path / "extractions.parquet"), str(tmp_path / "none")], "")
+    (inner / "a.parquet").write_bytes(b"two")
+    os.utime(inner / "a.parquet", (5, 5))
+    assert before != _fingerprint(spark, [str(tmp_path / "extractions.parquet"), str(tmp_path / "none")], "")

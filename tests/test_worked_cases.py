@@ -257,3 +257,15 @@ def test_mean_half_up_is_exact(spark):
         vals = [v for k, v in rows if k == g]
         exact = (sum(vals) / len(vals)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
         assert got[g] == exact, g
+
+
+def test_small_amounts_keep_all_their_places(spark):
+    items = [("bolt", "0.0999", "0.0005"), ("nut", "1.0001", "0.0137")]
+    text = '{"id": "%s", "type": "inv_sent", "client_name": "Acme", "total": 0.0137, "items": [%s]}'
+    lines = ", ".join('{"name": "%s", "qty": %s, "price": %s}' % i for i in items)
+    led = Ledger(spark, _ext(spark, [(i, text % (f"I{i}", lines)) for i in (1, 2, 3)]))
+    from tallyframe.operators import ingest
+    check = ingest.header_total_check(led.headers).first()
+    assert (check.lines_amount, check.matches) == (Decimal("0.0138"), False)
+    bill = reports.double_billing(led.log).first()
+    assert (bill.invoices, bill.amount, bill.excess) == (3, Decimal("0.01375132"), Decimal("0.02750264"))
