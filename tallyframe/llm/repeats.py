@@ -41,21 +41,29 @@ def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return best(values[:len(values) - (size - width)], values[size - width:])
 
 
-def anchors(words: np.ndarray, window: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of ``window`` words its anchor, and the anchors at their different places.
+def anchors(words: np.ndarray, window: int, rounds: int, firsts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of ``window`` words its anchor, then the anchors at their different places, and these places.
 
     The anchor is one of the symbols that the window shares with every equal one: the one of
-    most words, and among these the one of least name.
+    most words, and among these the one of least name.  It depends on the window's words alone,
+    so many texts can lie in ``words`` one after another: ``firsts`` then holds where each begins,
+    and at last the number of words.  Windows that reach into a next text have the anchor 0.
     """
     edge = 2**rounds
+    choices = window - 3 * edge + 1
+    if choices < 1:
+        raise ValueError(f"{rounds} rounds need windows of at least {3 * edge} words")
     if len(words) < window:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
     names, starts = recompress(words, rounds)
     spans = np.diff(starts, append=len(words))
     keys = np.full(len(words), _LAST)
     keys[starts] = (edge - spans).astype(np.uint64) << np.uint64(60) | names >> np.uint64(4)
-    choices = window - 3 * edge + 1
     chosen = _sliding(keys[edge:len(words) - window + edge + choices], choices, np.minimum)
+    if firsts is not None:
+        ends = np.repeat(firsts[1:], np.diff(firsts))[:len(chosen)]
+        chosen[ends - np.arange(len(chosen)) < window] = 0
     around = np.concatenate([np.zeros(choices - 1, np.uint64), chosen, np.zeros(choices - 1, np.uint64)])
     places = keys[edge:edge + len(chosen) + choices - 1]
-    return chosen, places[_sliding(around, choices, np.maximum) == places]
+    at = np.flatnonzero(_sliding(around, choices, np.maximum) == places)
+    return chosen, places[at], at + edge

@@ -30,10 +30,19 @@ from tallyframe.session import ship_package
 WINDOW, ROUNDS = 35, 2
 
 
-def _word_names(texts: list[str | None]) -> Iterator[np.ndarray]:
-    for _, _, data, text_starts in joined(texts):
+def _word_names(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Per run of texts: its bounds, the names of all its words, and where each text's words begin."""
+    for first, last, data, text_starts in joined(texts):
         begin, end = word_bounds(data)
-        yield from np.split(word_names(data, begin, end), np.searchsorted(begin, text_starts[1:-1]))
+        yield first, last, word_names(data, begin, end), np.searchsorted(begin, text_starts)
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which values are wanted; looks each run of equal neighbours up once.  ``wanted`` is sorted and not empty."""
+    runs = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
+    different = values[runs]
+    at = np.minimum(np.searchsorted(wanted, different), len(wanted) - 1)
+    return np.repeat(wanted[at] == different, np.diff(runs, append=len(values)))
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -61,18 +70,27 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW, rounds: int = ROUND
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(anchors(words, window, rounds)[1], return_counts=True) for words in _word_names(list(batch["text"]))]
-            yield pd.DataFrame({"anchor": np.concatenate([a for a, _ in found]).view(np.int64),
-                                "name": np.repeat(batch["name"].to_numpy(), [len(a) for a, _ in found]),
-                                "again": np.concatenate([n > 1 for _, n in found])})
+            for first, last, words, firsts in _word_names(list(batch["text"])):
+                _, found, places = anchors(words, window, rounds, firsts)
+                owner = np.searchsorted(firsts, places, "right") - 1
+                order = np.lexsort((found, owner))
+                found, owner = found[order], owner[order]
+                new = np.ones(len(found) + 1, bool)
+                new[1:-1] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+                once = np.flatnonzero(new[:-1])
+                yield pd.DataFrame({"anchor": found[once].view(np.int64), "name": batch["name"].to_numpy()[first:last][owner[once]],
+                                    "again": ~new[once + 1]})
 
     def name_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, text, shared in zip(batch["name"], batch["text"], batch["anchors"]):
-                for words in _word_names([_unpacked(text).decode("utf-8", "surrogatepass")]):
-                    chosen, _ = anchors(words, window, rounds)
-                    starts = np.flatnonzero(np.isin(chosen, np.asarray(shared, np.int64).view(np.uint64)))
-                    yield pd.DataFrame({"window": window_names(words, window)[starts].view(np.int64), "name": name, "start": starts})
+            # an anchor that occurs again in one text does so in all, so texts can share one list
+            shared = np.unique(np.concatenate(batch["anchors"].to_list()).astype(np.int64).view(np.uint64))
+            texts = [_unpacked(text).decode("utf-8", "surrogatepass") for text in batch["text"]]
+            for first, last, words, firsts in _word_names(texts):
+                starts = np.flatnonzero(_among(anchors(words, window, rounds, firsts)[0], shared))
+                owner = np.searchsorted(firsts, starts, "right") - 1
+                yield pd.DataFrame({"window": window_names(words, window)[starts].view(np.int64),
+                                    "name": batch["name"].to_numpy()[first:last][owner], "start": (starts - firsts[owner]).astype(np.int32)})
 
     found = texts.mapInPandas(find_anchors, "anchor long, name long, again boolean")
     shared = (found.groupBy("anchor").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.max("again").alias("again"))
