@@ -58,3 +58,23 @@ def test_rare_words_stay_unknown_however_many_there_are(spark):
     scores = {r.doc_id: r.loss_difference for r in ns.cross_entropy_difference(docs, docs.filter("doc_id % 2 = 0"), docs).collect()}
     alike = [scores[i] for i in range(10, len(texts))]
     assert len(scores) == len(texts) and max(alike) - min(alike) < 1e-9
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_packed_counts_come_back(size):
+    rng = ns.np.random.default_rng(size)
+    names = ns.np.unique(rng.integers(0, 2**64, size, dtype=ns.np.uint64))
+    counts = rng.integers(0, 2**40, (2, len(names)), dtype=ns.np.uint64)
+    packed = ns.packed_counts(names, *counts)
+    found, sides, lengths = ns.unpacked_counts([packed, packed])
+    assert lengths == [len(names)] * 2 and (found == ns.np.tile(names, 2)).all() and (sides == ns.np.tile(counts, 2)).all()
+
+
+def test_scores_do_not_depend_on_blocks_and_shares(spark, monkeypatch):
+    texts = ["the cat sat on the mat", None, "stocks fell on the day", "the mat fell", ""] * 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    score = lambda: {r.doc_id: r.loss_difference for r in ns.cross_entropy_difference(docs, docs.filter("doc_id % 5 = 0"), docs).collect()}
+    whole = score()
+    monkeypatch.setattr(ns, "BLOCK", 200)
+    monkeypatch.setattr(ns, "BLOCKS_A_SHARE", 1)
+    assert score() == pytest.approx(whole, nan_ok=True) and len(whole) == len(texts)
