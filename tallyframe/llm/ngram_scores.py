@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, Stru
 
 from tallyframe.llm.rows import with_text_columns
 from tallyframe.llm.storage import stored, table
-from tallyframe.llm.text_arrays import joined, mix, word_bounds, word_names
+from tallyframe.llm.text_arrays import GAP, joined, mix, word_bounds, word_names
 from tallyframe.session import ship_package
 
 #: Unseen words have the share of 2^16 occurrences together.
@@ -74,11 +74,25 @@ def _names(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield first, last, names, mix(before * np.uint64(3) + names), firsts
 
 
-def _in_blocks(texts: list[str | None]) -> list[list]:
-    """A block number for every text, and the text compressed."""
-    numbers, packer = np.random.default_rng(), zstandard.ZstdCompressor(3)
-    blocks = [int(n) for first, last, _, _ in joined(texts, BLOCK) for n in [numbers.integers(1 << 62)] * (last - first)]
-    return [blocks, [None if t is None else packer.compress(t.encode("utf-8", "surrogatepass")) for t in texts]]
+def _packed(rows: DataFrame, text_col: str) -> DataFrame:
+    """Compress the texts, so that moving and storing them costs less."""
+    def compress(texts: list[str | None]) -> list[list[bytes | None]]:
+        packer = zstandard.ZstdCompressor(3)
+        return [[None if t is None else packer.compress(t.encode("utf-8", "surrogatepass")) for t in texts]]
+
+    return with_text_columns(rows, text_col, StructType([StructField(text_col, BinaryType())]), compress)
+
+
+def _block_numbers(packed: list[bytes | None]) -> list[list[int]]:
+    """A number for every run of texts that together fill a block."""
+    numbers, size, blocks = np.random.default_rng(), BLOCK, []
+    for text in packed:
+        own = len(GAP) + (zstandard.frame_content_size(text) if text else 0)
+        if not blocks or size + own > BLOCK:
+            number, size = int(numbers.integers(1 << 62)), 0
+        blocks.append(number)
+        size += own
+    return [blocks]
 
 
 def _plain_texts(column: pa.ChunkedArray | pa.Array) -> list[str | None]:
@@ -170,9 +184,9 @@ def _log_probability(counts: tuple[np.ndarray, np.ndarray], total: float, firsts
 
 
 def _scored(texts: DataFrame, text_col: str, keep_text: bool = True) -> DataFrame:
-    """Score the rows ``to score`` by the texts ``in target`` and ``in background``; drops these three columns."""
-    in_blocks = StructType([StructField("block of the text", LongType()), StructField(text_col, BinaryType())])
-    texts = stored(with_text_columns(texts, text_col, in_blocks, _in_blocks), "texts-in-blocks")
+    """Score the rows ``to score`` by the packed texts ``in target`` and ``in background``; drops these three columns."""
+    block = StructType([StructField("block of the text", LongType())])
+    texts = stored(with_text_columns(texts, text_col, block, _block_numbers), "texts-in-blocks")
     shares = 1 + texts.select("block of the text").distinct().count() // BLOCKS_A_SHARE
     counts = texts.select(F.col("`block of the text`").alias("block"), f"`{text_col}`", "in target", "in background").mapInArrow(
         _counter(text_col, shares), "kind byte, share int, block long, counts binary")
@@ -225,13 +239,13 @@ def cross_entropy_difference(rows: DataFrame, target: DataFrame, background: Dat
     texts = _with_roles(rows, True, False, False)
     for more, in_target in ((target, True), (background, False)):
         texts = texts.unionByName(_with_roles(more.select(text_col), False, in_target, not in_target), allowMissingColumns=True)
-    return _scored(texts, text_col).select(*[f"`{c}`" for c in rows.columns], *ADDED.names)
+    return _scored(_packed(texts, text_col), text_col).select(*[f"`{c}`" for c in rows.columns], *ADDED.names)
 
 
 def document_target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document reads like those labelled good and not toxic, against all documents."""
     docs = _with_roles(table(spark, folder, "documents").select("doc_id", "text"), True, False, True).drop("in target")
     good = table(spark, folder, "labels").filter("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("in target")).distinct()
-    # written first, so that Spark knows its size and moves the texts only if it is large
-    marked = docs.join(stored(good, "target-ids"), "doc_id", "left").fillna(False, ["in target"])
+    # labels grow with the documents, so they are never broadcast
+    marked = _packed(docs, "text").join(good.hint("merge"), "doc_id", "left").fillna(False, ["in target"])
     return _scored(marked, "text", keep_text=False)
