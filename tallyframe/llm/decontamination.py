@@ -9,6 +9,7 @@ three words in a row are intact anywhere in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tallyframe.llm.rows import with_text_columns
-from tallyframe.llm.storage import table
+from tallyframe.llm.storage import stored, table
 from tallyframe.llm.text_arrays import joined, window_names, word_bounds, word_names
 from tallyframe.session import ship_package
 
@@ -116,15 +117,21 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     """``docs`` with ``leaks``, the benchmark items each text holds: ``(item_id, score, start_word, end_word)``.
 
     Words are compared without case and punctuation.  Null texts hold nothing, null items and
-    items of fewer than three words are found nowhere.  Items are read in blocks of
-    ``ITEMS_AT_ONCE``, so any number of them fits; all rows and other columns of ``docs`` stay.
+    items of fewer than three words are found nowhere.  Equal rows get equal leaks, and all rows and
+    other columns of ``docs`` stay.  Items are read in blocks of ``ITEMS_AT_ONCE``.  Before a further
+    block is shared, what the last one found is written and the block given up, so that one is in
+    memory at a time.
     """
     ship_package(docs.sparkSession)
     leak = StructType([StructField("item_id", benchmark.schema[item_id_col].dataType), StructField("score", DoubleType()),
                        StructField("start_word", LongType()), StructField("end_word", LongType())])
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(ArrayType(leak)))
     lines = benchmark.select(item_id_col, item_text_col).dropna(subset=[item_text_col]).toLocalIterator()
-    while block := [row for row, _ in zip(lines, range(ITEMS_AT_ONCE))]:
+    shared = None
+    while block := list(islice(lines, ITEMS_AT_ONCE)):
+        if shared:
+            out = stored(out, "leaks-so-far")
+            shared.destroy()
         shared = docs.sparkSession.sparkContext.broadcast(_with_seeds([r[0] for r in block], [r[1] for r in block]))
         added = StructType([StructField("leaks of a block", ArrayType(leak))])
         out = with_text_columns(
