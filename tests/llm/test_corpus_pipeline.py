@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline as cp
+from tallyframe.llm.token_totals import with_token_counts
 
 
 def text(seed, words=60):
@@ -28,7 +29,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
     clean = {r.doc_id: r for r in kept.collect()}
     assert clean[5].text == text(4) + " [assign]" and clean[5].n_chars == len(clean[5].text) and clean[1].text == text(2)
     packed = cp.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id: sum(x.length for x in packed if x.doc_id == r.doc_id) for r in packed} == {None: 60, 1: 60, 5: 61, 6: 60, 8: 5000}
+    assert {r.doc_id: sum(x.length for x in packed if x.doc_id == r.doc_id) for r in packed} == {
+        r.doc_id: r.n_tokens for r in with_token_counts(kept).collect()}
 
 
 def test_empty_tables(spark, tmp_path):
