@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tallyframe.functions import policy
 from tallyframe.operators.merit import STREAK_PENALTY_BY_POSITION
 from tallyframe.sources.payloads import EXTRACTIONS_SCHEMA, decode
+from tallyframe.streaming.state import stream_settings
 
 STATE = T.StructType([
     T.StructField("entity_id", T.LongType()), T.StructField("merit", T.LongType()),
@@ -92,7 +93,8 @@ def start(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str,
     writer = (out.writeStream.format("parquet").option("path", output_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with stream_settings(spark):
+        return writer.start()
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ overwrites exactly those folders, so every batch is applied once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,28 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, provider: str | None = None) -> Iterator[None]:
+    """Settings for a streaming query that is started inside: its shuffle partitions and state store.
+
+    Streams do not merge small shuffle partitions, and the first start fixes their number.  Each costs a task,
+    a file in every table, and a Python worker and a commit if it keeps state, however few rows a micro-batch
+    brings.  So there are two for every core, and no more than the session has.
+    """
+    shuffles = "spark.sql.shuffle.partitions"
+    settings = {shuffles: str(min(int(spark.conf.get(shuffles)), max(8, 2 * spark.sparkContext.defaultParallelism)))}
+    if provider:
+        settings["spark.sql.streaming.stateStore.providerClass"] = provider
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_output(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 

@@ -111,3 +111,10 @@ def test_lines_delivered_again_are_matched_once(spark, tmp_path):
         matching_state.start(spark, folder, out, ckpt).awaitTermination()
     found = matching_state.matches(spark, out).select("receipt_seq", "receipt_line_no", "invoice_seq", "fulfilled_after").collect()
     assert sorted((r[0], r[1], r[2], r[3] and float(r[3])) for r in found) == [(2, 0, 1, 3.0), (2, 1, None, None)]
+
+
+def test_scans_are_filtered_without_parsing_again(spark):
+    found = merit_state.scans(spark.createDataFrame(BATCHES[0], EXTRACTIONS_SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("parseJson" in step for step in plan)
+    assert not any("parseJson" in step for step in plan if "Filter" in step)
