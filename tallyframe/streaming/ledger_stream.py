@@ -57,24 +57,22 @@ class LedgerStream:
         spark, root, n = self.spark, self.root, batch_id
         hwm_df = S.read_state(spark, root, "progress", PROGRESS, n)
         hwm = hwm_df.agg(F.max("hwm")).collect()[0][0]
-        rows = batch.dropDuplicates(["seq"])
         if hwm is not None:
-            rows = rows.filter(F.col("seq") > F.lit(hwm))
-        rows = rows.cache()
-        log = self._ingest(rows, n)
+            batch = batch.filter(F.col("seq") > F.lit(hwm))
+        # Decoding also drops copies within the batch.  Its rows are read twice below, so they are kept first.
+        docs = ingest.documents(batch).cache()
+        new_hwm = docs.agg(F.max("seq").alias("m")).collect()[0][0]
+        log = self._ingest(docs, n)
         if "prices" in self.parts and self.rates is not None:
             self._prices(log, n)
-        new_hwm = rows.agg(F.max("seq").alias("m")).collect()[0][0]
         top = hwm if new_hwm is None else (new_hwm if hwm is None else max(hwm, new_hwm))
         S.write_state(spark.createDataFrame([(top,)], PROGRESS), root, "progress", n)
         log.unpersist()
-        rows.unpersist()
+        docs.unpersist()
 
     # ingest ------------------------------------------------------------------------------
-    def _ingest(self, rows: DataFrame, n: int) -> DataFrame:
+    def _ingest(self, docs: DataFrame, n: int) -> DataFrame:
         spark, root = self.spark, self.root
-        # The names are read from the decoded rows again, so these are kept.
-        docs = ingest.documents(rows).cache()
         log = ingest.with_entity_ids(docs)
         seen = S.read_output(spark, root, "keys", KEYS, before=n).select(
             "doc_type", "doc_id", F.lit(True).alias("_seen"))
@@ -100,7 +98,6 @@ class LedgerStream:
             F.col("_f.processed_at").alias("first_seen_at"))
         prior = S.read_output(spark, root, "registry", REGISTRY, before=n).select("entity_name")
         S.write_output(new_names.join(prior, "entity_name", "left_anti"), root, "registry", n)
-        docs.unpersist()
         return log
 
     # prices ------------------------------------------------------------------------------
@@ -139,7 +136,8 @@ def start(spark: SparkSession, input_dir: str, root: str, checkpoint: str,
     writer = (reader.parquet(input_dir).writeStream.foreachBatch(proc.process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with S.stream_settings(spark):
+        return writer.start()
 
 
 # results -----------------------------------------------------------------------------------

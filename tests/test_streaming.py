@@ -112,6 +112,25 @@ def test_lines_delivered_again_are_matched_once(spark, tmp_path):
     found = matching_state.matches(spark, out).select("receipt_seq", "receipt_line_no", "invoice_seq", "fulfilled_after").collect()
     assert sorted((r[0], r[1], r[2], r[3] and float(r[3])) for r in found) == [(2, 0, 1, 3.0), (2, 1, None, None)]
 
+def _started_with_many_partitions(spark, start):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64")
+    try:
+        start().awaitTermination()
+        assert spark.conf.get(name) == "64"
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_ingest_stream_writes_no_more_files_than_two_a_core(spark, tmp_path):
+    inp, root = str(tmp_path / "in"), tmp_path / "ledger"
+    rows = [_row(i, f"INV-{i}", "inv_sent", [("bolt", 1, 2.0)], name=f"Client {i}") for i in range(200)]
+    _deliver(spark, inp, [(0, rows)])
+    _started_with_many_partitions(spark, lambda: ledger_stream.start(spark, inp, str(root), str(tmp_path / "ck")))
+    assert 0 < len(list((root / "keys" / "batch_id=0").glob("*.parquet"))) <= 2 * spark.sparkContext.defaultParallelism
+    assert ledger_stream.ingest_result(spark, str(root)).count() == 200
+
 
 def test_scans_are_filtered_without_parsing_again(spark):
     found = merit_state.scans(spark.createDataFrame(BATCHES[0], EXTRACTIONS_SCHEMA))
