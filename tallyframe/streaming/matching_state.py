@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from tallyframe.functions import policy
 from tallyframe.functions.fifo import COMPLETED, PARTIAL, SCALE
 from tallyframe.operators.reconcile import invoice_lines_in, receipt_lines_in
+from tallyframe.streaming.state import stream_settings
 
 DEC, DEC38 = "decimal(18,4)", "decimal(38,4)"
 LINES = ("side string, item_name string, is_receipt boolean, seq long, line_no int, parent_id string, "
@@ -32,7 +33,6 @@ _OUTPUT = ("side string, receipt_seq long, receipt_line_no int, receipt_id strin
            "invoice_seq long, invoice_line_no int, invoice_id string, fulfilled_scaled long, status_after string, "
            "last_seq long, last_line long, total_scaled long, got_scaled long")
 _TYPES = {name: {"long": "Int64", "int": "Int32", "string": object}[kind] for name, kind in (c.split() for c in _OUTPUT.split(", "))}
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -113,12 +113,8 @@ def start(spark: SparkSession, lines_dir: str, output_dir: str, checkpoint: str,
         unscaled("fulfilled_scaled", DEC38).alias("fulfilled_after"), "status_after",
         "last_seq", "last_line", unscaled("total_scaled", DEC38).alias("total"), unscaled("got_scaled", DEC38).alias("got"))
     writer = result.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint).outputMode("append")
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
+    with stream_settings(spark, _ROCKSDB):
         return (writer.trigger(availableNow=True) if available_now else writer).start()
-    finally:
-        spark.conf.set(_PROVIDER, before)
 
 
 def matches(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -132,6 +132,15 @@ def test_ingest_stream_writes_no_more_files_than_two_a_core(spark, tmp_path):
     assert ledger_stream.ingest_result(spark, str(root)).count() == 200
 
 
+def test_matching_keeps_two_state_partitions_a_core(spark, tmp_path):
+    lines = matching_state.item_lines(Ledger(spark, spark.createDataFrame(BATCHES[0], EXTRACTIONS_SCHEMA)).log)
+    folder, out, ckpt = str(tmp_path / "lines"), str(tmp_path / "out"), tmp_path / "ck"
+    lines.write.parquet(folder)
+    _started_with_many_partitions(spark, lambda: matching_state.start(spark, folder, out, str(ckpt)))
+    kept = [p for p in (ckpt / "state" / "0").iterdir() if p.name.isdigit()]
+    assert 0 < len(kept) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_scans_are_filtered_without_parsing_again(spark):
     found = merit_state.scans(spark.createDataFrame(BATCHES[0], EXTRACTIONS_SCHEMA))
     plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
