@@ -2,7 +2,7 @@
 
 The extraction stream writes the item lines of new documents (``ledger_stream``).  This second stream
 reads them and keeps, for each side and exact item name, the queue of its open invoice lines.  A receipt
-touches the oldest line only, and a completed line leaves the state, so the work of a micro-batch follows
+touches the oldest lines only, and completed lines leave the state, so the work of a micro-batch follows
 the lines it brings and not what is open.  The same state keeps each item's totals for the fulfilment report.
 
 All lines of an item in one batch of the extraction stream lie in one file, so they arrive together and in
@@ -11,7 +11,10 @@ order.  Lines at or below the last one applied are repeats, for example of a bat
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -33,6 +36,10 @@ _OUTPUT = ("side string, receipt_seq long, receipt_line_no int, receipt_id strin
            "invoice_seq long, invoice_line_no int, invoice_id string, fulfilled_scaled long, status_after string, "
            "last_seq long, last_line long, total_scaled long, got_scaled long")
 _TYPES = {name: {"long": "Int64", "int": "Int32", "string": object}[kind] for name, kind in (c.split() for c in _OUTPUT.split(", "))}
+#: Lines of an item that lie in one value of the state store.
+BLOCK = 64
+#: Shares that the items are dealt to; a task holds the new lines of one share at a time.
+SHARES = 512
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -47,49 +54,73 @@ def item_lines(log: DataFrame) -> DataFrame:
 
 
 class OpenLines(StatefulProcessor):
-    """The open invoice lines of one item: a queue whose places are keys of the state store."""
+    """The open invoice lines of a share of the items: a queue for each, kept in blocks of places.
+
+    A call to the state store or a frame of rows costs far more than a line, so many items are handled at once
+    and lines next to each other are read and written together.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.queue = handle.getValueState("queue", "head long, tail long, last_seq long, last_line long, lines long, total long, counted long, got long")
-        self.lines = handle.getMapState("lines", "place long", "seq long, line_no int, parent_id string, qty long, filled long")
+        self.queues = handle.getMapState(
+            "queues", "item string", "head long, tail long, last_seq long, last_line long, lines long, total long, counted long, got long")
+        self.blocks = handle.getMapState("blocks", "item string, block long", "lines string")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        side, item = key
-        # One micro-batch's lines of one item: bounded by the trigger size.
-        batch = pd.concat(list(rows)).sort_values(["seq", "line_no"])
-        head, tail, last_seq, last_line, lines, total, counted, got = self.queue.get() or (0, 0, -1, -1, 0, 0, 0, 0)
-        changed, out = {}, []
-        for is_receipt, seq, line_no, parent, qty, has_qty, price in zip(*[batch[c].tolist() for c in (
-                "is_receipt", "seq", "line_no", "parent_id", "qty_scaled", "has_qty", "price")]):
+        # One micro-batch's lines of the share: bounded by the trigger size.
+        batch = pd.concat(list(rows)).sort_values(["side", "item_name", "seq", "line_no"])
+        lines = zip(*[batch[c].tolist() for c in ("side", "item_name", "is_receipt", "seq", "line_no", "parent_id", "qty_scaled", "has_qty", "price")])
+        out = []
+        for (side, item), of_item in groupby(lines, itemgetter(0, 1)):
+            out += self._item(side, item, of_item)
+        # Column by column, as a frame of mixed rows would turn long numbers with gaps into floats.
+        values = zip(*out) if out else [()] * len(_TYPES)
+        yield pd.DataFrame({name: pd.array(list(column), dtype=kind) for (name, kind), column in zip(_TYPES.items(), values)})
+
+    def _item(self, side: str, item: str | None, batch: Iterator[tuple]) -> list[tuple]:
+        """Apply the new lines of one item in order; returns its receipt lines and its totals."""
+        name = side if item is None else f"{side}:{item}"
+        head, tail, last_seq, last_line, lines, total, counted, got = self.queues.getValue((name,)) or (0, 0, -1, -1, 0, 0, 0, 0)
+        blocks, changed, out = {}, set(), []
+
+        def block(place: int) -> list:
+            number = place // BLOCK
+            if number not in blocks:
+                stored = self.blocks.getValue((name, number))
+                blocks[number] = json.loads(stored[0]) if stored else []
+            return blocks[number]
+
+        for _, _, is_receipt, seq, line_no, parent, qty, has_qty, price in batch:
             if (seq, line_no) <= (last_seq, last_line):
                 continue
             last_seq, last_line = seq, line_no
             if not is_receipt:
                 lines, total, counted = lines + 1, total + qty, counted + has_qty
                 if has_qty and item is not None:
-                    changed[tail] = (seq, line_no, parent, qty, 0)
+                    block(tail).append([seq, line_no, parent, qty, 0])
+                    changed.add(tail // BLOCK)
                     tail += 1
                 continue
             match = (None,) * 5
             if has_qty and item is not None and head < tail:
-                line = changed.get(head) or tuple(self.lines.getValue((head,)))
-                filled, got = line[4] + qty, got + qty
-                done = filled >= line[3]
-                match = (*line[:3], filled, COMPLETED if done else PARTIAL)
-                changed[head] = None if done else (*line[:4], filled)
-                head += done
+                line = block(head)[head % BLOCK]
+                line[4], got = line[4] + qty, got + qty
+                done = line[4] >= line[3]
+                match = (*line[:3], line[4], COMPLETED if done else PARTIAL)
+                changed.add(head // BLOCK)
+                if done:
+                    block(head)[head % BLOCK] = None
+                    head += 1
             out.append((side, seq, line_no, parent, item, qty if has_qty else None, price, *match, *(None,) * 4))
-        for place, line in changed.items():
-            if line:
-                self.lines.updateValue((place,), line)
-            elif self.lines.containsKey((place,)):
-                self.lines.removeKey((place,))
-        self.queue.update((head, tail, last_seq, last_line, lines, total, counted, got))
+        for number in changed:
+            # The block that the next line goes to stays, so that its lines keep their places.
+            if head < min(tail, (number + 1) * BLOCK) or (number == tail // BLOCK and tail % BLOCK):
+                self.blocks.updateValue((name, number), (json.dumps(blocks[number]),))
+            elif self.blocks.containsKey((name, number)):
+                self.blocks.removeKey((name, number))
+        self.queues.updateValue((name,), (head, tail, last_seq, last_line, lines, total, counted, got))
         if lines:
             out.append((side, None, None, None, item, None, None, *(None,) * 5, last_seq, last_line, total if counted else None, got))
-        # Column by column, as a frame of mixed rows would turn long numbers with gaps into floats.
-        values = zip(*out) if out else [()] * len(_TYPES)
-        yield pd.DataFrame({name: pd.array(list(column), dtype=kind) for (name, kind), column in zip(_TYPES.items(), values)})
+        return out
 
     def close(self) -> None:
         pass
@@ -102,7 +133,8 @@ def start(spark: SparkSession, lines_dir: str, output_dir: str, checkpoint: str,
     scaled = lines.select(
         "side", "item_name", "is_receipt", "seq", F.col("line_no").cast("long"), "parent_id", F.col("qty").isNotNull().alias("has_qty"),
         F.coalesce((F.col("qty") * SCALE).cast("long"), F.lit(0)).alias("qty_scaled"), F.col("price").cast("string").alias("price"))
-    found = scaled.groupBy("side", "item_name").transformWithStateInPandas(OpenLines(), _OUTPUT, "append", "none")
+    shared = scaled.withColumn("share", F.pmod(F.xxhash64("side", "item_name"), F.lit(SHARES)))
+    found = shared.groupBy("share").transformWithStateInPandas(OpenLines(), _OUTPUT, "append", "none")
 
     def unscaled(name, kind):
         return (F.col(name).cast("decimal(38,0)") / F.lit(SCALE)).cast(kind)
