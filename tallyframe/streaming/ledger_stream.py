@@ -6,6 +6,7 @@ inside ``foreachBatch`` and state is carried in versioned tables (see
 :mod:`tallyframe.streaming.state`):
 
 * ``progress``: the highest ``seq`` applied; rows at or below it are copies.
+* ``documents`` and ``log`` (outputs): decoded responses, before and after comparing them with earlier batches.
 * ``keys`` and ``registry`` (outputs): stored document keys and entity ids.
 * ``lines`` (output): item lines of stored documents, which ``matching_state`` reads.
 * ``last_price``: last price per (vendor, item) on received invoices.
@@ -59,16 +60,13 @@ class LedgerStream:
         hwm = hwm_df.agg(F.max("hwm")).collect()[0][0]
         if hwm is not None:
             batch = batch.filter(F.col("seq") > F.lit(hwm))
-        # Decoding also drops copies within the batch.  Its rows are read twice below, so they are kept first.
-        docs = ingest.documents(batch).cache()
-        new_hwm = docs.agg(F.max("seq").alias("m")).collect()[0][0]
+        # Decoding also drops copies within the batch.  Its rows are written first: planning each table below would
+        # otherwise go through all decoding steps again, which takes longer than a small micro-batch itself.
+        docs = S.written_output(ingest.documents(batch), root, "documents", n)
         log = self._ingest(docs, n)
         if "prices" in self.parts and self.rates is not None:
             self._prices(log, n)
-        top = hwm if new_hwm is None else (new_hwm if hwm is None else max(hwm, new_hwm))
-        S.write_state(spark.createDataFrame([(top,)], PROGRESS), root, "progress", n)
-        log.unpersist()
-        docs.unpersist()
+        S.write_state(docs.agg(F.greatest(F.max("seq"), F.lit(hwm).cast("long")).alias("hwm")), root, "progress", n)
 
     # ingest ------------------------------------------------------------------------------
     def _ingest(self, docs: DataFrame, n: int) -> DataFrame:
@@ -83,7 +81,7 @@ class LedgerStream:
                .withColumn("line_count", F.when(F.col("stored"), F.col("line_count")).otherwise(F.lit(0)))
                .withColumn("entity_id", F.coalesce(F.col("_known_id"), F.col("entity_id")))
                .drop("_seen", "_known_id"))
-        log = log.cache()
+        log = S.written_output(log, root, "log", n)
         S.write_output(ingest.document_ingest(log), root, "ingest", n)
         S.write_output(ingest.quarantine(log), root, "quarantine", n)
         heads = ingest.invoice_headers(log)

@@ -48,19 +48,30 @@ def write_output(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 
 
+def written_output(df: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Like ``write_output``; returns the rows as read back, whose plan no longer holds the steps that made them."""
+    write_output(df, root, name, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}/batch_id={batch_id}")
+
+
 def write_once(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Like ``write_output``, but a batch that was written whole stays, as another stream may be reading it."""
     if not _fs_exists(df.sparkSession, f"{root}/{name}/batch_id={batch_id}/_SUCCESS"):
         write_output(df, root, name, batch_id)
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that needs no Python worker to make."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
     """All batches of an output table (optionally only batches before ``before``)."""
     path = f"{root}/{name}"
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     if not _fs_exists(spark, path):
-        return spark.createDataFrame([], full)
+        return _no_rows(spark, full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if before is not None:
         df = df.filter(F.col("batch_id") < F.lit(before))
@@ -93,5 +104,5 @@ def read_state(spark: SparkSession, root: str, name: str, schema: T.StructType,
     base = f"{root}/state/{name}"
     earlier = [v for v in _versions(spark, base) if v < batch_id]
     if not earlier:
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(f"{base}/v={max(earlier)}")
