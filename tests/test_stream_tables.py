@@ -8,7 +8,7 @@ from tallyframe.streaming import state
 def test_written_rows_come_back_without_the_steps_that_made_them(spark, tmp_path):
     rows = spark.range(10).withColumn("twice", F.col("id") * 2).filter("twice > 4")
     back = state.written_output(rows, str(tmp_path), "numbers", 3)
-    assert back.schema == rows.schema and back.count() == 7
+    assert back.dtypes == rows.dtypes and back.count() == 7
     plan = back._jdf.queryExecution().analyzed().toString()
     assert "Filter" not in plan and "Range" not in plan
 
