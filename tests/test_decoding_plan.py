@@ -1,5 +1,6 @@
 """How much work decoding plans for each response."""
 
+from tallyframe.operators import ingest
 from tallyframe.sources import payloads
 
 
@@ -10,3 +11,9 @@ def _responses(spark):
 def test_fields_of_an_item_are_read_once(spark):
     plan = payloads.decode(_responses(spark))._jdf.queryExecution().analyzed().toString()
     assert plan.count("$.qty") == 1 and plan.count("$.price") == 1
+
+
+def test_columns_that_follow_from_others_are_not_shuffled(spark):
+    plan = ingest.documents(_responses(spark))._jdf.queryExecution().analyzed().toString()
+    below = plan[plan.rindex("Window"):]
+    assert "doc_id" in below and "entity_name" not in below and "is_error" not in below
