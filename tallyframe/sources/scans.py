@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import islice
 
 import pandas as pd
 from pyarrow import fs
@@ -41,31 +42,39 @@ def read_scan_listing(spark: SparkSession, path: str) -> DataFrame:
 
 
 LISTING_OUT = "path string, extension string, length long, modified_at timestamp"
-#: Files whose contents a task holds at once.
-FILES_HELD = 100
+#: Files whose contents a task holds at once, and entries of a folder in one block of rows.
+FILES_HELD, ENTRIES_HELD = 100, 10_000
 FOUND = "path string, length long, modified_at timestamp, is_folder boolean"
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder, and the folder's path in it."""
-    return fs.FileSystem.from_uri(folder if "://" in folder else re.sub("^file:/*", "/", folder))
+    system, root = fs.FileSystem.from_uri(folder if "://" in folder else re.sub("^file:/*", "/", folder))
+    return system, root.rstrip("/")
 
 
-def _in_tasks(rows: DataFrame, work: Callable[[str], list[tuple]], schema: str) -> DataFrame:
-    """What ``work`` returns for the ``path`` of each row, dealt over all cores."""
+def _in_tasks(rows: DataFrame, work: Callable[[Iterator[str]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """What ``work`` makes of the ``path`` of each row, task by task."""
     ship_package(rows.sparkSession)
-    names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
-        for path in (path for batch in batches for path in batch["path"]):
-            rows += work(path)
-            if len(rows) >= FILES_HELD:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-        yield pd.DataFrame(rows, columns=names)
+        return work(path for batch in batches for path in batch["path"])
 
-    return rows.select("path").repartition(rows.sparkSession.sparkContext.defaultParallelism * 4).mapInPandas(run, schema)
+    return rows.mapInPandas(run, schema)
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each row, dealt over all cores."""
+    return rows.select("path").repartition(rows.sparkSession.sparkContext.defaultParallelism * 4)
+
+
+def by_folder(rows: DataFrame) -> DataFrame:
+    """``rows`` in the order of their ``path``, dealt over all cores.
+
+    Tasks then work on neighbouring files of few folders.  Files in random order make all tasks wait for the same
+    folders, and a disk with more files than memory can list reads its directory anew for each.
+    """
+    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism * 4, "path").sortWithinPartitions("path")
 
 
 def files_under(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,15 +84,20 @@ def files_under(spark: SparkSession, folder: str) -> DataFrame:
     through the driver.  Empty files are listed too, which Spark's file sources leave out.  Tasks open
     ``folder`` with ``pyarrow.fs``; for ``hdfs://`` they need libhdfs.
     """
-    def entries(path: str) -> list[tuple]:
+    def entries(paths: Iterator[str]) -> Iterator[pd.DataFrame]:
         system, root = _open(folder)
-        found = system.get_file_info(fs.FileSelector(f"{root.rstrip('/')}/{path}".rstrip("/"), allow_not_found=True))
-        return [(f"{path}/{f.base_name}".lstrip("/"), f.size, pd.Timestamp((f.mtime_ns + 500) // 1000, unit="us", tz="UTC"),
-                 f.type == fs.FileType.Directory) for f in found]
+        for path in paths:
+            found = system.get_file_info(fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True))
+            for start in range(0, len(found), ENTRIES_HELD):
+                block = found[start:start + ENTRIES_HELD]
+                yield pd.DataFrame({
+                    "path": [f"{path}/{f.base_name}".lstrip("/") for f in block], "length": pd.array([f.size for f in block], "Int64"),
+                    "modified_at": pd.to_datetime([(f.mtime_ns + 500) // 1000 for f in block], unit="us", utc=True),
+                    "is_folder": [f.type == fs.FileType.Directory for f in block]})
 
     level, files = spark.createDataFrame([("",)], "path string"), []
     while True:
-        found = written(_in_tasks(level, entries, FOUND), "folder-entries")
+        found = written(_in_tasks(_dealt(level), entries, FOUND), "folder-entries")
         files.append(found.filter("NOT is_folder").drop("is_folder"))
         level = found.filter("is_folder")
         if level.isEmpty():
@@ -92,12 +106,16 @@ def files_under(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_content(files: DataFrame, folder: str) -> DataFrame:
     """``(path, modificationTime, content)`` of listed files, as Spark's ``binaryFile`` source names them."""
-    def read(path: str) -> list[tuple]:
+    def read(paths: Iterator[str]) -> Iterator[pd.DataFrame]:
         system, root = _open(folder)
-        with system.open_input_stream(f"{root.rstrip('/')}/{path}") as file:
-            return [(path, file.read())]
-
-    content = _in_tasks(files, read, "path string, content binary")
+        while held := list(islice(paths, FILES_HELD)):
+            contents = []
+            for path in held:
+                with system.open_input_stream(f"{root}/{path}") as file:
+                    contents.append(file.read())
+            yield pd.DataFrame({"path": held, "content": contents})
+
+    content = _in_tasks(_dealt(files), read, "path string, content binary")
     return files.select("path", F.col("modified_at").alias("modificationTime")).join(content, "path")
 
 
@@ -106,16 +124,24 @@ def move_files(files: DataFrame, folder: str, target: str) -> int:
 
     A task that runs again finds its files moved and goes on.  A file that cannot be moved raises OSError.
     """
-    def move(path: str) -> list[tuple]:
+    def move(paths: Iterator[str]) -> Iterator[pd.DataFrame]:
         (system, source), (_, goal) = _open(folder), _open(target)
-        source, goal = f"{source.rstrip('/')}/{path}", f"{goal.rstrip('/')}/{path}"
-        there = fs.FileType.NotFound
-        if system.get_file_info(source).type != there or system.get_file_info(goal).type == there:
-            system.create_dir(goal.rsplit("/", 1)[0], recursive=True)
-            system.move(source, goal)
-        return [(path,)]
-
-    return _in_tasks(files, move, "path string").count()
+        moved, made = 0, None
+        for path in paths:
+            old, new = f"{source}/{path}", f"{goal}/{path}"
+            if (parent := new.rpartition("/")[0]) != made:
+                system.create_dir(parent, recursive=True)
+                made = parent
+            try:
+                system.move(old, new)
+            except OSError:
+                before, after = system.get_file_info([old, new])
+                if before.type != fs.FileType.NotFound or after.type == fs.FileType.NotFound:
+                    raise
+            moved += 1
+        yield pd.DataFrame({"moved": [moved]})
+
+    return _in_tasks(by_folder(files.select("path")), move, "moved long").agg(F.coalesce(F.sum("moved"), F.lit(0))).first()[0]
 
 
 def document_scan(spark: SparkSession, folder: str, archive_dir: str, output_dir: str) -> DataFrame:
