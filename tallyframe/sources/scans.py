@@ -71,8 +71,7 @@ def _dealt(rows: DataFrame) -> DataFrame:
 def by_folder(rows: DataFrame) -> DataFrame:
     """``rows`` in the order of their ``path``, dealt over all cores.
 
-    Tasks then work on neighbouring files of few folders.  Files in random order make all tasks wait for the same
-    folders, and a disk with more files than memory can list reads its directory anew for each.
+    Tasks then work on neighbouring files of few folders, and wait less for one another than with files in random order.
     """
     return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism * 4, "path").sortWithinPartitions("path")
 
