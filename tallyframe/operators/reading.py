@@ -99,11 +99,20 @@ PAYLOAD = ("id string, type string, vendor_name string, client_name string, date
            "confidence_score double, items array<struct<name string, qty decimal(18,4), price decimal(18,4)>>")
 
 
+def _printed_names(uses: DataFrame, name: str) -> DataFrame:
+    """``(kind, name, n, printed)``: each different name with how often it is used and how it looks in print.
+
+    The names are written before they are converted.  A later filter on ``printed`` would otherwise be moved down to
+    the uses and convert every one of them.
+    """
+    counts = store.written(uses.filter("name IS NOT NULL").groupBy("kind", "name").agg(F.count("*").alias("n")), name)
+    return counts.withColumn("printed", names.printed_name(F.col("name")))
+
+
 def _best_known(uses: DataFrame) -> DataFrame:
-    """``(printed, known)``: the most used of the names that look alike in print, of equal ones the first."""
-    counts = uses.filter("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("n"))
-    alike = counts.groupBy(names.printed_name(F.col("name")).alias("printed"))
-    return alike.agg(F.min(F.struct((-F.col("n")).alias("rank"), "name")).alias("best")).filter("printed != ''").select("printed", F.col("best.name").alias("known"))
+    """``(kind, printed, known)``: the most used of the names that look alike in print, of equal ones the first."""
+    alike = _printed_names(uses, "known-names").filter("printed != ''").groupBy("kind", "printed")
+    return alike.agg(F.min(F.struct((-F.col("n")).alias("rank"), "name")).alias("best")).select("kind", "printed", F.col("best.name").alias("known"))
 
 
 def recognise_names(pages: DataFrame, documents: DataFrame) -> DataFrame:
@@ -112,19 +121,16 @@ def recognise_names(pages: DataFrame, documents: DataFrame) -> DataFrame:
     Print lacks case and accents.  A name becomes the known one with the same letters and digits, and stays as
     printed if there is none.
     """
-    parties = _best_known(documents.filter(F.col("outcome") == policy.PARSED).select(F.col("entity_name").alias("name")))
-    items = _best_known(documents.filter("stored").select(F.explode("items").alias("item")).select(F.col("item.name").alias("name")))
+    party, item = F.lit("party").alias("kind"), F.lit("item").alias("kind")
+    parties = documents.filter(F.col("outcome") == policy.PARSED).select(party, F.col("entity_name").alias("name"))
+    items = documents.filter("stored").select(item, F.explode("items.name").alias("name"))
     read = pages.withColumn("page", F.from_json("payload", PAYLOAD))
-    printed = [("party", read.select(F.explode(F.array("page.vendor_name", "page.client_name")).alias("name")), parties),
-               ("item", read.select(F.explode("page.items").alias("item")).select(F.col("item.name").alias("name")), items)]
-    found = [rows.filter("name IS NOT NULL").distinct().withColumn("printed", names.printed_name(F.col("name"))).join(known, "printed")
-             .select(F.lit(kind).alias("kind"), "name", "known") for kind, rows, known in printed]
-    known_names = found[0].union(found[1])
     # One row per name on a page, joined to what is known and gathered again as the page's own small dictionary.
     own = read.select("path", F.explode(F.array_union(
         F.transform(F.array("page.vendor_name", "page.client_name"), lambda n: F.struct(F.lit("party").alias("kind"), n.alias("name"))),
         F.transform(F.coalesce("page.items", F.array().cast("array<struct<name string, qty decimal(18,4), price decimal(18,4)>>")),
                     lambda i: F.struct(F.lit("item").alias("kind"), i["name"].alias("name"))))).alias("own")).select("path", "own.*")
+    known_names = _printed_names(own, "names-on-pages").join(_best_known(parties.union(items)), ["kind", "printed"]).select("kind", "name", "known")
     entry = F.struct(F.concat_ws(":", "kind", "name").alias("key"), F.col("known").alias("value"))
     spelt = own.join(known_names, ["kind", "name"]).groupBy("path").agg(F.map_from_entries(F.collect_set(entry)).alias("spelt"))
 

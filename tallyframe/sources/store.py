@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from functools import lru_cache, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tallyframe.session import checkpoint_root
@@ -113,8 +113,16 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     parts = [spark.read.schema(schema).parquet(f"{f}/{name}") for f in folders]
     if len(parts) == 1:
         return parts[0]
-    rows = reduce(DataFrame.unionByName, [part.withColumn("layer", F.lit(i)) for i, part in enumerate(parts)])
-    return rows.groupBy(*TABLE_KEYS[name]).agg(F.max_by(F.struct(*schema.fieldNames()), "layer").alias("row")).select("row.*")
+    first, *later = parts
+    keys, changed = TABLE_KEYS[name], later[0]
+    if len(later) > 1:
+        rows = reduce(DataFrame.unionByName, [part.withColumn("layer", F.lit(i)) for i, part in enumerate(later)])
+        rest = [c for c in schema.fieldNames() if c not in keys]
+        changed = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "layer").alias("row")).select(*keys, "row.*").select(schema.fieldNames())
+    # The first layer holds most rows. They are not grouped, and filters reach its files.
+    replaced = changed.select(*[F.col(c).alias(f"new_{c}") for c in keys])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in keys])
+    return first.join(replaced, same, "left_anti").unionByName(changed)
 
 
 def write_current(spark: SparkSession, root: str, version: str, documents: Sequence[str] = ()) -> None:

@@ -7,10 +7,13 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tallyframe.functions import names
 from tallyframe.functions.typeface import HEIGHT, WIDTH, glyphs
-from tallyframe.operators.reading import document_extraction
+from tallyframe.operators.reading import document_extraction, recognise_names
 from tallyframe.plans import jobs
 from tallyframe.plans.ledger import ADJUSTMENT_SCHEMA
 from tallyframe.sources import inflation, payloads
@@ -101,6 +104,22 @@ def test_no_pages(spark):
     assert document_extraction(spark.createDataFrame([], "path string, modificationTime timestamp, content binary")).collect() == []
 
 
+def test_a_name_is_converted_once_for_all_its_uses(spark, tmp_path, monkeypatch):
+    seen = tmp_path / "seen"
+
+    @F.pandas_udf("string")
+    def noted(values: pd.Series) -> pd.Series:
+        with open(seen, "a") as file:
+            file.writelines(f"{value}\n" for value in values)
+        return values.str.upper()
+
+    monkeypatch.setattr(names, "printed_name", noted)
+    documents = spark.range(500).selectExpr("'parsed' AS outcome", "'Quay' AS entity_name", "true AS stored", "array(named_struct('name', 'Glue')) AS items")
+    pages = spark.createDataFrame([("a.png", '{"vendor_name": "QUAY", "items": [{"name": "GLUE"}]}')], "path string, payload string")
+    assert json.loads(recognise_names(pages, documents).first().payload) == {"vendor_name": "Quay", "items": [{"name": "Glue"}]}
+    assert len(seen.read_text().splitlines()) < 50
+
+
 def test_an_inbox_is_added_to_the_ledger_once(spark, tmp_path):
     inbox, root = tmp_path / "inbox", str(tmp_path / "ledger")
     known = {"id": "K1", "type": "inv_sent", "client_name": "Nørth & Sons", "items": [{"name": "J&Q zinc BOX-LID", "qty": 9, "price": 1}, {"name": "Glüe", "qty": 1, "price": 2}]}
